@@ -246,7 +246,7 @@ def variant_schema_to_ddl(schema: Column) -> Column:
         tokens,
         lambda t: F.when(t.startswith("DECIMAL("), F.lit("DOUBLE")).otherwise(
             F.coalesce(
-                F.element_at(
+                F.try_element_at(
                     F.create_map(*[x for k, v in _DDL_TOKEN_FOR.items() for x in (F.lit(k), F.lit(v))]),
                     t,
                 ),

@@ -59,7 +59,14 @@ def row_counter(deterministic: bool = True) -> AggregateSpec:
     )
 
 
+def _steps(spec: AggregateSpec):
+    """The spec's functions alone: workers then need nothing from this package."""
+    return spec.zero, spec.add, spec.merge, spec.finish, spec.add_batch
+
+
 def _partial_fn(spec: AggregateSpec, keys: list[str], value: str):
+    zero, add, _merge, _finish, add_batch = _steps(spec)
+
     def run(batches):
         import pandas as pd
         import pyarrow as pa
@@ -75,12 +82,12 @@ def _partial_fn(spec: AggregateSpec, keys: list[str], value: str):
                 key = tuple(None if (k is None or k != k) else k for k in key)
                 buf = buffers.get(key)
                 if buf is None:
-                    buf = spec.zero()
-                if spec.add_batch is not None:
-                    buf = spec.add_batch(buf, part[value])
+                    buf = zero()
+                if add_batch is not None:
+                    buf = add_batch(buf, part[value])
                 else:
                     for v in part[value]:
-                        buf = spec.add(buf, None if v is None or v != v else v)
+                        buf = add(buf, None if v is None or v != v else v)
                 buffers[key] = buf
         if buffers:
             out = pd.DataFrame([list(k) + [b] for k, b in buffers.items()], columns=keys + ["_buf"])
@@ -90,14 +97,16 @@ def _partial_fn(spec: AggregateSpec, keys: list[str], value: str):
 
 
 def _merge_fn(spec: AggregateSpec, keys: list[str], out: str):
+    zero, _add, merge, finish, _add_batch = _steps(spec)
+
     def run(frame):
         import pandas as pd
 
-        buf = spec.zero()
+        buf = zero()
         for b in frame["_buf"]:
-            buf = spec.merge(buf, b)
+            buf = merge(buf, b)
         row = {k: frame[k].iloc[0] for k in keys}
-        row[out] = spec.finish(buf)
+        row[out] = finish(buf)
         return pd.DataFrame([row], columns=keys + [out])
 
     return run
@@ -141,15 +150,15 @@ def _nondeterministic(col):
 
 
 def _fold_in_order_fn(spec: AggregateSpec, partition_by: list[str], order_by: list[str], out: str):
-    def run(frame):
-        import pandas as pd
+    zero, _add, merge, finish, _add_batch = _steps(spec)
 
+    def run(frame):
         frame = frame.sort_values(order_by, na_position="first", kind="stable")
-        buf = spec.zero()
+        buf = zero()
         results = []
         for b in frame["_buf"]:
-            buf = spec.merge(buf, b)
-            results.append(spec.finish(buf))
+            buf = merge(buf, b)
+            results.append(finish(buf))
         res = frame[partition_by + order_by].copy()
         res[out] = results
         return res
@@ -204,12 +213,14 @@ def aggregate_buffers(df: DataFrame, value: str, spec: AggregateSpec, by: Sequen
         + [f"`_buf` {spec.buffer_type}"]
     )
 
+    zero, _add, merge, _finish, _add_batch = _steps(spec)
+
     def merge_only(frame):
         import pandas as pd
 
-        buf = spec.zero()
+        buf = zero()
         for b in frame["_buf"]:
-            buf = spec.merge(buf, b)
+            buf = merge(buf, b)
         row = {k: frame[k].iloc[0] for k in keys}
         row["_buf"] = buf
         return pd.DataFrame([row], columns=keys + ["_buf"])

@@ -24,6 +24,7 @@ from sparkshape.functions.json import (
 )
 from sparkshape.functions.json_walk import concrete_leaves, repeated_key_count
 from sparkshape.operators.dedupe import drop_copies
+from sparkshape.operators.windows import running_count
 from sparkshape.session import allow_repeated_json_keys, fresh_path
 from sparkshape.sources.files import read_parquet, read_table, write_parquet
 
@@ -430,3 +431,12 @@ def infer_and_parse_to(payloads: DataFrame, out_dir: str) -> DataFrame:
 def infer_and_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per producer: infer the schema, parse with it, write a typed table; one summary row each."""
     return infer_and_parse_to(_payloads(spark, sf_dir), fresh_path(spark, "payloads-typed"))
+
+
+def arrival_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each producer's distinct payloads numbered by (received_at, payload_id), with the count of its
+    payloads received at or before each one (equal times share it)."""
+    p = _distinct_payloads(spark, sf_dir).select("payload_id", "producer", "received_at")
+    numbered = running_count(p, ["received_at", "payload_id"], partition_by=["producer"], ties="distinct", out="seq")
+    counted = running_count(numbered, ["received_at"], partition_by=["producer"], ties="shared", out="n_before_or_at")
+    return counted.select("payload_id", "producer", "seq", "n_before_or_at")

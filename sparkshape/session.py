@@ -19,6 +19,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine: every task sees the local disk, so a private folder will do.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="sparkshape-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
