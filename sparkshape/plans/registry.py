@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkshape.session import fresh_name, fresh_path
-from sparkshape.sources.files import read_parquet, read_table, write_parquet
+from sparkshape.sources.files import path_exists, read_parquet, read_table, write_parquet
 from sparkshape.sources.tables import ensure_table, insert_checked, int_key_fault, varchar_fault
 
 REGISTRY_COLUMNS = "id INT NOT NULL, value VARCHAR(255)"
@@ -89,8 +89,9 @@ def batch_load(
     ledger_path = f"{work_dir}/ledger"
     reject_path = f"{work_dir}/rejects"
     ensure_table(spark, name, REGISTRY_COLUMNS + ", load_batch INT", f"{work_dir}/table", ["load_batch"])
-    fs_ledger = _ledger(spark, ledger_path)
-    done = {r["batch_no"] for r in fs_ledger.select("batch_no").collect()} if fs_ledger is not None else set()
+    done = set()
+    if path_exists(spark, ledger_path):
+        done = {r["batch_no"] for r in read_parquet(spark, ledger_path).select("batch_no").collect()}
     batches = [r["batch_no"] for r in inserts.select("batch_no").distinct().orderBy("batch_no").collect()]
     loaded_now = 0
     for b in batches:
@@ -116,15 +117,6 @@ def batch_load(
     )
 
 
-def _ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(ledger_path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    return read_parquet(spark, ledger_path)
-
-
 # --- jobs over the registry_inserts table --------------------------------------------------------
 
 
