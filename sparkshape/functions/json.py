@@ -266,3 +266,23 @@ def json_schema_agg(parsed: Column) -> Column:
     With no documents the type is STRING.
     """
     return F.coalesce(variant_schema_to_ddl(F.schema_of_variant_agg(parsed)), F.lit("STRING"))
+
+
+def storable_ddl(ddl: str) -> str:
+    """The DDL with every empty ``STRUCT<>`` turned into STRING, which Parquet can store.
+
+    Parsing with it keeps an empty object's JSON text. Field names are whole
+    tokens that include their colon, so a field named ``STRUCT`` is untouched.
+    """
+    import re
+
+    tokens = re.findall(_DDL_TOKENS, ddl)
+    out, i = [], 0
+    while i < len(tokens):
+        if tokens[i : i + 3] == ["STRUCT", "<", ">"]:
+            out.append("STRING")
+            i += 3
+        else:
+            out.append(tokens[i])
+            i += 1
+    return "".join(out)

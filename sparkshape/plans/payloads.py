@@ -21,11 +21,12 @@ from sparkshape.functions.json import (
     nesting_depth,
     parse_document,
     root_kind,
+    storable_ddl,
 )
 from sparkshape.functions.json_walk import concrete_leaves, repeated_key_count
 from sparkshape.operators.dedupe import drop_copies
 from sparkshape.operators.windows import running_count
-from sparkshape.session import allow_repeated_json_keys, fresh_path
+from sparkshape.session import allow_repeated_json_keys, fresh_path, keep_case_distinct_fields, run_jobs
 from sparkshape.sources.files import read_parquet, read_table, write_parquet
 
 # First day of landing week 1; batches are numbered by 7-day weeks from it.
@@ -205,14 +206,19 @@ def case_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return agg.where(F.size("spellings") >= 2)
 
 
-def schema_by_producer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per producer, one Spark DDL type covering every valid document it sent."""
-    docs = _payloads(spark, sf_dir).select("producer", parse_document("doc").alias("_v"))
+def schemas_of(payloads: DataFrame) -> DataFrame:
+    """``producer, n_docs, schema``: one Spark DDL type per producer covering all its valid documents."""
+    docs = payloads.select("producer", parse_document("doc").alias("_v"))
     return docs.groupBy("producer").agg(
         F.count("_v").alias("n_docs"), json_schema_agg(F.col("_v")).alias("schema")
     )
 
 
+def schema_by_producer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per producer, one Spark DDL type covering every valid document it sent."""
+    return schemas_of(_payloads(spark, sf_dir))
+
+
 def schema_by_root_kind(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One schema over all valid documents of the table, per root kind (object, array, scalar)."""
     docs = _payloads(spark, sf_dir).select("doc", parse_document("doc").alias("_v")).where(
@@ -402,6 +408,7 @@ def infer_and_parse_to(payloads: DataFrame, out_dir: str) -> DataFrame:
     producer: ``producer, n_docs, schema, path``.
     """
     spark = payloads.sparkSession
+    keep_case_distinct_fields(spark)
     docs = payloads.select(
         "payload_id", "producer", "batch_no", "received_at", document_text("doc").alias("doc"),
         parse_document("doc").alias("_v"),
@@ -414,17 +421,24 @@ def infer_and_parse_to(payloads: DataFrame, out_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_docs"), json_schema_agg(F.parse_json("doc")).alias("schema"))
         .collect()
     )
-    rows = []
-    for r in schemas:
-        path = f"{out_dir}/producer={r['producer']}"
-        part = staged_df.where(F.col("producer") == r["producer"])
-        parsed = part.select(
-            "payload_id", "batch_no", "received_at",
-            F.from_json("doc", r["schema"]).alias("value") if r["schema"].startswith(("STRUCT", "ARRAY"))
-            else F.parse_json("doc").cast(r["schema"]).alias("value"),
-        )
-        parsed.write.mode("overwrite").parquet(path)
-        rows.append((r["producer"], r["n_docs"], r["schema"], path))
+    def parse_one(r):
+        def job():
+            path = f"{out_dir}/producer={r['producer']}"
+            part = staged_df.where(F.col("producer") == r["producer"])
+            ddl = storable_ddl(r["schema"])
+            value = (
+                F.from_json("doc", ddl)
+                if ddl.startswith(("STRUCT", "ARRAY"))
+                else F.try_variant_get(F.parse_json("doc"), "$", ddl)
+            )
+            part.select("payload_id", "batch_no", "received_at", value.alias("value")).write.mode(
+                "overwrite"
+            ).parquet(path)
+            return (r["producer"], r["n_docs"], r["schema"], path)
+
+        return job
+
+    rows = run_jobs([parse_one(r) for r in schemas])
     return spark.createDataFrame(rows, "producer string, n_docs bigint, schema string, path string")
 
 

@@ -50,3 +50,29 @@ def allow_repeated_json_keys(spark: SparkSession) -> None:
     session; without it a document with a repeated key does not parse at all.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def keep_case_distinct_fields(spark: SparkSession) -> None:
+    """Treat field names that differ only in case as different fields.
+
+    JSON keys such as ``userId`` and ``userid`` are distinct; without this,
+    a typed table holding both cannot be written. Column references in the
+    library always use their exact spelling, so nothing else changes.
+    """
+    spark.conf.set("spark.sql.caseSensitive", "true")
+
+
+def run_jobs(jobs, max_parallel: int = 8) -> list:
+    """Run independent Spark actions from a few driver threads at once.
+
+    Spark schedules jobs from several threads side by side, so many small
+    writes (one per producer, say) overlap instead of queueing one by one.
+    Returns the results in order; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    jobs = list(jobs)
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        return list(pool.map(lambda job: job(), jobs))
