@@ -161,3 +161,13 @@ def write_each_over(batches: list[DataFrame], path: str) -> None:
     for df in batches:
         write_parquet(df, path, mode="overwrite")
 
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
+
+RELANDED_DEDUPE_SQL = """
+SELECT record_id, batch_no, file_name, landed_at, schema_version, value, column1, column2
+FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY batch_no, landed_at, file_name) AS rn
+      FROM drops)
+WHERE rn = 1
+"""

@@ -454,3 +454,15 @@ def arrival_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
     numbered = running_count(p, ["received_at", "payload_id"], partition_by=["producer"], ties="distinct", out="seq")
     counted = running_count(numbered, ["received_at"], partition_by=["producer"], ties="shared", out="n_before_or_at")
     return counted.select("payload_id", "producer", "seq", "n_before_or_at")
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
+
+REDELIVERY_DEDUPE_SQL = "SELECT DISTINCT payload_id, producer, batch_no, received_at, doc FROM payloads"
+
+ARRIVAL_SEQUENCE_SQL = """
+SELECT payload_id, producer,
+       row_number() OVER (PARTITION BY producer ORDER BY received_at, payload_id) AS seq,
+       count(*) OVER (PARTITION BY producer ORDER BY received_at) AS n_before_or_at
+FROM (SELECT DISTINCT payload_id, producer, received_at FROM payloads)
+"""

@@ -200,3 +200,29 @@ def queue_hourly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
 def queue_request_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each queue's distinct requests numbered in send order."""
     return request_sequence(_requests(spark, sf_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
+
+RETRY_DEDUPE_SQL = "SELECT DISTINCT request_id, queue, sent_at, body FROM queue_requests"
+
+REQUEST_SEQUENCE_SQL = """
+SELECT request_id, queue, row_number() OVER (PARTITION BY queue ORDER BY sent_at, request_id) AS seq
+FROM (SELECT DISTINCT request_id, queue, sent_at FROM queue_requests)
+"""
+
+FORM_FIELDS_SQL = """
+SELECT request_id, field, value FROM (
+  SELECT request_id, field, value, row_number() OVER (PARTITION BY request_id, field ORDER BY pos DESC) AS rn
+  FROM (
+    SELECT request_id, pos,
+           CASE WHEN strpos(piece, '=') > 0 THEN piece[1:strpos(piece, '=') - 1] ELSE piece END AS field,
+           CASE WHEN strpos(piece, '=') > 0 THEN piece[strpos(piece, '=') + 1:] ELSE '' END AS value
+    FROM (
+      SELECT request_id, unnest(string_split(body, '&')) AS piece,
+             unnest(range(1, len(string_split(body, '&')) + 1)) AS pos
+      FROM (SELECT DISTINCT request_id, body FROM queue_requests WHERE body IS NOT NULL)
+    ) WHERE piece <> ''
+  )
+) WHERE rn = 1 AND starts_with(field, 'Message')
+"""

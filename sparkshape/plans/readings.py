@@ -328,3 +328,55 @@ def csv_generate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """As many generated rows as readings holds, written as CSV and read back."""
     n = _readings(spark, sf_dir).count()
     return generate_csv(spark, n, fresh_path(spark, "generated-csv"))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
+
+_VALUES_SQL = ", ".join(VALUE_COLUMNS)
+_ALL_NULL_SQL = " AND ".join(f"{c} IS NULL" for c in VALUE_COLUMNS)
+
+PROJECT_COLUMNS_SQL = f"""
+SELECT reading_id AS id, {_VALUES_SQL},
+       {" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in VALUE_COLUMNS)} AS n_missing
+FROM readings
+"""
+
+FILL_NULLS_SQL = f"""
+SELECT reading_id, {", ".join("coalesce(value5, 0) AS value5" if c == "value5" else c for c in VALUE_COLUMNS)}
+FROM readings
+"""
+
+MAP_ROWS_SQL = "SELECT reading_id, coalesce(value5, 0) AS value FROM readings"
+
+MAP_BATCHES_SQL = MAP_ROWS_SQL
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+    f"count(*) FILTER (WHERE {_ALL_NULL_SQL}) AS n_all_null_rows FROM readings"
+    for c in VALUE_COLUMNS
+)
+
+REPEATED_LINES_SQL = """
+SELECT line, count(*) AS n, min(line_no) AS first_line_no, max(line_no) AS last_line_no
+FROM reading_lines GROUP BY line HAVING count(*) >= 2
+"""
+
+# Fields split at commas; spaces trimmed and one pair of quotes removed.
+_FIELDS_SQL = "list_transform(string_split(line, ','), lambda f: trim(regexp_replace(trim(f), '^\"(.*)\"$', '\\1')))"
+_IS_INT32_SQL = "(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS HUGEINT) BETWEEN -2147483648 AND 2147483647)"
+
+LINE_FAULT_SQL = f"""
+SELECT line_no,
+       CASE WHEN line = '' THEN 'empty'
+            WHEN len(fs) < 11 OR len(fs) > 12 THEN 'field_count'
+            WHEN NOT {_IS_INT32_SQL.format(x="fs[1]")} THEN 'bad_id'
+            WHEN len(list_filter(fs[2:11], lambda v: v <> '' AND NOT {_IS_INT32_SQL.format(x="v")})) > 0 THEN 'bad_value'
+       END AS reason
+FROM (SELECT line_no, line, {_FIELDS_SQL} AS fs FROM reading_lines)
+"""
+
+GENERATE_CSV_SQL = f"""
+SELECT CAST(i AS INTEGER) AS id,
+       {", ".join(f"CASE WHEN i % 100 <> 0 THEN CAST(i AS INTEGER) END AS {c}" for c in VALUE_COLUMNS)}
+FROM range(1, (SELECT count(*) FROM readings) + 1) t(i)
+"""

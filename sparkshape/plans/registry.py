@@ -149,3 +149,38 @@ def registry_batch_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def registry_value_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per stored id, its rows and values after loading every submitted row."""
     return value_lookup(registry_table_insert(spark, sf_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
+
+_LOADABLE_SQL = (
+    "id IS NOT NULL AND id BETWEEN -2147483648 AND 2147483647 AND (value IS NULL OR length(value) <= 255)"
+)
+
+REJECT_REPORT_SQL = """
+SELECT insert_id, batch_no,
+       CASE WHEN id IS NULL THEN 'null_id'
+            WHEN id NOT BETWEEN -2147483648 AND 2147483647 THEN 'id_out_of_range'
+            WHEN length(value) > 255 THEN 'value_too_long' END AS reason
+FROM registry_inserts
+WHERE id IS NULL OR id NOT BETWEEN -2147483648 AND 2147483647 OR length(value) > 255
+"""
+
+TABLE_INSERT_SQL = f"SELECT CAST(id AS INTEGER) AS id, value FROM registry_inserts WHERE {_LOADABLE_SQL}"
+
+TABLE_CREATE_SQL = TABLE_INSERT_SQL + " AND batch_no = 1"
+
+VALUE_LOOKUP_SQL = f"""
+SELECT CAST(id AS INTEGER) AS id, count(*) AS n_rows,
+       coalesce(list_sort(list_distinct(list(value) FILTER (WHERE value IS NOT NULL))), []) AS "values",
+       bool_or(value IS NULL) AS has_null
+FROM registry_inserts WHERE {_LOADABLE_SQL} GROUP BY id
+"""
+
+BATCH_LOAD_SQL = f"""
+SELECT batch_no, count(*) AS n_submitted,
+       count(*) FILTER (WHERE {_LOADABLE_SQL}) AS n_loaded,
+       count(*) FILTER (WHERE NOT coalesce({_LOADABLE_SQL}, false)) AS n_rejected,
+       CAST(sum(count(*) FILTER (WHERE {_LOADABLE_SQL})) OVER (ORDER BY batch_no) AS BIGINT) AS table_rows
+FROM registry_inserts GROUP BY batch_no
+"""
