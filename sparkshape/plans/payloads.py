@@ -27,7 +27,7 @@ from sparkshape.functions.json_walk import concrete_leaves, repeated_key_count
 from sparkshape.operators.dedupe import drop_copies
 from sparkshape.operators.windows import running_count
 from sparkshape.session import allow_repeated_json_keys, fresh_path, keep_case_distinct_fields, run_jobs
-from sparkshape.sources.files import read_parquet, read_table, write_parquet
+from sparkshape.sources.files import read_parquet, read_split, read_table, write_parquet, write_split
 
 # First day of landing week 1; batches are numbered by 7-day weeks from it.
 LANDING_CALENDAR_START = "2026-03-02"
@@ -260,31 +260,25 @@ def validation_status(payloads: DataFrame, producers: DataFrame) -> DataFrame:
     return joined.withColumn("status", status).drop("_v", "_declared")
 
 
-def validate_quarantine_to(
-    payloads: DataFrame, producers: DataFrame, clean_path: str, quarantine_path: str
-) -> DataFrame:
-    """Write valid payloads, one per ``payload_id``, to ``clean_path`` and the rest with their status to
-    ``quarantine_path``; both are replaced on every run. Returns ``payload_id, producer, batch_no,
-    status`` read back from the two outputs."""
-    judged = validation_status(drop_copies(payloads, ["payload_id"]), producers)
-    write_parquet(judged.where("status = 'valid'").drop("status"), clean_path, mode="overwrite")
-    write_parquet(judged.where("status <> 'valid'"), quarantine_path, mode="overwrite")
-    spark = payloads.sparkSession
-    clean = read_parquet(spark, clean_path).select(
-        "payload_id", "producer", "batch_no", F.lit("valid").alias("status")
+def validate_quarantine_to(payloads: DataFrame, producers: DataFrame, out_path: str) -> DataFrame:
+    """Write valid payloads, one per ``payload_id``, to ``out_path/table=clean`` and the rest with
+    their status to ``out_path/table=quarantine``, in one pass; both are replaced on every run.
+    Returns ``payload_id, producer, batch_no, status`` read back from the two outputs."""
+    judged = validation_status(drop_copies(payloads, ["payload_id"]), producers).withColumn(
+        "table", F.when(F.col("status") == "valid", F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    bad = read_parquet(spark, quarantine_path).select("payload_id", "producer", "batch_no", "status")
+    write_split(judged, out_path, "table")
+    spark = payloads.sparkSession
+    columns = ["payload_id", "producer", "batch_no", "status"]
+    clean = read_split(spark, out_path, "table", "clean").select(*columns)
+    bad = read_split(spark, out_path, "table", "quarantine").select(*columns)
     return clean.unionByName(bad)
 
 
 def validate_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Classify every delivered payload and split the table into a clean part and a quarantine."""
-    run = fresh_path(spark, "payload-validation")
     return validate_quarantine_to(
-        _payloads(spark, sf_dir),
-        read_table(spark, sf_dir, "producers"),
-        f"{run}/clean",
-        f"{run}/quarantine",
+        _payloads(spark, sf_dir), read_table(spark, sf_dir, "producers"), fresh_path(spark, "payload-validation")
     )
 
 

@@ -11,11 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkshape.functions.forms import field_decoded, form_entries, form_fields, last_per_key, md5_hex, url_decode
+from sparkshape.functions.forms import (
+    field_decoded,
+    form_entries,
+    form_fields,
+    form_value,
+    last_per_key,
+    md5_hex,
+    url_decode,
+)
 from sparkshape.operators.dedupe import drop_copies
 from sparkshape.operators.windows import running_count
 from sparkshape.session import fresh_path
-from sparkshape.sources.files import read_parquet, read_table, write_parquet
+from sparkshape.sources.files import read_split, read_table, write_split
 
 MESSAGE_BODY = "MessageBody"
 SEND_MESSAGE = "SendMessage"
@@ -45,36 +53,38 @@ def message_fields(requests: DataFrame, prefix: str = "Message") -> DataFrame:
 def send_message_status(requests: DataFrame) -> DataFrame:
     """Add ``status`` (no_body, not_send_message, missing_message, bad_encoding or ok) and
     ``md5_of_body`` (the checksum, for ok requests only)."""
-    action = field_decoded("body", "Action")
-    fields = form_fields("body")
-    encoded = F.try_element_at(fields, F.lit(MESSAGE_BODY))
-    message = url_decode(encoded)
+    staged = requests.select(
+        "*",
+        field_decoded("body", "Action").alias("_action"),
+        form_value("body", MESSAGE_BODY).alias("_encoded"),
+    ).withColumn("_message", url_decode(F.col("_encoded")))
     status = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
-        .when(action.isNull() | (action != SEND_MESSAGE), F.lit("not_send_message"))
-        .when(encoded.isNull(), F.lit("missing_message"))
-        .when(message.isNull(), F.lit("bad_encoding"))
+        .when(F.col("_action").isNull() | (F.col("_action") != SEND_MESSAGE), F.lit("not_send_message"))
+        .when(F.col("_encoded").isNull(), F.lit("missing_message"))
+        .when(F.col("_message").isNull(), F.lit("bad_encoding"))
         .otherwise(F.lit("ok"))
     )
-    return requests.withColumn("status", status).withColumn(
-        "md5_of_body", F.when(F.col("status") == "ok", md5_hex(message))
+    return (
+        staged.withColumn("status", status)
+        .withColumn("md5_of_body", F.when(F.col("status") == "ok", md5_hex(F.col("_message"))))
+        .drop("_action", "_encoded", "_message")
     )
 
 
-def answer_send_messages(requests: DataFrame, response_path: str, quarantine_path: str) -> DataFrame:
-    """Write answered send-message requests to ``response_path`` and the rest, with their status, to
-    ``quarantine_path`` (both replaced). Returns ``request_id, queue, status, md5_of_body`` read back."""
+def answer_send_messages(requests: DataFrame, out_path: str) -> DataFrame:
+    """Write answered send-message requests to ``out_path/table=responses`` and the rest, with their
+    status, to ``out_path/table=quarantine``, in one pass (replacing both). Returns ``request_id,
+    queue, status, md5_of_body`` read back."""
     judged = send_message_status(distinct_requests(requests)).select(
-        "request_id", "queue", "sent_at", "status", "md5_of_body"
+        "request_id", "queue", "sent_at", "status", "md5_of_body",
+        F.when(F.col("status") == "ok", F.lit("responses")).otherwise(F.lit("quarantine")).alias("table"),
     )
-    write_parquet(judged.where(F.col("status") == "ok"), response_path, mode="overwrite")
-    write_parquet(judged.where(F.col("status") != "ok").drop("md5_of_body"), quarantine_path, mode="overwrite")
+    write_split(judged, out_path, "table")
     spark = requests.sparkSession
-    answered = read_parquet(spark, response_path).select("request_id", "queue", "status", "md5_of_body")
-    refused = read_parquet(spark, quarantine_path).select(
-        "request_id", "queue", "status", F.lit(None).cast("string").alias("md5_of_body")
-    )
-    return answered.unionByName(refused)
+    answered = read_split(spark, out_path, "table", "responses")
+    refused = read_split(spark, out_path, "table", "quarantine")
+    return answered.unionByName(refused).select("request_id", "queue", "status", "md5_of_body")
 
 
 # Numbered message attribute keys: MessageAttribute.<N>.<part>.
@@ -163,8 +173,7 @@ def queue_message_checksum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def queue_send_message_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answers to send-message requests, and a quarantine of those that cannot be answered."""
-    run = fresh_path(spark, "queue-responses")
-    return answer_send_messages(_requests(spark, sf_dir), f"{run}/responses", f"{run}/quarantine")
+    return answer_send_messages(_requests(spark, sf_dir), fresh_path(spark, "queue-responses"))
 
 
 def queue_retry_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:

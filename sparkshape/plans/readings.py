@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkshape.session import fresh_path
-from sparkshape.sources.files import read_csv, read_parquet, read_table, write_csv, write_parquet
+from sparkshape.sources.files import (
+    read_csv,
+    read_parquet,
+    read_split,
+    read_table,
+    write_csv,
+    write_parquet,
+    write_split,
+)
 
 WIDTH = 10
 VALUE_COLUMNS = [f"value{i}" for i in range(1, WIDTH + 1)]
@@ -201,18 +209,17 @@ def line_fault(line: Column, min_fields: int = WIDTH + 1, max_fields: int = WIDT
     )
 
 
-def quarantine_lines(lines: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Split raw lines into a clean table and a quarantine with each bad line's reason.
-
-    Both tables are replaced on every run. Returns ``line_no, reason`` read back
-    from them (reason NULL for clean lines).
-    """
-    judged = lines.select("line_no", "line", line_fault(F.col("line")).alias("reason"))
-    write_parquet(judged.where(F.col("reason").isNull()).drop("reason"), clean_path, mode="overwrite")
-    write_parquet(judged.where(F.col("reason").isNotNull()), quarantine_path, mode="overwrite")
+def quarantine_lines(lines: DataFrame, out_path: str) -> DataFrame:
+    """Split raw lines into ``out_path/table=clean`` and ``out_path/table=quarantine`` (with each bad
+    line's reason) in one pass, replacing both. Returns ``line_no, reason`` read back (reason NULL
+    for clean lines)."""
+    judged = lines.select("line_no", "line", line_fault(F.col("line")).alias("reason")).withColumn(
+        "table", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    write_split(judged, out_path, "table")
     spark = lines.sparkSession
-    clean = read_parquet(spark, clean_path).select("line_no", F.lit(None).cast("string").alias("reason"))
-    bad = read_parquet(spark, quarantine_path).select("line_no", "reason")
+    clean = read_split(spark, out_path, "table", "clean").select("line_no", "reason")
+    bad = read_split(spark, out_path, "table", "quarantine").select("line_no", "reason")
     return clean.unionByName(bad)
 
 
@@ -320,8 +327,7 @@ def lines_repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lines_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw CSV lines judged clean or quarantined with a reason; both tables written."""
-    run = fresh_path(spark, "reading-lines")
-    return quarantine_lines(read_table(spark, sf_dir, "reading_lines"), f"{run}/clean", f"{run}/quarantine")
+    return quarantine_lines(read_table(spark, sf_dir, "reading_lines"), fresh_path(spark, "reading-lines"))
 
 
 def csv_generate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -85,3 +85,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("header", "false").option("nullValue", "").option(
         "emptyValue", ""
     ).csv(path)
+
+
+def write_split(df: DataFrame, path: str, by: str) -> None:
+    """Write ``df`` once, one folder per value of column ``by`` (``path/<by>=<value>``), replacing it.
+
+    Splitting a result into, say, a clean table and a quarantine this way
+    computes it a single time instead of once per output.
+    """
+    df.write.mode("overwrite").partitionBy(by).parquet(path)
+
+
+def read_split(spark: SparkSession, path: str, by: str, value: str) -> DataFrame:
+    """One part written by ``write_split``; an absent part reads as no rows."""
+    part = f"{path}/{by}={value}"
+    if not path_exists(spark, part):
+        return read_parquet(spark, path).where("false").drop(by)
+    return read_parquet(spark, part)
