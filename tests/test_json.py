@@ -113,3 +113,28 @@ def test_leaf_paths(spark):
 )
 def test_storable_ddl(ddl, expected):
     assert storable_ddl(ddl) == expected
+
+
+def test_repeated_keys_counted_per_object(spark):
+    from sparkshape.functions.json_walk import repeated_key_count
+
+    docs = ['{"a": 1, "a": 2, "b": {"c": 1, "c": 2, "d": 1, "d": 1}}', '{"a": [{"x": 1, "x": 1}]}', '{"a": 1}']
+    df = spark.createDataFrame([(d,) for d in docs], "doc string")
+    assert [r[0] for r in df.select(repeated_key_count(F.col("doc"))).collect()] == [3, 1, 0]
+
+
+def test_concrete_leaves_keep_the_written_text(spark):
+    from sparkshape.functions.json_walk import concrete_leaves
+
+    doc = '{"n": 110.0, "big": 123456789012345678901, "s": "x", "l": [true, null], "e": [], "o": {}}'
+    df = spark.createDataFrame([(doc,)], "doc string")
+    leaves = {(x["path"], x["type"], x["value"]) for x in df.select(concrete_leaves(F.col("doc"))).first()[0]}
+    assert leaves == {
+        ("n", "DOUBLE", "110.0"),
+        ("big", "DOUBLE", "123456789012345678901"),
+        ("s", "STRING", "x"),
+        ("l[0]", "BOOLEAN", "true"),
+        ("l[1]", "VOID", None),
+        ("e", "ARRAY", "[]"),
+        ("o", "STRUCT", "{}"),
+    }
