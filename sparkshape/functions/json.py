@@ -79,23 +79,28 @@ def _bracket_scan(skeleton: Column) -> Column:
     return F.aggregate(chars, zero, step)
 
 
+def _bracket_count(text: Column) -> Column:
+    """How many of ``[ ] { }`` the text holds, string contents included (no regex)."""
+    return F.length(text) - F.length(F.translate(text, "[]{}", ""))
+
+
 def _single_value(text: Column, parsed: Column) -> Column:
     """True when the trimmed text holds exactly the one value Spark parsed.
 
-    Containers: the text must end with the root's closing bracket and hold
-    as many brackets as the parsed value; that certifies it cheaply. Only when
-    the counts differ (trailing text, or a repeated key whose dropped value was
-    a container) is the bracket sequence walked to decide exactly.
+    Containers: the text must end with the root's closing bracket. If it also
+    holds as many bracket characters as the parsed value written back as JSON,
+    and no ``\\u`` escape could have produced one, trailing text is
+    impossible: it would have to end in a bracket and so add one. That cheap
+    test certifies almost every document. Otherwise (trailing text, a repeated
+    key whose dropped value held brackets, escapes) the bracket sequence
+    outside string literals is walked to decide exactly.
     """
     first = F.substring(text, 1, 1)
     last = F.substring(text, -1, 1)
-    skel = _skeleton(text)
-    same_brackets = F.length(skel) == F.length(_skeleton(F.to_json(parsed)))
     closes = ((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-    scan = _bracket_scan(skel)
-    container_ok = closes & F.when(same_brackets, F.lit(True)).otherwise(
-        scan["ok"] & (scan["d"] == 0)
-    )
+    cheap = (_bracket_count(text) == _bracket_count(F.to_json(parsed))) & ~text.contains("\\u")
+    scan = _bracket_scan(_skeleton(text))
+    container_ok = closes & F.when(cheap, F.lit(True)).otherwise(scan["ok"] & (scan["d"] == 0))
     return (
         F.when(first.isin("{", "["), container_ok)
         .when(first == '"', text.rlike(STRING_DOCUMENT))
