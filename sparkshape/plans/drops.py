@@ -101,7 +101,7 @@ def version_counts_sink(out_path: str) -> Sink:
         files = [r["f"] for r in tagged.select("f").distinct().collect()]
         versions = file_schema_versions(spark, files)
         return (
-            per_file.join(F.broadcast(versions), "f")
+            per_file.join(versions, "f")
             .groupBy("batch_no", "schema_version")
             .agg(F.sum("n").alias("n_rows"))
         )
