@@ -76,3 +76,28 @@ def run_jobs(jobs, max_parallel: int = 8) -> list:
         return [job() for job in jobs]
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         return list(pool.map(lambda job: job(), jobs))
+
+
+def send_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, once per session.
+
+    Functions that run in workers are sent by reference to their module, so that
+    what a worker has loaded (a vocabulary, say) serves its next tasks too. An
+    executor that has the package installed isn't affected.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    context = spark.sparkContext
+    if getattr(context, "_sparkshape_sent", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    with tempfile.NamedTemporaryFile(prefix="sparkshape-", suffix=".zip", delete=False) as file:
+        with zipfile.ZipFile(file, "w") as archive:
+            for folder, _, names in os.walk(package):
+                for name in sorted(n for n in names if n.endswith(".py")):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(file.name)
+    context._sparkshape_sent = True
