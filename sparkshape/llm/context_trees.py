@@ -11,7 +11,7 @@ The work is dealt so that nothing has to fit into one place:
 1. Texts are dealt into parts of about ``PART_BYTES``. Each part reports its
    distinct byte groups (a context and the byte after it) and words, with counts.
 2. Counts are added up for all parts. Groups that share their last two context
-   bytes form a subtree, weighted by one task. The top of the tree, at most
+   bytes form a subtree, and bundles of subtrees are weighted side by side. The top of the tree, at most
    256 x 255 nodes, is put together on the driver.
 3. Each part gets the probabilities of just the groups and words that it holds,
    and scores its texts.
@@ -29,6 +29,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,11 @@ from sparkshape.llm.sampling import fold
 from sparkshape.session import fresh_path, send_package
 from sparkshape.sources.files import read_table
 
-DEPTH = 4
+DEPTH = 5
 PART_BYTES = 16_000_000
 CHUNK_BYTES = 2_000_000  # bytes of text whose groups are sorted together
+CHUNK_TEXTS = 60_000  # and how many texts at most, so that a text's number fits beside a group
+BUNDLE_GROUPS = 100_000  # byte groups, on average, whose subtrees are weighted by one call
 SMOOTHING = 0.1  # added to the count of each word
 END = b""  # stands for the end of a text among its words
 LN2, LN10 = np.log(2), np.log(10)
@@ -60,7 +64,7 @@ def chunks(texts: list[bytes]) -> Iterator[list[int]]:
     for i, data in enumerate(texts):
         chunk.append(i)
         size += len(data)
-        if size >= CHUNK_BYTES:
+        if size >= CHUNK_BYTES or len(chunk) == CHUNK_TEXTS:
             yield chunk
             chunk, size = [], 0
     if chunk:
@@ -185,8 +189,13 @@ def tree_top(nodes: pd.DataFrame) -> Prediction:
 
 
 def group_scores(counted: DataFrame) -> DataFrame:
-    """``byte_group`` and its log10 probability as ``value``, from counts ``n`` of all byte groups."""
-    dealt = counted.withColumn("subtree", F.shiftright("byte_group", 8 * (DEPTH - 1)))
+    """``byte_group`` and its log10 probability as ``value``, from counts ``n`` of all byte groups.
+
+    ``counted`` is read several times, so it should be a stored table.
+    """
+    bundles = -(-counted.count() // BUNDLE_GROUPS) or 1
+    last_two = F.shiftright("byte_group", 8 * (DEPTH - 1))
+    dealt = counted.withColumn("bundle", F.pmod(F.xxhash64(last_two), F.lit(bundles)))
 
     def weigh(rows: pd.DataFrame) -> pd.DataFrame:
         tree = Subtree(rows["byte_group"].to_numpy(), rows["n"].to_numpy())
@@ -195,7 +204,7 @@ def group_scores(counted: DataFrame) -> DataFrame:
             {"last": keys >> 16, "node": keys & 255, "zeros": numbers[:, 0], "ones": numbers[:, 1], "weight": tree.log_weights}
         )
 
-    nodes = dealt.groupBy("subtree").applyInPandas(weigh, "last long, node long, zeros double, ones double, weight double")
+    nodes = dealt.groupBy("bundle").applyInPandas(weigh, "last long, node long, zeros double, ones double, weight double")
     sums = nodes.groupBy("last", "node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weight")])
     top = tree_top(sums.toPandas())  # at most 256 x 255 rows
 
@@ -203,7 +212,7 @@ def group_scores(counted: DataFrame) -> DataFrame:
         tree = Subtree(rows["byte_group"].to_numpy(), rows["n"].to_numpy())
         return pd.DataFrame({"byte_group": rows["byte_group"], "value": tree.score(top)})
 
-    return dealt.groupBy("subtree").applyInPandas(score, "byte_group long, value double")
+    return dealt.groupBy("bundle").applyInPandas(score, "byte_group long, value double")
 
 
 def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> DataFrame:
@@ -222,20 +231,27 @@ def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> D
         F.coalesce(F.col(training), F.lit(False)).alias("training"), F.col(text).cast("binary").alias("text"),
     )
 
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        groups, counts, words = part_counts([bytes(t or b"") for t in rows["text"]], rows["training"].tolist())
-        out = pd.DataFrame({"byte_group": groups.astype(np.int64), "word": None, "n": counts})
-        more = pd.DataFrame({"byte_group": None, "word": list(words), "n": list(words.values())})
-        return pd.concat([out.astype({"byte_group": "Int64"}), more.astype({"byte_group": "Int64"})]).assign(part=rows["part"].iloc[0])
+    def count(rows: pa.Table) -> pa.Table:
+        data = [t or b"" for t in rows["text"].to_pylist()]
+        groups, counts, words = part_counts(data, rows["training"].to_pylist())
+        return pa.table({
+            "part": np.full(len(groups) + len(words), rows["part"][0].as_py()),
+            "byte_group": pa.concat_arrays([pa.array(groups.astype(np.int64)), pa.nulls(len(words), pa.int64())]),
+            "word": pa.concat_arrays([pa.nulls(len(groups), pa.binary()), pa.array(list(words), pa.binary())]),
+            "n": np.concatenate([counts, np.fromiter(words.values(), np.int64, len(words))]),
+        })
 
     path = fresh_path(spark, "part-counts")
-    texts.groupBy("part").applyInPandas(count, "part long, byte_group long, word binary, n long").write.parquet(path)
+    texts.groupBy("part").applyInArrow(count, "part long, byte_group long, word binary, n long").write.parquet(path)
     counted = spark.read.parquet(path)
     by_group = counted.where("byte_group is not null").select("part", "byte_group", "n")
     by_word = counted.where("word is not null").select("part", "word", "n")
 
+    path = fresh_path(spark, "group-counts")
+    by_group.groupBy("byte_group").agg(F.sum("n").alias("n")).write.parquet(path)
+    totals = spark.read.parquet(path)
     path = fresh_path(spark, "group-scores")
-    group_scores(by_group.groupBy("byte_group").agg(F.sum("n").alias("n"))).write.parquet(path)
+    group_scores(totals).write.parquet(path)
     path_words = fresh_path(spark, "word-counts")
     by_word.groupBy("word").agg(F.sum("n").cast("double").alias("value")).write.parquet(path_words)
     word_counts = spark.read.parquet(path_words)
@@ -245,30 +261,33 @@ def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> D
     groups = by_group.join(spark.read.parquet(path), "byte_group").select("part", "byte_group", F.lit(None).cast("binary").alias("word"), "value")
     words = by_word.join(word_counts, "word").select("part", F.lit(None).cast("long").alias("byte_group"), "word", "value")
 
-    def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        is_word = known["byte_group"].isna().to_numpy()
-        times = dict(zip(known["word"][is_word].map(bytes), known["value"][is_word]))
-        keys, values = known["byte_group"][~is_word].to_numpy(np.int64), known["value"][~is_word].to_numpy()
+    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
+        words = known.filter(pc.is_valid(known["word"]))
+        times = dict(zip(words["word"].to_pylist(), words["value"].to_pylist()))
+        groups = known.filter(pc.is_valid(known["byte_group"]))
+        keys, values = groups["byte_group"].to_numpy().astype(np.uint64), groups["value"].to_numpy()
         order = np.argsort(keys)
-        keys, values = keys[order].astype(np.uint64), values[order]
-        data = [bytes(t or b"") for t in rows["text"]]
-        scores, out = np.zeros(len(data)), []
-        shift = np.uint64(8 * (DEPTH + 1))
+        keys, values = keys[order], values[order]
+        data = [t or b"" for t in rows["text"].to_pylist()]
+        scores = np.zeros(len(data))
         for chunk in chunks(data):
-            # One sort of byte groups, each with the number of its text above it, serves all texts of a chunk.
-            marked = np.concatenate([byte_groups(data[i]) | np.uint64(n) << shift for n, i in enumerate(chunk)])
-            found = marked & (np.uint64(1) << shift) - np.uint64(1)
-            scores[chunk] = np.bincount((marked >> shift).astype(np.int64), values[np.searchsorted(keys, found)])
+            # One sort of byte groups, each with the number of its text below it, serves all texts of a chunk.
+            marked = np.concatenate([byte_groups(data[i]) << np.uint64(16) | np.uint64(n) for n, i in enumerate(chunk)])
+            marked.sort()
+            found = marked >> np.uint64(16)
+            starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            each = np.repeat(values[np.searchsorted(keys, found[starts])], np.diff(np.append(starts, len(found))))
+            scores[chunk] = np.bincount((marked & np.uint64(0xFFFF)).astype(np.int64), each)
+        out = []
         for text in data:
             counts = np.fromiter(map(times.__getitem__, [*text.lower().split(), END]), np.float64)
             base = np.log10((counts + SMOOTHING) / (total + SMOOTHING * (distinct + 1))).sum()
-            out.append((len(counts), int((counts > 0).sum()), int(total), base))
-        found = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score"])
-        own = rows[["key", "training"]].reset_index(drop=True)
-        return pd.concat([own, found], axis=1).assign(score=scores)
+            out.append((len(counts), int((counts > 0).sum()), int(total), float(base)))
+        found = dict(zip(["n_tokens", "n_known", "train_tokens", "base_score"], zip(*out)))
+        return pa.table({"key": rows["key"], "training": rows["training"], **found, "score": scores})
 
     kind = df.schema[key].dataType.simpleString()
-    scored = texts.groupBy("part").cogroup(groups.unionByName(words).groupBy("part")).applyInPandas(
+    scored = texts.groupBy("part").cogroup(groups.unionByName(words).groupBy("part")).applyInArrow(
         score, f"key {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnsRenamed({"key": key, "training": training})
