@@ -24,6 +24,7 @@ probability one half.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -43,6 +44,7 @@ PART_BYTES = 16_000_000
 CHUNK_BYTES = 2_000_000  # bytes of text whose groups are sorted together
 CHUNK_TEXTS = 60_000  # and how many texts at most, so that a text's number fits beside a group
 BUNDLE_GROUPS = 100_000  # byte groups, on average, whose subtrees are weighted by one call
+PARTS_A_ROW = 1000
 SMOOTHING = 0.1  # added to the count of each word
 END = b""  # stands for the end of a text among its words
 LN2, LN10 = np.log(2), np.log(10)
@@ -215,6 +217,26 @@ def group_scores(counted: DataFrame) -> DataFrame:
     return dealt.groupBy("bundle").applyInPandas(score, "byte_group long, value double")
 
 
+def holders(counted: DataFrame, key: str, name: str) -> DataFrame:
+    """The counts of each key with the parts that hold it, in rows of at most ``PARTS_A_ROW`` parts."""
+    path = fresh_path(counted.sparkSession, name)
+    rows = counted.where(F.col(key).isNotNull()).groupBy(key, F.floor(F.col("part") / PARTS_A_ROW).alias("row"))
+    rows.agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts")).drop("row").write.parquet(path)
+    return counted.sparkSession.read.parquet(path)
+
+
+def packed(texts: DataFrame) -> DataFrame:
+    """The same rows with compressed texts: they are shuffled twice."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            small = pa.array([zlib.compress(t or b"", 1) for t in batch.column(at).to_pylist()], pa.binary())
+            yield batch.set_column(at, "text", small)
+
+    return texts.mapInArrow(pack, texts.schema)
+
+
 def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> DataFrame:
     """Score every text by a model of those where the column ``training`` is true.
 
@@ -230,12 +252,13 @@ def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> D
         F.pmod(F.xxhash64(key), F.lit(parts)).alias("part"), F.col(key).alias("key"),
         F.coalesce(F.col(training), F.lit(False)).alias("training"), F.col(text).cast("binary").alias("text"),
     )
+    texts = packed(texts)
 
     def count(rows: pa.Table) -> pa.Table:
-        data = [t or b"" for t in rows["text"].to_pylist()]
+        data = [zlib.decompress(t) for t in rows["text"].to_pylist()]
         groups, counts, words = part_counts(data, rows["training"].to_pylist())
         return pa.table({
-            "part": np.full(len(groups) + len(words), rows["part"][0].as_py()),
+            "part": np.full(len(groups) + len(words), rows["part"][0].as_py(), np.int64),
             "byte_group": pa.concat_arrays([pa.array(groups.astype(np.int64)), pa.nulls(len(words), pa.int64())]),
             "word": pa.concat_arrays([pa.nulls(len(groups), pa.binary()), pa.array(list(words), pa.binary())]),
             "n": np.concatenate([counts, np.fromiter(words.values(), np.int64, len(words))]),
@@ -244,22 +267,22 @@ def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> D
     path = fresh_path(spark, "part-counts")
     texts.groupBy("part").applyInArrow(count, "part long, byte_group long, word binary, n long").write.parquet(path)
     counted = spark.read.parquet(path)
-    by_group = counted.where("byte_group is not null").select("part", "byte_group", "n")
-    by_word = counted.where("word is not null").select("part", "word", "n")
-
-    path = fresh_path(spark, "group-counts")
-    by_group.groupBy("byte_group").agg(F.sum("n").alias("n")).write.parquet(path)
-    totals = spark.read.parquet(path)
-    path = fresh_path(spark, "group-scores")
-    group_scores(totals).write.parquet(path)
-    path_words = fresh_path(spark, "word-counts")
-    by_word.groupBy("word").agg(F.sum("n").cast("double").alias("value")).write.parquet(path_words)
-    word_counts = spark.read.parquet(path_words)
+    by_group = holders(counted, "byte_group", "group-counts")
+    totals = fresh_path(spark, "group-totals")
+    by_group.groupBy("byte_group").agg(F.sum("n").alias("n")).write.parquet(totals)
+    scores = fresh_path(spark, "group-scores")
+    group_scores(spark.read.parquet(totals)).write.parquet(scores)
+    by_word = holders(counted, "word", "word-counts")
+    word_counts = by_word.groupBy("word").agg(F.sum("n").cast("double").alias("value"))
     total, distinct = word_counts.agg(F.sum("value"), F.count_if(F.col("value") > 0)).first()
     total, distinct = total or 0.0, distinct or 0
 
-    groups = by_group.join(spark.read.parquet(path), "byte_group").select("part", "byte_group", F.lit(None).cast("binary").alias("word"), "value")
-    words = by_word.join(word_counts, "word").select("part", F.lit(None).cast("long").alias("byte_group"), "word", "value")
+    groups = by_group.join(spark.read.parquet(scores), "byte_group").select(
+        F.explode("parts").alias("part"), "byte_group", F.lit(None).cast("binary").alias("word"), "value"
+    )
+    words = by_word.join(word_counts, "word").select(
+        F.explode("parts").alias("part"), F.lit(None).cast("long").alias("byte_group"), "word", "value"
+    )
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         words = known.filter(pc.is_valid(known["word"]))
@@ -268,7 +291,7 @@ def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> D
         keys, values = groups["byte_group"].to_numpy().astype(np.uint64), groups["value"].to_numpy()
         order = np.argsort(keys)
         keys, values = keys[order], values[order]
-        data = [t or b"" for t in rows["text"].to_pylist()]
+        data = [zlib.decompress(t) for t in rows["text"].to_pylist()]
         scores = np.zeros(len(data))
         for chunk in chunks(data):
             # One sort of byte groups, each with the number of its text below it, serves all texts of a chunk.
