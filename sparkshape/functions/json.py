@@ -26,13 +26,9 @@ from pyspark.sql import functions as F
 
 JSON_WHITESPACE = " \t\n\r"
 
-# A complete JSON string literal, escapes included. Written as runs of plain
-# characters between escapes, so Java's matcher does not recurse per character.
-STRING_LITERAL = r'"[^"\\]*(?:\\.[^"\\]*)*"'
-# A whole document that is a single string literal.
-STRING_DOCUMENT = r'^"[^"\\]*(?:\\.[^"\\]*)*"$'
-# A whole document that is one number, true, false or null.
-BARE_TOKEN_DOCUMENT = r'^[^\s"\[\]{},:]+$'
+# A complete JSON string literal, escapes included. Possessive, so Java's matcher
+# neither goes back nor recurses, however many escapes there are.
+STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 # Status names of ``document_status``, in the order they are tested.
 STATUS_NULL = "null"
@@ -79,40 +75,17 @@ def _bracket_scan(skeleton: Column) -> Column:
     return F.aggregate(chars, zero, step)
 
 
-def _bracket_count(text: Column) -> Column:
-    """How many of ``[ ] { }`` the text holds, string contents included (no regex)."""
-    return F.length(text) - F.length(F.translate(text, "[]{}", ""))
-
-
-def _single_value(text: Column, parsed: Column) -> Column:
-    """True when the trimmed text holds exactly the one value Spark parsed.
+def parse_document(col: Column | str) -> Column:
+    """The document as VARIANT, or NULL when the text is not one complete JSON value.
 
-    Containers: the text must end with the root's closing bracket. If it also
-    holds as many bracket characters as the parsed value written back as JSON,
-    and no ``\\u`` escape could have produced one, trailing text is
-    impossible: it would have to end in a bracket and so add one. That cheap
-    test certifies almost every document. Otherwise (trailing text, a repeated
-    key whose dropped value held brackets, escapes) the bracket sequence
-    outside string literals is walked to decide exactly.
+    Spark's parser ignores what follows the first value. Text that is a valid
+    element of an array and also a valid member of an object can only be a
+    single value, so the text is parsed inside both.
     """
-    first = F.substring(text, 1, 1)
-    last = F.substring(text, -1, 1)
-    closes = ((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-    cheap = (_bracket_count(text) == _bracket_count(F.to_json(parsed))) & ~text.contains("\\u")
-    scan = _bracket_scan(_skeleton(text))
-    container_ok = closes & F.when(cheap, F.lit(True)).otherwise(scan["ok"] & (scan["d"] == 0))
-    return (
-        F.when(first.isin("{", "["), container_ok)
-        .when(first == '"', text.rlike(STRING_DOCUMENT))
-        .otherwise(text.rlike(BARE_TOKEN_DOCUMENT))
-    )
-
-
-def parse_document(col: Column | str) -> Column:
-    """The document as VARIANT, or NULL when the text is not one complete JSON value."""
     text = document_text(col)
-    parsed = F.try_parse_json(text)
-    return F.when(parsed.isNotNull() & _single_value(text, parsed), parsed)
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(element.isNotNull() & member.isNotNull(), F.try_parse_json(text))
 
 
 def document_status(col: Column | str, parsed: Column | None = None) -> Column:
@@ -236,7 +209,7 @@ SCALAR_TYPES = ("BIGINT", "DOUBLE", "BOOLEAN", "STRING")
 # mapped to what the library's schemas use instead.
 _DDL_TOKEN_FOR = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
 # A backticked field name, a plain field name, a DECIMAL(p,s), a word, or one character.
-_DDL_TOKENS = r"`(?:[^`]|``)*`: |\w+: |DECIMAL\(\d+,\d+\)|\w+|."
+_DDL_TOKENS = r"`(?:[^`]++|``)*+`: |\w+: |DECIMAL\(\d+,\d+\)|\w+|."
 
 
 def variant_schema_to_ddl(schema: Column) -> Column:

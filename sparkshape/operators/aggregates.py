@@ -149,19 +149,63 @@ def _nondeterministic(col):
     return F.when(F.rand() < 2, col)
 
 
-def _fold_in_order_fn(spec: AggregateSpec, partition_by: list[str], order_by: list[str], out: str):
-    zero, _add, merge, finish, _add_batch = _steps(spec)
+def _fold_in_order_fn(spec: AggregateSpec, partition_by: list[str], order_by: list[str], out_schema):
+    """Per task: merge sorted buffers in order within each stretch of equal partition keys.
+
+    Gives one row per key, whose buffer covers the task's rows of its partition up
+    to that key; ``_pid`` is the number of the task.
+    """
+    zero, _add, merge, _finish, _add_batch = _steps(spec)
+
+    def run(batches):
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        task, last, done = TaskContext.get().partitionId(), None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                part, order = [row[c] for c in partition_by], [row[c] for c in order_by]
+                same_part = last is not None and [last[c] for c in partition_by] == part
+                row["_buf"] = merge(last["_buf"] if same_part else zero(), row["_buf"])
+                row["_pid"] = task
+                if last is not None and not (same_part and [last[c] for c in order_by] == order):
+                    done.append(last)
+                last = row
+            yield pa.RecordBatch.from_pylist(done, schema=out_schema)
+            done = []
+        if last is not None:
+            yield pa.RecordBatch.from_pylist([last], schema=out_schema)
+
+    return run
+
+
+def _fold_tasks_fn(spec: AggregateSpec):
+    """Per partition: what the tasks before each one add up to."""
+    zero, _add, merge, _finish, _add_batch = _steps(spec)
 
     def run(frame):
-        frame = frame.sort_values(order_by, na_position="first", kind="stable")
-        buf = zero()
-        results = []
+        frame = frame.sort_values("_pid", kind="stable")
+        before, buf = [], zero()
         for b in frame["_buf"]:
+            before.append(buf)
             buf = merge(buf, b)
-            results.append(finish(buf))
-        res = frame[partition_by + order_by].copy()
-        res[out] = results
-        return res
+        return frame.drop(columns="_buf").assign(_before=before)
+
+    return run
+
+
+def _finish_fn(spec: AggregateSpec, out: str, out_schema):
+    """Merge what came before a task with each of its rows, and finish the buffer."""
+    _zero, _add, merge, finish, _add_batch = _steps(spec)
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            rows = batch.to_pylist()
+            for row in rows:
+                row[out] = finish(merge(row.pop("_before"), row.pop("_buf")))
+            yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
 
     return run
 
@@ -177,52 +221,37 @@ def window_aggregate(
     """Add ``out``: ``spec`` over all rows of the partition up to and including the row's peers.
 
     That is the default frame of an ordered window: rows with equal order keys
-    (NULLs included, sorted first) share the value. Buffers are folded per
-    distinct key first, so the ordered merge sees one buffer per key and
-    input partition rather than one per row.
+    (NULLs included, sorted first) share the value. Buffers are range-partitioned by
+    key and merged in order by each task; what earlier tasks add up to is merged in
+    afterwards, so no partition has to fit into one task.
     """
-    from sparkshape.operators.windows import SMALL_KEY_TABLE_ROWS, _materialize, _null_safe_join
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import IntegerType, StructType
+
+    from sparkshape.operators.windows import _materialize, _null_safe_join
 
     partition_by, order_by = list(partition_by), list(order_by)
     keys = partition_by + order_by
-    per_key = _materialize(
-        aggregate_buffers(df, value, spec, keys), "window-aggregate-keys"
+    buffers = partial_buffers(df, value, spec, keys)
+    sort_cols = [F.col(c).asc_nulls_first() for c in keys]
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = buffers.repartitionByRange(tasks, *sort_cols).sortWithinPartitions(*sort_cols)
+    schema = StructType(list(buffers.schema.fields)).add("_pid", IntegerType())
+    folded = _materialize(
+        ranged.mapInArrow(_fold_in_order_fn(spec, partition_by, order_by, to_arrow_schema(schema)), schema), "window-folds"
     )
-    if per_key.count() > SMALL_KEY_TABLE_ROWS:
-        raise ValueError(
-            "window_aggregate folds the distinct order keys of each partition in one task; "
-            f"more than {SMALL_KEY_TABLE_ROWS} keys needs a coarser order key or a partition key"
-        )
-    out_schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields]
-        + [f"`{out}` {spec.output_type}"]
+    # The last buffer of a partition in a task is what that task adds to later ones.
+    totals = folded.groupBy("_pid", *partition_by).agg(
+        F.max_by("_buf", F.struct(*[c for k in order_by for c in (F.col(k).isNotNull(), F.col(k))])).alias("_buf")
     )
-    grouped = per_key.groupBy(*partition_by) if partition_by else per_key.groupBy(F.lit(0).alias("_all"))
-    folded = grouped.applyInPandas(_fold_in_order_fn(spec, partition_by, order_by, out), out_schema)
-    if not spec.deterministic:
-        folded = folded.select(*keys, _nondeterministic(F.col(out)).alias(out))
-    return _null_safe_join(df, folded, keys)
-
-
-def aggregate_buffers(df: DataFrame, value: str, spec: AggregateSpec, by: Sequence[str]) -> DataFrame:
-    """One merged (unfinished) buffer per group key: ``by..., _buf``."""
-    keys = list(by)
-    partial = partial_buffers(df, value, spec, keys)
-    schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields]
-        + [f"`_buf` {spec.buffer_type}"]
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in totals.drop("_buf").schema.fields)
+    grouped = totals.groupBy(*partition_by) if partition_by else totals.groupBy(F.lit(0).alias("_all"))
+    before = grouped.applyInPandas(_fold_tasks_fn(spec), f"{fields}, `_before` {spec.buffer_type}")
+    joined = _null_safe_join(folded, before, ["_pid", *partition_by]).select(*keys, "_before", "_buf")
+    out_schema = StructType(
+        [*df.select(*keys).schema.fields, *StructType.fromDDL(f"`{out}` {spec.output_type}").fields]
     )
-
-    zero, _add, merge, _finish, _add_batch = _steps(spec)
-
-    def merge_only(frame):
-        import pandas as pd
-
-        buf = zero()
-        for b in frame["_buf"]:
-            buf = merge(buf, b)
-        row = {k: frame[k].iloc[0] for k in keys}
-        row["_buf"] = buf
-        return pd.DataFrame([row], columns=keys + ["_buf"])
-
-    return partial.groupBy(*keys).applyInPandas(merge_only, schema)
+    finished = joined.mapInArrow(_finish_fn(spec, out, to_arrow_schema(out_schema)), out_schema)
+    if not spec.deterministic:
+        finished = finished.select(*keys, _nondeterministic(F.col(out)).alias(out))
+    return _null_safe_join(df, finished, keys)

@@ -104,7 +104,8 @@ def typed_parse_sink(schemas: dict[str, str], out_dir: str) -> Sink:
     """Parse each micro-batch's valid documents with their producer's schema, inferred beforehand.
 
     Writes ``out_dir/producer=<name>/_batch_id=<id>``. Producers without a
-    known schema, and documents that do not parse, are left out. The micro-batch
+    known schema go as they are to ``out_dir/_without_schema``; texts that are no
+    documents are left out. The micro-batch
     is written once as a staging table first, so each producer's parse reads
     only its own partition instead of recomputing the whole batch.
     """
@@ -116,7 +117,10 @@ def typed_parse_sink(schemas: dict[str, str], out_dir: str) -> Sink:
         staged = f"{out_dir}/_staging/_batch_id={batch_id}"
         valid = batch.select(
             "payload_id", "producer", "batch_no", "received_at", "doc", parse_document("doc").alias("_v")
-        ).where(F.col("_v").isNotNull() & F.col("producer").isin(list(schemas)))
+        ).where(F.col("_v").isNotNull())
+        known = F.coalesce(F.col("producer").isin(list(schemas)), F.lit(False))
+        write_parquet(valid.where(~known).drop("_v"), f"{out_dir}/_without_schema/_batch_id={batch_id}", mode="overwrite")
+        valid = valid.where(known)
         valid.drop("_v").write.mode("overwrite").partitionBy("producer").parquet(staged)
         if not path_exists(spark, staged):
             return

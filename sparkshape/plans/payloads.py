@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkshape.functions.json import (
+    STRING_LITERAL,
     SCALAR_TYPES,
     document_nodes,
     document_status,
@@ -143,7 +144,7 @@ def type_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
             n["p"].alias("path"),
             F.when(n["k"] == "object", F.lit("OBJECT"))
             .when(n["k"] == "array", F.lit("ARRAY"))
-            .otherwise(leaf_type(n["v"]))
+            .otherwise(F.nullif(leaf_type(n["v"]), F.lit("ARRAY")))
             .alias("type"),
         ),
     )
@@ -268,10 +269,9 @@ def validate_quarantine_to(payloads: DataFrame, producers: DataFrame, out_path:
         "table", F.when(F.col("status") == "valid", F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     write_split(judged, out_path, "table")
-    spark = payloads.sparkSession
     columns = ["payload_id", "producer", "batch_no", "status"]
-    clean = read_split(spark, out_path, "table", "clean").select(*columns)
-    bad = read_split(spark, out_path, "table", "quarantine").select(*columns)
+    clean = read_split(judged, out_path, "table", "clean").select(*columns)
+    bad = read_split(judged, out_path, "table", "quarantine").select(*columns)
     return clean.unionByName(bad)
 
 
@@ -372,12 +372,10 @@ def flatten_leaves(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-# A JSON string followed by a colon: in a valid document, always an object key.
-_OBJECT_KEY = r'"[^"\\]*(?:\\.[^"\\]*)*"\s*:'
-
-
 def _key_count(text: Column) -> Column:
-    return F.size(F.regexp_extract_all(text, F.lit(_OBJECT_KEY), 0))
+    """How many object keys a valid document has: its string literals with a colon after them."""
+    literals = F.regexp_extract_all(text, F.lit(STRING_LITERAL + r"\s*:?"), 0)
+    return F.size(F.filter(literals, lambda x: x.endswith(":") & ~x.endswith('"')))
 
 
 def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

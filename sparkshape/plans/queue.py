@@ -81,9 +81,8 @@ def answer_send_messages(requests: DataFrame, out_path: str) -> DataFrame:
         F.when(F.col("status") == "ok", F.lit("responses")).otherwise(F.lit("quarantine")).alias("table"),
     )
     write_split(judged, out_path, "table")
-    spark = requests.sparkSession
-    answered = read_split(spark, out_path, "table", "responses")
-    refused = read_split(spark, out_path, "table", "quarantine")
+    answered = read_split(judged, out_path, "table", "responses")
+    refused = read_split(judged, out_path, "table", "quarantine")
     return answered.unionByName(refused).select("request_id", "queue", "status", "md5_of_body")
 
 

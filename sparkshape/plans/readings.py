@@ -185,7 +185,8 @@ def _field_text(field: Column) -> Column:
 
 def _is_int32(text: Column) -> Column:
     """True when ``text`` is a base-10 integer within signed 32 bits."""
-    return text.rlike(INTEGER_TEXT) & text.try_cast("decimal(38,0)").between(INT_MIN, INT_MAX)
+    within = F.coalesce(text.try_cast("decimal(38,0)").between(INT_MIN, INT_MAX), F.lit(False))
+    return text.rlike(INTEGER_TEXT) & within
 
 
 def line_fault(line: Column, min_fields: int = WIDTH + 1, max_fields: int = WIDTH + 2) -> Column:
@@ -217,9 +218,8 @@ def quarantine_lines(lines: DataFrame, out_path: str) -> DataFrame:
         "table", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     write_split(judged, out_path, "table")
-    spark = lines.sparkSession
-    clean = read_split(spark, out_path, "table", "clean").select("line_no", "reason")
-    bad = read_split(spark, out_path, "table", "quarantine").select("line_no", "reason")
+    clean = read_split(judged, out_path, "table", "clean").select("line_no", "reason")
+    bad = read_split(judged, out_path, "table", "quarantine").select("line_no", "reason")
     return clean.unionByName(bad)
 
 

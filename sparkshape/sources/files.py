@@ -7,6 +7,7 @@ relies on written down in one place.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -70,14 +71,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     without affecting the rest of the line, surplus fields are ignored and
     missing ones are NULL. Empty lines give no row.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", "true")
-        .option("ignoreTrailingWhiteSpace", "true")
-        .csv(path)
-    )
+    ddl = schema if isinstance(schema, str) else schema.toDDL()
+    options = {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    lines = spark.read.text(path).where("value <> ''")
+    return lines.select(F.from_csv("value", ddl, options).alias("r")).select("r.*")
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -91,14 +88,16 @@ def write_split(df: DataFrame, path: str, by: str) -> None:
     """Write ``df`` once, one folder per value of column ``by`` (``path/<by>=<value>``), replacing it.
 
     Splitting a result into, say, a clean table and a quarantine this way
-    computes it a single time instead of once per output.
+    computes it a single time instead of once per output. All folders are
+    replaced, whatever the session's partition overwrite mode is.
     """
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
 
 
-def read_split(spark: SparkSession, path: str, by: str, value: str) -> DataFrame:
-    """One part written by ``write_split``; an absent part reads as no rows."""
+def read_split(df: DataFrame, path: str, by: str, value: str) -> DataFrame:
+    """One part of ``df`` as written by ``write_split``; an absent part reads as no rows."""
     part = f"{path}/{by}={value}"
-    if not path_exists(spark, part):
-        return read_parquet(spark, path).where("false").drop(by)
-    return read_parquet(spark, part)
+    schema = df.drop(by).schema
+    if not path_exists(df.sparkSession, part):
+        return df.sparkSession.createDataFrame([], schema)
+    return read_parquet(df.sparkSession, part, schema)

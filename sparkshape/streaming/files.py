@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from sparkshape.operators.dedupe import keep_earliest
 from sparkshape.sources.files import path_exists, read_parquet, write_parquet
@@ -114,7 +115,9 @@ def dedupe_sink(
         rows = transform(batch) if transform is not None else batch
         first = keep_earliest(rows, key, order)
         if path_exists(spark, table_path):
-            earlier = read_parquet(spark, table_path).where(F.col("_batch_id") < batch_id).select(*key)
+            # A declared schema: a batch that died while writing may have left a folder without any file.
+            schema = StructType(list(rows.schema.fields)).add("_batch_id", LongType())
+            earlier = read_parquet(spark, table_path, schema).where(F.col("_batch_id") < batch_id).select(*key)
             first = first.join(earlier, key, "left_anti")
         write_parquet(first, f"{table_path}/_batch_id={batch_id}", mode="overwrite")
 

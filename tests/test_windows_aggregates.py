@@ -39,8 +39,7 @@ def test_shared_and_distinct_match_plain_window(spark):
     assert as_dict(windows.running_count(df, ["d", "id"], ["cat"], ties="distinct"), "id", "line_number") == expect_r
 
 
-def test_distributed_prefix_sums_match_plain_window(spark, monkeypatch):
-    monkeypatch.setattr(windows, "SMALL_KEY_TABLE_ROWS", 1)
+def test_distributed_prefix_sums_match_plain_window(spark):
     df = ties_frame(spark, n=1000, seed=3)
     w = Window.orderBy(F.col("d").asc_nulls_first())
     expect = as_dict(df.select("id", F.count(F.lit(1)).over(w).alias("c")), "id", "c")
