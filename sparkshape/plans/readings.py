@@ -2,8 +2,8 @@
 
 The same result — value5, or 0 where it is missing — is computed three ways,
 from fastest to slowest: a built-in expression (``fill_nulls``), a user
-function per record (``map_rows``) and a user function per Arrow batch
-(``map_batches``). Only the first stays inside Spark's generated code; the
+function per Arrow batch (``map_batches``) and a user function per record
+(``map_rows``). Only the first stays inside Spark's generated code; the
 other two exist for logic that expressions cannot state.
 """
 
