@@ -45,36 +45,6 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _skeleton(text: Column) -> Column:
-    """Only the brackets of the text, string literals removed."""
-    return F.regexp_replace(F.regexp_replace(text, STRING_LITERAL, ""), r"[^\[\]{}]", "")
-
-
-def _bracket_scan(skeleton: Column) -> Column:
-    """Walk the brackets once: nesting depth and whether the root closes only at the end.
-
-    Returns ``struct(d, m, i, ok)``: final depth, maximum depth, number of
-    brackets, and false when the depth returns to zero before the last bracket.
-    """
-    chars = F.filter(F.split(skeleton, ""), lambda c: c != "")
-    n = F.size(chars)
-    zero = F.struct(
-        F.lit(0).alias("d"), F.lit(0).alias("m"), F.lit(0).alias("i"), F.lit(True).alias("ok")
-    )
-
-    def step(acc, c):
-        d = acc["d"] + F.when(c.isin("{", "["), F.lit(1)).otherwise(F.lit(-1))
-        i = acc["i"] + 1
-        return F.struct(
-            d.alias("d"),
-            F.greatest(acc["m"], d).alias("m"),
-            i.alias("i"),
-            (acc["ok"] & ((d > 0) | (i == n))).alias("ok"),
-        )
-
-    return F.aggregate(chars, zero, step)
-
-
 def parse_document(col: Column | str) -> Column:
     """The document as VARIANT, or NULL when the text is not one complete JSON value.
 
@@ -115,135 +85,8 @@ def root_kind(col: Column | str, parsed: Column) -> Column:
     )
 
 
-def quote_key(key: Column) -> Column:
-    """A key as written in a path: backticks around keys holding ``.``, ``[``, ``]`` or a backtick."""
-    return F.when(
-        key.rlike(r"[.\[\]`]"), F.concat(F.lit("`"), F.replace(key, F.lit("`"), F.lit("``")), F.lit("`"))
-    ).otherwise(key)
-
-
-def _join_key(parent: Column, key: Column) -> Column:
-    return F.when(parent == "", quote_key(key)).otherwise(F.concat(parent, F.lit("."), quote_key(key)))
-
-
-def nesting_depth(col: Column | str) -> Column:
-    """How many container levels the document's text nests (0 for a scalar root)."""
-    return _bracket_scan(_skeleton(document_text(col)))["m"]
-
-
-def _node(path: Column, value: Column, kind: Column) -> Column:
-    return F.struct(path.alias("p"), value.alias("v"), kind.alias("k"))
-
-
-def document_nodes(parsed: Column, depth: Column, concrete: bool = False) -> Column:
-    """Every node of a parsed document as ``array<struct<p, v, k>>``.
-
-    ``p`` is the path, ``v`` the value of a leaf, ``k`` is ``object`` or
-    ``array`` for a non-empty container (whose ``v`` is then dropped) and NULL
-    for a leaf. Leaves are scalars, nulls, empty arrays and empty objects.
-    Array levels are written ``[]``, or ``[i]`` with ``concrete=True``.
-
-    The walk descends one level per step, ``depth`` steps in all, entirely
-    inside the row: the document never leaves its task.
-    """
-    no_kind = F.lit(None).cast("string")
-    root = F.array(_node(F.lit(""), parsed, no_kind))
-
-    def expand(nodes):
-        prepared = F.transform(
-            nodes,
-            lambda n: F.struct(
-                n["p"].alias("p"),
-                n["v"].alias("v"),
-                n["k"].alias("k"),
-                F.try_variant_get(n["v"], "$", "map<string,variant>").alias("m"),
-                F.try_variant_get(n["v"], "$", "array<variant>").alias("a"),
-            ),
-        )
-
-        def children(n):
-            marker_obj = F.array(_node(n["p"], F.lit(None).cast("variant"), F.lit("object")))
-            marker_arr = F.array(_node(n["p"], F.lit(None).cast("variant"), F.lit("array")))
-            members = F.transform(
-                F.map_entries(n["m"]),
-                lambda e: _node(_join_key(n["p"], e["key"]), e["value"], no_kind),
-            )
-            if concrete:
-                elements = F.transform(
-                    n["a"],
-                    lambda x, i: _node(
-                        F.concat(n["p"], F.lit("["), i.cast("string"), F.lit("]")), x, no_kind
-                    ),
-                )
-            else:
-                elements = F.transform(n["a"], lambda x: _node(F.concat(n["p"], F.lit("[]")), x, no_kind))
-            keep = F.array(_node(n["p"], n["v"], n["k"]))
-            return (
-                F.when(n["k"].isNull() & (F.size(n["m"]) > 0), F.concat(marker_obj, members))
-                .when(n["k"].isNull() & (F.size(n["a"]) > 0), F.concat(marker_arr, elements))
-                .otherwise(keep)
-            )
-
-        return F.flatten(F.transform(prepared, children))
-
-    steps = F.filter(F.sequence(F.lit(0), F.coalesce(depth, F.lit(0))), lambda s: s > 0)
-    return F.aggregate(steps, root, lambda acc, _s: expand(acc))
-
-
-def leaf_type(value: Column) -> Column:
-    """Type name of a leaf: BIGINT, DOUBLE, BOOLEAN, STRING, VOID, ``STRUCT<>`` or ``ARRAY``."""
-    t = F.schema_of_variant(value)
-    return (
-        F.when(t.startswith("DECIMAL"), F.lit("DOUBLE"))
-        .when(t == "OBJECT<>", F.lit("STRUCT<>"))
-        .when(t.startswith("ARRAY<"), F.lit("ARRAY"))
-        .when(t.startswith("OBJECT<"), F.lit("STRUCT"))
-        .otherwise(t)
-    )
-
-
-SCALAR_TYPES = ("BIGINT", "DOUBLE", "BOOLEAN", "STRING")
-
-
-# Type names that ``schema_of_variant`` writes and Spark DDL does not accept,
-# mapped to what the library's schemas use instead.
-_DDL_TOKEN_FOR = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
-# A backticked field name, a plain field name, a DECIMAL(p,s), a word, or one character.
-_DDL_TOKENS = r"`(?:[^`]++|``)*+`: |\w+: |DECIMAL\(\d+,\d+\)|\w+|."
-
-
-def variant_schema_to_ddl(schema: Column) -> Column:
-    """Rewrite a ``schema_of_variant`` type string as Spark DDL.
-
-    Objects become STRUCT, decimals DOUBLE, and VOID or VARIANT (nothing
-    known, or a conflict) STRING. The text is split into whole tokens first, so
-    a field that happens to be named ``VOID`` keeps its name.
-    """
-    tokens = F.regexp_extract_all(schema, F.lit(_DDL_TOKENS), 0)
-    mapped = F.transform(
-        tokens,
-        lambda t: F.when(t.startswith("DECIMAL("), F.lit("DOUBLE")).otherwise(
-            F.coalesce(
-                F.try_element_at(
-                    F.create_map(*[x for k, v in _DDL_TOKEN_FOR.items() for x in (F.lit(k), F.lit(v))]),
-                    t,
-                ),
-                t,
-            )
-        ),
-    )
-    return F.array_join(mapped, "")
-
-
-def json_schema_agg(parsed: Column) -> Column:
-    """Aggregate: one Spark DDL type covering every parsed document of a group.
-
-    Fields are unioned at every depth; BIGINT with DOUBLE widens to DOUBLE;
-    nulls yield to any type; any other mix is STRING. Runs as a partial and a
-    final aggregate in the JVM, so only one small state per group is shuffled.
-    With no documents the type is STRING.
-    """
-    return F.coalesce(variant_schema_to_ddl(F.schema_of_variant_agg(parsed)), F.lit("STRING"))
+# A backticked field name, a plain field name, a word, or one character.
+_DDL_TOKENS = r"`(?:[^`]++|``)*+`: |\w+: |\w+|."
 
 
 def storable_ddl(ddl: str) -> str:

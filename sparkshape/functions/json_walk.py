@@ -3,7 +3,8 @@
 Spark's VARIANT keeps a number's value, not its spelling (``110.0`` comes back
 as ``110``), and it merges repeated keys while parsing. Two jobs need what the
 text says, so they walk each document with Python's ``json`` module inside
-Arrow-batched UDFs. Only documents Spark already judged valid reach them.
+Arrow-batched UDFs. Only documents Spark already judged valid reach them, and
+Python's parser accepts all of these.
 
 The factories return self-contained functions, so executors need nothing from
 this package to run them.
@@ -107,18 +108,11 @@ def concrete_leaves(text: Column) -> Column:
     """
     walk = _make_leaf_walker()
 
-    def safe_walk(t):
-        # A document Spark accepted but Python's parser refuses yields no leaves, not a failed job.
-        try:
-            return walk(t)
-        except (ValueError, RecursionError):
-            return None
-
     @pandas_udf(LEAF_SCHEMA)
     def _leaves(texts):
         import pandas as pd
 
-        return pd.Series([None if t is None else safe_walk(t) for t in texts])
+        return pd.Series([None if t is None else walk(t) for t in texts])
 
     return _leaves(text)
 
@@ -131,18 +125,11 @@ def repeated_key_count(text: Column) -> Column:
     """
     count = _make_repeat_counter()
 
-    def safe_count(t):
-        # A document Spark accepted but Python's parser refuses is left uncounted, not a failed job.
-        try:
-            return count(t)
-        except (ValueError, RecursionError):
-            return None
-
     @pandas_udf("int")
     def _count(texts):
         import pandas as pd
 
-        return pd.Series([None if t is None else safe_count(t) for t in texts], dtype="Int32")
+        return pd.Series([None if t is None else count(t) for t in texts], dtype="Int32")
 
     return _count(text)
 

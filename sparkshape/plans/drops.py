@@ -156,13 +156,51 @@ def drops_relanded_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     return relanded_dedupe(read_table(spark, sf_dir, "drops"))
 
 
+def relanded_files(drops: DataFrame) -> DataFrame:
+    """Files whose records all occur in one file of an earlier batch, with the first such file.
+
+    Any one record of a file leads to all the files that could hold it whole; only
+    these are then compared record by record.
+    """
+    records = drops.select("batch_no", "file_name", "record_id").distinct()
+    files = records.groupBy("batch_no", "file_name").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("record_id").alias("record_id")
+    )
+    earlier = records.select(F.col("batch_no").alias("original_batch"), F.col("file_name").alias("original_file"), "record_id")
+    candidates = files.join(earlier, "record_id").where("original_batch < batch_no").drop("record_id")
+    shared = (
+        candidates.join(records, ["batch_no", "file_name"])
+        .join(earlier, ["original_batch", "original_file", "record_id"])
+        .groupBy("batch_no", "file_name", "n_records", "original_batch", "original_file")
+        .agg(F.count(F.lit(1)).alias("n_shared"))
+    )
+    first = F.min(F.struct("original_batch", "original_file")).alias("first")
+    return (
+        shared.where("n_shared = n_records")
+        .groupBy("batch_no", "file_name", "n_records")
+        .agg(first)
+        .select(
+            "batch_no",
+            "file_name",
+            "first.original_batch",
+            "first.original_file",
+            (F.col("batch_no") - F.col("first.original_batch")).alias("batches_later"),
+            "n_records",
+        )
+    )
+
+
+def drops_relanded_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each file that was landed again, and the earlier file whose records it repeats."""
+    return relanded_files(read_table(spark, sf_dir, "drops"))
+
+
 def write_each_over(batches: list[DataFrame], path: str) -> None:
     """Write each DataFrame over the previous one at ``path``; the last one's rows and schema remain."""
     for df in batches:
         write_parquet(df, path, mode="overwrite")
 
 
-
 # Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
 
 RELANDED_DEDUPE_SQL = """
@@ -171,3 +209,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY batch_no, lan
       FROM drops)
 WHERE rn = 1
 """
+
+RELANDED_FILES_SQL = """
+WITH r AS (SELECT DISTINCT batch_no, file_name, record_id FROM drops),
+     f AS (SELECT batch_no, file_name, count(*) AS n_records FROM r GROUP BY ALL),
+     shared AS (SELECT a.batch_no, a.file_name, b.batch_no AS original_batch, b.file_name AS original_file, count(*) AS n
+                FROM r a JOIN r b ON a.record_id = b.record_id AND b.batch_no < a.batch_no GROUP BY ALL)
+SELECT batch_no, file_name, original_batch, original_file, batch_no - original_batch AS batches_later, n_records
+FROM shared JOIN f USING (batch_no, file_name) WHERE n = n_records
+QUALIFY row_number() OVER (PARTITION BY batch_no, file_name ORDER BY original_batch, original_file) = 1
+"""

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkshape.functions.json import parse_document, storable_ddl
-from sparkshape.plans.payloads import _leaf_pairs, _with_nodes, validation_status
+from sparkshape.functions.json import parse_document
+from sparkshape.functions.json_paths import count_in_documents, leaf_types, parse_with
+from sparkshape.plans.payloads import validation_status
 from sparkshape.plans.queue import with_message
 from sparkshape.session import allow_repeated_json_keys, keep_case_distinct_fields, run_jobs
 from sparkshape.sources.files import path_exists, read_parquet, write_parquet
@@ -68,15 +69,10 @@ def path_drift_sink(table_path: str) -> Sink:
     """
 
     def first_seen(batch: DataFrame) -> DataFrame:
-        allow_repeated_json_keys(batch.sparkSession)
-        docs = _with_nodes(batch, ["producer", "batch_no"])
-        paths = F.array_distinct(F.transform(_leaf_pairs(F.col("_nodes")), lambda x: x["path"]))
-        return (
-            docs.select("producer", "batch_no", F.explode(paths).alias("path"))
-            .groupBy("producer", "path", "batch_no")
-            .agg(F.count(F.lit(1)).alias("n_docs_first"))
-            .withColumnRenamed("batch_no", "first_batch")
+        paths = count_in_documents(
+            batch, "doc", ["producer", "batch_no"], lambda nodes: {(path, None) for path, _ in leaf_types(nodes)}
         )
+        return paths.drop("type").withColumnsRenamed({"batch_no": "first_batch", "n_docs": "n_docs_first"})
 
     return dedupe_sink(table_path, ["producer", "path"], ["first_batch"], transform=first_seen)
 
@@ -128,13 +124,8 @@ def typed_parse_sink(schemas: dict[str, str], out_dir: str) -> Sink:
 
         def parse_one(producer: str):
             def job() -> None:
-                schema = storable_ddl(schemas[producer])
                 part = read_parquet(spark, staged).where(F.col("producer") == producer)
-                value = (
-                    F.from_json("doc", schema)
-                    if schema.startswith(("STRUCT", "ARRAY"))
-                    else F.try_variant_get(F.parse_json("doc"), "$", schema)
-                )
+                value = parse_with("doc", schemas[producer])
                 write_parquet(
                     part.select("payload_id", "batch_no", "received_at", value.alias("value")),
                     f"{out_dir}/producer={producer}/_batch_id={batch_id}",

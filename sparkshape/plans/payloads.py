@@ -1,9 +1,7 @@
 """Jobs over ``payloads``: JSON documents delivered by many producers.
 
-Each job reads the table, parses every document once into VARIANT and works
-with Spark expressions and aggregates. Walking a document's tree happens
-inside its own row (``document_nodes``), so the only shuffles are the final
-aggregates, each with a map-side partial step.
+Paths, types and schemas are counted in the task that reads the documents
+(``functions.json_paths``), so only those counts are shuffled.
 """
 
 from __future__ import annotations
@@ -11,18 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkshape.functions.json import (
-    STRING_LITERAL,
-    SCALAR_TYPES,
-    document_nodes,
-    document_status,
-    document_text,
+from sparkshape.functions.json import STRING_LITERAL, document_status, document_text, parse_document, root_kind
+from sparkshape.functions.json_paths import (
+    ARRAY,
+    OBJECT,
+    SCALARS,
+    count_in_documents,
+    json_path_types,
     json_schema_agg,
-    leaf_type,
-    nesting_depth,
-    parse_document,
-    root_kind,
-    storable_ddl,
+    merged_type,
+    parse_with,
+    shown,
 )
 from sparkshape.functions.json_walk import concrete_leaves, repeated_key_count
 from sparkshape.operators.dedupe import drop_copies
@@ -39,96 +36,21 @@ def _payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "payloads")
 
 
-def _with_nodes(df: DataFrame, keys: list[str], concrete: bool = False) -> DataFrame:
-    """Valid documents only, with ``_nodes``: every node of the document's tree."""
-    return (
-        df.select(*keys, parse_document("doc").alias("_v"), nesting_depth("doc").alias("_d"))
-        .where(F.col("_v").isNotNull())
-        .select(*keys, document_nodes(F.col("_v"), F.col("_d"), concrete).alias("_nodes"))
-    )
-
-
-def _leaf_pairs(nodes: Column, unknown_as_null: bool = False) -> Column:
-    """Distinct ``(path, type)`` of a document's leaves; an empty array reports ``path[]`` STRING.
-
-    With ``unknown_as_null`` nulls and the empty-array placeholder get a NULL
-    type instead, so they never pass for a real type.
-    """
-    placeholder = F.lit(None).cast("string") if unknown_as_null else F.lit("STRING")
-    leaves = F.filter(nodes, lambda n: n["k"].isNull())
-    typed = F.transform(leaves, lambda n: F.struct(n["p"].alias("p"), leaf_type(n["v"]).alias("t")))
-    return F.array_distinct(
-        F.transform(
-            typed,
-            lambda x: F.struct(
-                F.when(x["t"] == "ARRAY", F.concat(x["p"], F.lit("[]"))).otherwise(x["p"]).alias("path"),
-                F.when(x["t"] == "ARRAY", placeholder)
-                .when((x["t"] == "VOID") & F.lit(unknown_as_null), F.lit(None).cast("string"))
-                .otherwise(x["t"])
-                .alias("type"),
-            ),
-        )
-    )
-
-
-def _first_of_group(pairs: Column, group_field: str) -> Column:
-    """Sort ``pairs`` and flag the first entry of each ``group_field`` value.
-
-    Lets one exploded row per (group, detail) also count each document once
-    per group, without a second shuffle.
-    """
-    ordered = F.array_sort(pairs)
-    return F.transform(
-        ordered,
-        lambda x, i: F.struct(
-            x[group_field].alias("g"),
-            x.alias("x"),
-            F.when(i == 0, F.lit(True))
-            .otherwise(F.element_at(ordered, i)[group_field] != x[group_field])
-            .alias("first"),
-        ),
-    )
-
-
 def path_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per producer, every leaf path with its type and the number of documents having it."""
-    docs = _with_nodes(_payloads(spark, sf_dir), ["producer"])
-    pairs = docs.select("producer", F.explode(_leaf_pairs(F.col("_nodes"))).alias("x"))
-    return pairs.groupBy("producer", F.col("x.path").alias("path"), F.col("x.type").alias("type")).agg(
-        F.count(F.lit(1)).alias("n_docs")
-    )
-
-
-def _merge_types(types: Column) -> Column:
-    """One type for a set of known leaf types: BIGINT with DOUBLE is DOUBLE, any other mix STRING."""
-    known = F.array_sort(F.array_distinct(types))
-    return (
-        F.when(F.size(known) == 0, F.lit("STRING"))
-        .when(F.size(known) == 1, F.element_at(known, 1))
-        .when(F.array_join(known, ",") == "BIGINT,DOUBLE", F.lit("DOUBLE"))
-        .otherwise(F.lit("STRING"))
-    )
+    return json_path_types(_payloads(spark, sf_dir), "doc", ["producer"])
 
 
 def schema_merge_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per producer and path, the leaf types of all landing batches merged into one.
 
-    Nulls and the placeholder of an empty array carry no type. Each batch's
-    set of types is built first and the sets are then combined; set union is
-    order-free, so the result does not depend on the order of the batches.
+    Nulls and the placeholder of an empty array carry no type. The sets of types
+    are united over the batches, so the result does not depend on their order.
     """
-    docs = _with_nodes(_payloads(spark, sf_dir), ["producer", "batch_no"])
-    pairs = docs.select(
-        "producer", "batch_no", F.explode(_leaf_pairs(F.col("_nodes"), unknown_as_null=True)).alias("x")
-    ).select("producer", "batch_no", F.col("x.path").alias("path"), F.col("x.type").alias("type"))
-    per_batch = pairs.groupBy("producer", "path", "batch_no").agg(
-        F.collect_set("type").alias("types")
-    )
-    merged = per_batch.groupBy("producer", "path").agg(
-        F.count(F.lit(1)).cast("int").alias("n_batches"),
-        F.flatten(F.collect_list("types")).alias("types"),
+    per_batch = json_path_types(_payloads(spark, sf_dir), "doc", ["producer", "batch_no"], known_only=True)
+    return per_batch.groupBy("producer", "path").agg(
+        merged_type(F.collect_set("type")).alias("type"), F.count_distinct("batch_no").cast("int").alias("n_batches")
     )
-    return merged.select("producer", "path", _merge_types(F.col("types")).alias("type"), "n_batches")
 
 
 def type_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -137,82 +59,64 @@ def type_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     A path that is a container in some document counts as OBJECT or ARRAY
     there. Nulls, empty arrays and empty objects carry no type.
     """
-    docs = _with_nodes(_payloads(spark, sf_dir), ["producer"])
-    typed = F.transform(
-        docs["_nodes"],
-        lambda n: F.struct(
-            n["p"].alias("path"),
-            F.when(n["k"] == "object", F.lit("OBJECT"))
-            .when(n["k"] == "array", F.lit("ARRAY"))
-            .otherwise(F.nullif(leaf_type(n["v"]), F.lit("ARRAY")))
-            .alias("type"),
-        ),
-    )
-    kept = F.array_distinct(
-        F.filter(typed, lambda x: x["type"].isin(*SCALAR_TYPES, "OBJECT", "ARRAY"))
-    )
-    rows = docs.select("producer", F.explode(_first_of_group(kept, "path")).alias("e"))
-    agg = rows.groupBy("producer", F.col("e.g").alias("path")).agg(
-        F.array_sort(F.collect_set(F.col("e.x.type"))).alias("types"),
-        F.sum(F.col("e.first").cast("long")).alias("n_docs"),
+
+    def typed(nodes):
+        known = {(shown(path), kind) for path, kind in nodes if kind in SCALARS | {OBJECT, ARRAY}}
+        return known | {(path, None) for path, _ in known}  # counts each document once for a path
+
+    counts = count_in_documents(_payloads(spark, sf_dir), "doc", ["producer"], typed)
+    return (
+        counts.groupBy("producer", "path")
+        .agg(F.array_sort(F.collect_set("type")).alias("types"), _documents().alias("n_docs"))
+        .where(F.size("types") >= 2)
     )
-    return agg.where(F.size("types") >= 2)
+
+
+def _documents() -> Column:
+    """Aggregate: the documents counted under the type NULL, which stands for any."""
+    return F.max(F.when(F.col("type").isNull(), F.col("n_docs")))
 
 
 def field_fill_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per producer and path, the share of valid documents holding a non-null value there."""
-    docs = _with_nodes(_payloads(spark, sf_dir), ["producer"])
-    present = F.array_distinct(
-        F.transform(
-            F.filter(
-                docs["_nodes"], lambda n: n["k"].isNull() & leaf_type(n["v"]).isin(*SCALAR_TYPES)
-            ),
-            lambda n: n["p"],
-        )
-    )
-    # A NULL entry per document counts the producer's valid documents in the same pass.
-    entries = F.concat(F.array(F.lit(None).cast("string")), present)
-    counts = docs.select("producer", F.explode(entries).alias("path")).groupBy("producer", "path").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    by_producer = Window.partitionBy("producer")
-    n_valid = F.max(F.when(F.col("path").isNull(), F.col("n"))).over(by_producer)
+
+    def filled(nodes):
+        # The path NULL counts the producer's valid documents in the same pass.
+        return {(shown(path), None) for path, kind in nodes if kind in SCALARS} | ({(None, None)} if nodes else set())
+
+    counts = count_in_documents(_payloads(spark, sf_dir), "doc", ["producer"], filled)
+    n_valid = F.max(F.when(F.col("path").isNull(), F.col("n_docs"))).over(Window.partitionBy("producer"))
     return (
         counts.withColumn("n_valid", n_valid)
         .where(F.col("path").isNotNull())
         .select(
             "producer",
             "path",
-            F.col("n").alias("n_present"),
+            F.col("n_docs").alias("n_present"),
             "n_valid",
-            (F.col("n") / F.col("n_valid")).alias("fill_rate"),
+            (F.col("n_docs") / F.col("n_valid")).alias("fill_rate"),
         )
     )
 
 
 def case_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Object key paths that differ only in letter case within a producer's documents."""
-    docs = _with_nodes(_payloads(spark, sf_dir), ["producer"])
-    keys = F.array_distinct(
-        F.transform(
-            F.filter(docs["_nodes"], lambda n: (n["p"] != "") & ~n["p"].endswith("[]")),
-            lambda n: F.struct(F.lower(n["p"]).alias("folded"), n["p"].alias("path")),
-        )
-    )
-    rows = docs.select("producer", F.explode(_first_of_group(keys, "folded")).alias("e"))
-    agg = rows.groupBy("producer", F.col("e.g").alias("folded")).agg(
-        F.array_sort(F.collect_set(F.col("e.x.path"))).alias("spellings"),
-        F.sum(F.col("e.first").cast("long")).alias("n_docs"),
+
+    def spellings(nodes):
+        keys = {shown(path) for path, _ in nodes if path != "$" and not path.endswith("[]")}
+        return {(key.lower(), key) for key in keys} | {(key.lower(), None) for key in keys}
+
+    counts = count_in_documents(_payloads(spark, sf_dir), "doc", ["producer"], spellings)
+    return (
+        counts.groupBy("producer", F.col("path").alias("folded"))
+        .agg(F.array_sort(F.collect_set("type")).alias("spellings"), _documents().alias("n_docs"))
+        .where(F.size("spellings") >= 2)
     )
-    return agg.where(F.size("spellings") >= 2)
 
 
 def schemas_of(payloads: DataFrame) -> DataFrame:
     """``producer, n_docs, schema``: one Spark DDL type per producer covering all its valid documents."""
-    docs = payloads.select("producer", parse_document("doc").alias("_v"))
-    return docs.groupBy("producer").agg(
-        F.count("_v").alias("n_docs"), json_schema_agg(F.col("_v")).alias("schema")
-    )
+    return json_schema_agg(payloads, "doc", ["producer"])
 
 
 def schema_by_producer(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -220,27 +124,22 @@ def schema_by_producer(spark: SparkSession, sf_dir: str) -> DataFrame:
     return schemas_of(_payloads(spark, sf_dir))
 
 
+def _with_root_kind(payloads: DataFrame) -> DataFrame:
+    """``producer, doc, root_kind`` of the valid documents."""
+    kind = root_kind(F.col("doc"), parse_document("doc"))
+    return payloads.select("producer", "doc", kind.alias("root_kind")).where(F.col("root_kind").isNotNull())
+
+
 def schema_by_root_kind(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One schema over all valid documents of the table, per root kind (object, array, scalar)."""
-    docs = _payloads(spark, sf_dir).select("doc", parse_document("doc").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    return docs.groupBy(root_kind(F.col("doc"), F.col("_v")).alias("root_kind")).agg(
-        F.count(F.lit(1)).alias("n_docs"), json_schema_agg(F.col("_v")).alias("schema")
-    )
+    return json_schema_agg(_with_root_kind(_payloads(spark, sf_dir)), "doc", ["root_kind"])
 
 
 def schema_by_team(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One schema per owning team and root kind, over documents matching their producer's root kind."""
     producers = read_table(spark, sf_dir, "producers").select("producer", "owner_team", "root_kind")
-    docs = _payloads(spark, sf_dir).select("producer", "doc", parse_document("doc").alias("_v"))
-    kept = (
-        docs.join(producers, "producer")
-        .where(F.col("_v").isNotNull() & (root_kind(F.col("doc"), F.col("_v")) == F.col("root_kind")))
-    )
-    return kept.groupBy("owner_team", "root_kind").agg(
-        F.count(F.lit(1)).alias("n_docs"), json_schema_agg(F.col("_v")).alias("schema")
-    )
+    docs = _with_root_kind(_payloads(spark, sf_dir)).join(producers, ["producer", "root_kind"])
+    return json_schema_agg(docs, "doc", ["owner_team", "root_kind"])
 
 
 def _distinct_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -355,11 +254,18 @@ def doc_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def producer_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per producer and day: distinct payloads, how many hold a valid document, and their characters."""
-    p = _distinct_payloads(spark, sf_dir)
-    return p.groupBy("producer", F.to_date("received_at").alias("day")).agg(
+    # Copies are dropped after each text is reduced to two numbers, so that no text is shuffled.
+    measured = _payloads(spark, sf_dir).select(
+        "payload_id",
+        "producer",
+        F.to_date("received_at").alias("day"),
+        parse_document("doc").isNotNull().cast("long").alias("valid"),
+        F.length("doc").alias("chars"),
+    )
+    return drop_copies(measured, ["payload_id"]).groupBy("producer", "day").agg(
         F.count(F.lit(1)).alias("n_payloads"),
-        F.sum(parse_document("doc").isNotNull().cast("long")).alias("n_valid"),
-        F.coalesce(F.sum(F.length("doc")), F.lit(0)).cast("long").alias("n_chars"),
+        F.sum("valid").alias("n_valid"),
+        F.coalesce(F.sum("chars"), F.lit(0)).cast("long").alias("n_chars"),
     )
 
 
@@ -408,21 +314,13 @@ def infer_and_parse_to(payloads: DataFrame, out_dir: str) -> DataFrame:
     staged = f"{out_dir}/_valid"
     docs.drop("_v").write.mode("overwrite").partitionBy("producer").parquet(staged)
     staged_df = read_parquet(spark, staged)
-    schemas = (
-        staged_df.groupBy("producer")
-        .agg(F.count(F.lit(1)).alias("n_docs"), json_schema_agg(F.parse_json("doc")).alias("schema"))
-        .collect()
-    )
+    schemas = schemas_of(staged_df).collect()
+
     def parse_one(r):
         def job():
             path = f"{out_dir}/producer={r['producer']}"
             part = staged_df.where(F.col("producer") == r["producer"])
-            ddl = storable_ddl(r["schema"])
-            value = (
-                F.from_json("doc", ddl)
-                if ddl.startswith(("STRUCT", "ARRAY"))
-                else F.try_variant_get(F.parse_json("doc"), "$", ddl)
-            )
+            value = parse_with("doc", r["schema"])
             part.select("payload_id", "batch_no", "received_at", value.alias("value")).write.mode(
                 "overwrite"
             ).parquet(path)

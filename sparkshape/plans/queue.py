@@ -1,7 +1,8 @@
 """Jobs over ``queue_requests``: raw bodies of message-queue API requests.
 
-Client retries repeat a request exactly, so most jobs first keep one row per
-``request_id`` (an aggregate with a map-side partial step). Bodies are parsed
+Client retries repeat a request exactly, so most jobs keep one row per
+``request_id`` (an aggregate with a map-side partial step), after reducing the
+body to what they need of it. Bodies are parsed
 and decoded with the JVM expressions of ``functions.forms``; a malformed body
 yields NULLs or a quarantine status, never a failed job.
 """
@@ -76,9 +77,9 @@ def answer_send_messages(requests: DataFrame, out_path: str) -> DataFrame:
     """Write answered send-message requests to ``out_path/table=responses`` and the rest, with their
     status, to ``out_path/table=quarantine``, in one pass (replacing both). Returns ``request_id,
     queue, status, md5_of_body`` read back."""
-    judged = send_message_status(distinct_requests(requests)).select(
-        "request_id", "queue", "sent_at", "status", "md5_of_body",
-        F.when(F.col("status") == "ok", F.lit("responses")).otherwise(F.lit("quarantine")).alias("table"),
+    answers = send_message_status(requests).select("request_id", "queue", "sent_at", "status", "md5_of_body")
+    judged = distinct_requests(answers).withColumn(
+        "table", F.when(F.col("status") == "ok", F.lit("responses")).otherwise(F.lit("quarantine"))
     )
     write_split(judged, out_path, "table")
     answered = read_split(judged, out_path, "table", "responses")
@@ -122,7 +123,8 @@ def action_counts(requests: DataFrame) -> DataFrame:
 
 def repeated_messages(requests: DataFrame) -> DataFrame:
     """Per queue, message checksums shared by two or more distinct requests, with the first send time."""
-    msgs = with_message(distinct_requests(requests)).where(F.col("checksum").isNotNull())
+    checked = with_message(requests).where(F.col("checksum").isNotNull())
+    msgs = distinct_requests(checked.select("request_id", "queue", "sent_at", "checksum"))
     return (
         msgs.groupBy("queue", "checksum")
         .agg(F.count(F.lit(1)).alias("n_requests"), F.min("sent_at").alias("first_sent"))
@@ -138,15 +140,16 @@ def distinct_messages_approx(requests: DataFrame, rsd: float = 0.01) -> DataFram
 
 def hourly_volume(requests: DataFrame) -> DataFrame:
     """Per queue and hour: distinct SendMessage requests and the UTF-8 bytes of their decoded messages."""
-    sends = distinct_requests(requests).where(field_decoded("body", "Action") == SEND_MESSAGE)
+    size = F.octet_length(field_decoded("body", MESSAGE_BODY)).alias("size")
+    sends = distinct_requests(
+        requests.where(field_decoded("body", "Action") == SEND_MESSAGE).select("request_id", "queue", "sent_at", size)
+    )
     hour = F.make_timestamp_ntz(
         F.year("sent_at"), F.month("sent_at"), F.dayofmonth("sent_at"), F.hour("sent_at"), F.lit(0), F.lit(0)
     )
     return sends.groupBy("queue", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.coalesce(F.sum(F.octet_length(field_decoded("body", MESSAGE_BODY))), F.lit(0)).cast("long").alias(
-            "n_bytes"
-        ),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("n_bytes"),
     )
 
 
@@ -157,6 +160,22 @@ def request_sequence(requests: DataFrame) -> DataFrame:
     return numbered.select("request_id", "queue", "seq")
 
 
+def fifo_group_sequence(requests: DataFrame) -> DataFrame:
+    """``request_id, queue, message_group, seq``: the send-message requests of each message group of the
+    FIFO queues, numbered by (sent_at, request_id). Retries count once."""
+    groups = requests.where(
+        F.col("queue").endswith(".fifo") & (field_decoded("body", "Action") == SEND_MESSAGE)
+    ).select("request_id", "queue", "sent_at", field_decoded("body", "MessageGroupId").alias("message_group"))
+    numbered = running_count(
+        distinct_requests(groups.where(F.col("message_group").isNotNull())),
+        ["sent_at", "request_id"],
+        partition_by=["queue", "message_group"],
+        ties="distinct",
+        out="seq",
+    )
+    return numbered.select("request_id", "queue", "message_group", "seq")
+
+
 # --- jobs over the queue_requests table ---------------------------------------------------------
 
 
@@ -210,6 +229,11 @@ def queue_request_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
     return request_sequence(_requests(spark, sf_dir))
 
 
+def queue_fifo_group_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message group's requests numbered in send order."""
+    return fifo_group_sequence(_requests(spark, sf_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
 
 RETRY_DEDUPE_SQL = "SELECT DISTINCT request_id, queue, sent_at, body FROM queue_requests"

@@ -70,6 +70,13 @@ def value_lookup(registry: DataFrame) -> DataFrame:
     )
 
 
+def latest_values(inserts: DataFrame) -> DataFrame:
+    """``id, value, batch_no, insert_id`` of each id's last loadable row, as an upsert would leave it."""
+    last = F.max(F.struct("batch_no", "insert_id", "value")).alias("last")
+    loadable = inserts.where(registry_fault().isNull()).groupBy(F.col("id").cast("int").alias("id"))
+    return loadable.agg(last).select("id", "last.value", "last.batch_no", "last.insert_id")
+
+
 def batch_load(
     spark: SparkSession,
     inserts: DataFrame,
@@ -151,6 +158,11 @@ def registry_value_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return value_lookup(registry_table_insert(spark, sf_dir))
 
 
+def registry_latest_value(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per id, the value of the last submitted row that the registry accepts."""
+    return latest_values(_inserts(spark, sf_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
 
 _LOADABLE_SQL = (
@@ -184,3 +196,8 @@ SELECT batch_no, count(*) AS n_submitted,
        CAST(sum(count(*) FILTER (WHERE {_LOADABLE_SQL})) OVER (ORDER BY batch_no) AS BIGINT) AS table_rows
 FROM registry_inserts GROUP BY batch_no
 """
+
+LATEST_VALUE_SQL = f"""
+SELECT CAST(id AS INTEGER) AS id, value, batch_no, insert_id FROM registry_inserts WHERE {_LOADABLE_SQL}
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_no DESC, insert_id DESC) = 1
+"""

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from sparkshape.functions.json import nesting_depth, parse_document
+from sparkshape.functions.json import parse_document
 from sparkshape.operators.aggregates import row_counter, window_aggregate
 from sparkshape.plans import payloads, queue, readings
 from sparkshape.sources.files import read_csv, read_parquet, read_split, write_parquet, write_split
@@ -31,7 +31,6 @@ def test_only_single_values_are_documents(spark):
     df = spark.createDataFrame([(t,) for t in good + bad], "t string")
     got = df.select("t", parse_document("t").isNotNull().alias("ok")).collect()
     assert {r["t"] for r in got if r["ok"]} == set(good)
-    assert spark.createDataFrame([("[[1],2]",)], "t string").select(nesting_depth("t")).first()[0] == 2
 
 
 def test_repeated_key_beside_a_string_that_ends_in_an_escaped_colon(spark, tmp_path):

@@ -3,27 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparkshape.functions.json import (
-    document_nodes,
-    document_status,
-    json_schema_agg,
-    nesting_depth,
-    parse_document,
-    storable_ddl,
-)
+from sparkshape.functions.json import document_status, parse_document, storable_ddl
+from sparkshape.functions.json_paths import json_path_types, json_schema_agg, merge_path_types, parse_json_column
 from sparkshape.session import allow_repeated_json_keys
 
 
 def infer(spark, docs, partitions=1):
-    allow_repeated_json_keys(spark)
     df = spark.createDataFrame([(d,) for d in docs], "doc string").repartition(partitions)
-    return df.agg(json_schema_agg(parse_document("doc")).alias("s")).first()["s"]
-
-
-def parsed_type(spark, ddl):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(ddl)
+    return json_schema_agg(df, "doc").first()["schema"]
 
 
 def test_objects_union_fields(spark):
@@ -94,13 +81,56 @@ def test_repeated_key_keeps_last_value(spark):
     assert v == "x"
 
 
+def test_empty_array_yields_to_every_type(spark):
+    assert infer(spark, ['{"a": []}', '{"a": 1}']) == "STRUCT<a: BIGINT>"
+    assert infer(spark, ['{"a": []}', '{"a": {"b": []}}']) == "STRUCT<a: STRUCT<b: ARRAY<STRING>>>"
+    assert infer(spark, ["[]", '{"a": 1}']) == "STRUCT<a: BIGINT>"
+    assert infer(spark, ["[[], 1]"]) == "ARRAY<BIGINT>"
+    assert infer(spark, ["[[]]", "1"]) == "STRING"
+
+
+def test_awkward_keys_make_a_schema_that_parses(spark):
+    docs = ['{"": 1, "a.b": {"c`d": 2, "[]": [true]}, "1": "x", "\u00e9 f": null, "STRUCT": {}}']
+    df = spark.createDataFrame([(1, d) for d in docs], "id int, text string")
+    row = parse_json_column(df, "text").first()
+    assert row["id"] == 1
+    assert row["text"].asDict(True) == {
+        "": 1, "a.b": {"c`d": 2, "[]": [True]}, "1": "x", "\u00e9 f": None, "STRUCT": "{}"
+    }
+
+
+def test_any_column_is_parsed_under_one_schema(spark):
+    df = spark.createDataFrame([('{"a": 1}',), (None,), ("oops",), (' {"a": 2.5, "b": []}',)], "text string")
+    rows = [r["text"] and tuple(r["text"]) for r in parse_json_column(df, "text").collect()]
+    assert rows == [(1.0, None), None, None, (2.5, [])]
+    scalars = spark.createDataFrame([("1",), ("2.5",)], "text string")
+    assert [r["text"] for r in parse_json_column(scalars, "text").collect()] == [1.0, 2.5]
+
+
 def test_leaf_paths(spark):
-    allow_repeated_json_keys(spark)
-    doc = '{"a": 1, "d": {"d1": true, "d2": [1.5]}, "e": [], "f": [{"a": "x"}], "g.h": null, "o": {}}'
-    df = spark.createDataFrame([(doc,)], "doc string")
-    nodes = df.select(document_nodes(parse_document("doc"), nesting_depth("doc")).alias("n")).first()["n"]
-    leaves = sorted(n["p"] for n in nodes if n["k"] is None)
-    assert leaves == ["`g.h`", "a", "d.d1", "d.d2[]", "e", "f[].a", "o"]
+    doc = '{"a": 1, "d": {"d1": true, "d2": [1.5, 2]}, "e": [], "f": [{"a": "x"}], "g.h": null, "o": {}}'
+    df = spark.createDataFrame([(doc,), ("[]",), ("oops",), (None,), ('{"a": 99999999999999999999}',)], "text string")
+    assert {tuple(r) for r in json_path_types(df, "text").collect()} == {
+        ("a", "BIGINT", 1), ("a", "DOUBLE", 1), ("d.d1", "BOOLEAN", 1), ("d.d2[]", "DOUBLE", 1),
+        ("d.d2[]", "BIGINT", 1), ("e[]", "STRING", 1), ("f[].a", "STRING", 1), ("`g.h`", "VOID", 1),
+        ("o", "STRUCT<>", 1), ("[]", "STRING", 1),
+    }
+
+
+def test_path_types_of_two_tables_merge(spark):
+    one = spark.createDataFrame([('{"a": 1, "b": null, "c": "x"}',)], "text string")
+    two = spark.createDataFrame([('{"a": 1.5, "b": true, "c": 1, "d": null}',)], "other string")
+    tables = [json_path_types(one, "text"), json_path_types(two, "other")]
+    merged = {tuple(r) for r in merge_path_types(*tables).collect()}
+    assert merged == {("a", "DOUBLE"), ("b", "BOOLEAN"), ("c", "STRING"), ("d", "STRING")}
+    assert {tuple(r) for r in merge_path_types(*reversed(tables)).collect()} == merged
+
+
+def test_deep_document(spark):
+    deep = "[" * 900 + "]" * 900
+    df = spark.createDataFrame([(deep,)], "text string")
+    valid = df.where(parse_document("text").isNotNull()).count()
+    assert json_path_types(df, "text").count() == valid
 
 
 @pytest.mark.parametrize(

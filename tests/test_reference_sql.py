@@ -33,6 +33,9 @@ CASES = [
     (registry.registry_value_lookup, registry.VALUE_LOOKUP_SQL),
     (registry.registry_batch_load, registry.BATCH_LOAD_SQL),
     (drops.drops_relanded_dedupe, drops.RELANDED_DEDUPE_SQL),
+    (drops.drops_relanded_files, drops.RELANDED_FILES_SQL),
+    (registry.registry_latest_value, registry.LATEST_VALUE_SQL),
+    (journal.running_amount_by_day, journal.RUNNING_AMOUNT_BY_DAY_SQL),
 ]
 
 
@@ -50,6 +53,9 @@ def test_matches_sql(spark, small_dir, job, sql):
         (queue.queue_form_fields, queue.FORM_FIELDS_SQL),
         (registry.registry_reject_report, registry.REJECT_REPORT_SQL),
         (drops.drops_relanded_dedupe, drops.RELANDED_DEDUPE_SQL),
+        (drops.drops_relanded_files, drops.RELANDED_FILES_SQL),
+        (registry.registry_latest_value, registry.LATEST_VALUE_SQL),
+        (journal.running_amount_by_day, journal.RUNNING_AMOUNT_BY_DAY_SQL),
     ],
 )
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
