@@ -41,7 +41,8 @@ from sparkshape.sources.files import read_table
 
 DEPTH = 5
 PART_BYTES = 16_000_000
-CHUNK_BYTES = 2_000_000  # bytes of text whose groups are sorted together
+CHUNK_BYTES = 2_000_000  # bytes of text whose groups are counted together
+SCORED_BYTES = 500_000  # bytes of text scored together, beside the scores of all groups of a part
 CHUNK_TEXTS = 60_000  # and how many texts at most, so that a text's number fits beside a group
 BUNDLE_GROUPS = 100_000  # byte groups, on average, whose subtrees are weighted by one call
 PARTS_A_ROW = 1000
@@ -60,13 +61,13 @@ def byte_groups(data: bytes) -> np.ndarray:
     return groups
 
 
-def chunks(texts: list[bytes]) -> Iterator[list[int]]:
-    """Positions of neighbouring texts that have about ``CHUNK_BYTES`` together."""
+def chunks(texts: list[bytes], most: int) -> Iterator[list[int]]:
+    """Positions of neighbouring texts that have about ``most`` bytes together."""
     chunk, size = [], 0
     for i, data in enumerate(texts):
         chunk.append(i)
         size += len(data)
-        if size >= CHUNK_BYTES or len(chunk) == CHUNK_TEXTS:
+        if size >= most or len(chunk) == CHUNK_TEXTS:
             yield chunk
             chunk, size = [], 0
     if chunk:
@@ -87,7 +88,7 @@ def part_counts(texts: list[bytes], training: list[bool]) -> tuple[np.ndarray, n
     words: Counter = Counter()
     for chosen in (True, False):
         own = [t for t, y in zip(texts, training) if bool(y) == chosen]
-        for chunk in chunks(own):
+        for chunk in chunks(own, CHUNK_BYTES):
             found, times = np.unique(np.concatenate([byte_groups(own[i]) for i in chunk]), return_counts=True)
             keys.append(found)
             counts.append(times if chosen else np.zeros_like(times))
@@ -285,15 +286,16 @@ def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> D
     )
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        words = known.filter(pc.is_valid(known["word"]))
+        words = known.select(["word", "value"]).filter(pc.is_valid(known["word"]))
         times = dict(zip(words["word"].to_pylist(), words["value"].to_pylist()))
-        groups = known.filter(pc.is_valid(known["byte_group"]))
+        groups = known.select(["byte_group", "value"]).filter(pc.is_valid(known["byte_group"]))
         keys, values = groups["byte_group"].to_numpy().astype(np.uint64), groups["value"].to_numpy()
         order = np.argsort(keys)
         keys, values = keys[order], values[order]
+        del words, groups, order
         data = [zlib.decompress(t) for t in rows["text"].to_pylist()]
         scores = np.zeros(len(data))
-        for chunk in chunks(data):
+        for chunk in chunks(data, SCORED_BYTES):
             # One sort of byte groups, each with the number of its text below it, serves all texts of a chunk.
             marked = np.concatenate([byte_groups(data[i]) << np.uint64(16) | np.uint64(n) for n, i in enumerate(chunk)])
             marked.sort()
