@@ -24,6 +24,7 @@ probability one half.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -84,14 +85,14 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def part_counts(texts: list[bytes], training: list[bool]) -> tuple[np.ndarray, np.ndarray, Counter]:
     """The distinct byte groups and words of some texts, counted in those for training only."""
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     words: Counter = Counter()
     for chosen in (True, False):
         own = [t for t, y in zip(texts, training) if bool(y) == chosen]
         for chunk in chunks(own, CHUNK_BYTES):
             found, times = np.unique(np.concatenate([byte_groups(own[i]) for i in chunk]), return_counts=True)
-            keys.append(found)
-            counts.append(times if chosen else np.zeros_like(times))
+            times = times if chosen else np.zeros_like(times)
+            keys, counts = summed(np.concatenate([keys, found]), np.concatenate([counts, times]))
         if chosen:
             for data in own:
                 words.update(data.lower().split())
@@ -99,7 +100,7 @@ def part_counts(texts: list[bytes], training: list[bool]) -> tuple[np.ndarray, n
         else:
             for word in set().union([END], *(data.lower().split() for data in own)) - words.keys():
                 words[word] = 0
-    return *summed(np.concatenate(keys), np.concatenate(counts)), words
+    return keys, counts, words
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -286,15 +287,17 @@ def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> D
     )
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        words = known.select(["word", "value"]).filter(pc.is_valid(known["word"]))
-        times = dict(zip(words["word"].to_pylist(), words["value"].to_pylist()))
+        words = known.select(["word", "value"]).filter(pc.is_valid(known["word"])).combine_chunks()
+        vocabulary, times = words["word"], words["value"].to_numpy()
+        log_shares = np.log10((times + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
         groups = known.select(["byte_group", "value"]).filter(pc.is_valid(known["byte_group"]))
         keys, values = groups["byte_group"].to_numpy().astype(np.uint64), groups["value"].to_numpy()
         order = np.argsort(keys)
         keys, values = keys[order], values[order]
-        del words, groups, order
+        del groups, order
         data = [zlib.decompress(t) for t in rows["text"].to_pylist()]
-        scores = np.zeros(len(data))
+        scores, base = np.zeros(len(data)), np.zeros(len(data))
+        n_tokens, n_known = np.zeros(len(data), np.int64), np.zeros(len(data), np.int64)
         for chunk in chunks(data, SCORED_BYTES):
             # One sort of byte groups, each with the number of its text below it, serves all texts of a chunk.
             marked = np.concatenate([byte_groups(data[i]) << np.uint64(16) | np.uint64(n) for n, i in enumerate(chunk)])
@@ -303,13 +306,16 @@ def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> D
             starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
             each = np.repeat(values[np.searchsorted(keys, found[starts])], np.diff(np.append(starts, len(found))))
             scores[chunk] = np.bincount((marked & np.uint64(0xFFFF)).astype(np.int64), each)
-        out = []
-        for text in data:
-            counts = np.fromiter(map(times.__getitem__, [*text.lower().split(), END]), np.float64)
-            base = np.log10((counts + SMOOTHING) / (total + SMOOTHING * (distinct + 1))).sum()
-            out.append((len(counts), int((counts > 0).sum()), int(total), float(base)))
-        found = dict(zip(["n_tokens", "n_known", "train_tokens", "base_score"], zip(*out)))
-        return pa.table({"key": rows["key"], "training": rows["training"], **found, "score": scores})
+            tokens = [[*data[i].lower().split(), END] for i in chunk]
+            n_tokens[chunk] = lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+            at = pc.index_in(pa.array(itertools.chain.from_iterable(tokens), vocabulary.type), vocabulary).to_numpy()
+            of = np.repeat(np.arange(len(chunk)), lengths)
+            base[chunk] = np.bincount(of, log_shares[at])
+            n_known[chunk] = np.bincount(of, times[at] > 0)
+        return pa.table({
+            "key": rows["key"], "training": rows["training"], "n_tokens": n_tokens, "n_known": n_known,
+            "train_tokens": np.full(len(data), int(total)), "base_score": base, "score": scores,
+        })
 
     kind = df.schema[key].dataType.simpleString()
     scored = texts.groupBy("part").cogroup(groups.unionByName(words).groupBy("part")).applyInArrow(
