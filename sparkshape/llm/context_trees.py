@@ -223,7 +223,7 @@ def holders(counted: DataFrame, key: str, name: str) -> DataFrame:
     """The counts of each key with the parts that hold it, in rows of at most ``PARTS_A_ROW`` parts."""
     path = fresh_path(counted.sparkSession, name)
     rows = counted.where(F.col(key).isNotNull()).groupBy(key, F.floor(F.col("part") / PARTS_A_ROW).alias("row"))
-    rows.agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts")).drop("row").write.parquet(path)
+    rows.agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts")).drop("row").write.parquet(path, compression="zstd")
     return counted.sparkSession.read.parquet(path)
 
 
@@ -267,7 +267,7 @@ def score_texts(df: DataFrame, key: str, training: str, text: str = "text") -> D
         })
 
     path = fresh_path(spark, "part-counts")
-    texts.groupBy("part").applyInArrow(count, "part long, byte_group long, word binary, n long").write.parquet(path)
+    texts.groupBy("part").applyInArrow(count, "part long, byte_group long, word binary, n long").write.parquet(path, compression="zstd")
     counted = spark.read.parquet(path)
     by_group = holders(counted, "byte_group", "group-counts")
     totals = fresh_path(spark, "group-totals")
