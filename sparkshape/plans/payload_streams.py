@@ -24,6 +24,11 @@ from sparkshape.streaming.files import Sink, dedupe_sink, drain, parquet_stream,
 PAYLOAD_SCHEMA = "payload_id BIGINT, producer STRING, batch_no INT, received_at TIMESTAMP_NTZ, doc STRING"
 REQUEST_SCHEMA = "request_id BIGINT, queue STRING, sent_at TIMESTAMP_NTZ, body STRING"
 
+INGESTED_SCHEMA = (
+    "payload_id BIGINT, producer STRING, first_batch INT, received_at TIMESTAMP_NTZ, doc STRING, status STRING, "
+    "_table STRING, _batch_id BIGINT"
+)
+
 
 def run_stream(spark: SparkSession, landing_dir: str, schema: str, checkpoint: str, sink: Sink) -> None:
     """Process the landing files that are new since ``checkpoint`` through ``sink``, then stop."""
@@ -33,31 +38,33 @@ def run_stream(spark: SparkSession, landing_dir: str, schema: str, checkpoint: s
 def ingest_sink(producers: DataFrame, table_path: str) -> Sink:
     """Validate payloads and keep each ``payload_id`` once, from the first batch it landed in.
 
-    Writes ``payload_id, producer, first_batch, status`` plus the row itself to
-    ``table_path/_batch_id=<id>``; ``read_clean`` and ``read_quarantine`` split it.
+    Each micro-batch writes valid rows to ``table_path/_batch_id=<id>/_table=clean`` and the
+    rest to ``_table=quarantine`` beside it, in one pass; ``read_clean`` and ``read_quarantine``
+    read only their own folders.
     """
 
     def judged(batch: DataFrame) -> DataFrame:
         allow_repeated_json_keys(batch.sparkSession)
         rows = batch.withColumnRenamed("batch_no", "first_batch")
-        return validation_status(rows, producers)
+        table = F.when(F.col("status") == "valid", "clean").otherwise("quarantine")
+        return validation_status(rows, producers).withColumn("_table", table)
 
-    return dedupe_sink(table_path, ["payload_id"], ["first_batch"], transform=judged)
+    return dedupe_sink(table_path, ["payload_id"], ["first_batch"], transform=judged, by=["_table"])
 
 
 def read_ingested_payloads(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per ingested payload: ``payload_id, producer, first_batch, status``."""
-    return read_deduped(spark, table_path).select("payload_id", "producer", "first_batch", "status")
+    return read_deduped(spark, table_path, INGESTED_SCHEMA).select("payload_id", "producer", "first_batch", "status")
 
 
 def read_clean(spark: SparkSession, table_path: str) -> DataFrame:
     """Ingested payloads with a valid document."""
-    return read_deduped(spark, table_path).where(F.col("status") == "valid").drop("status")
+    return read_deduped(spark, table_path, INGESTED_SCHEMA).where(F.col("_table") == "clean").drop("_table", "status")
 
 
 def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
     """Ingested payloads refused, with their status."""
-    return read_deduped(spark, table_path).where(F.col("status") != "valid")
+    return read_deduped(spark, table_path, INGESTED_SCHEMA).where(F.col("_table") == "quarantine").drop("_table")
 
 
 def path_drift_sink(table_path: str) -> Sink:

@@ -6,6 +6,8 @@ relies on written down in one place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,13 +56,14 @@ def read_parquet(
     return reader.parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "append") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "append", by: Sequence[str] = ()) -> None:
     """Write rows as Parquet.
 
     ``append`` adds files next to the existing ones and creates the directory
-    if needed; ``overwrite`` replaces the directory's rows and schema.
+    if needed; ``overwrite`` replaces the directory's rows and schema, whatever
+    the session's partition overwrite mode is. Columns ``by`` become folders.
     """
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

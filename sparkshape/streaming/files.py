@@ -100,13 +100,15 @@ def dedupe_sink(
     key: Sequence[str],
     order: Sequence[str],
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    by: Sequence[str] = (),
 ) -> Sink:
     """A sink keeping one row per ``key`` in a table across micro-batches and runs.
 
     Within a micro-batch the row first by ``order`` wins; a key already in the
     table from an earlier batch is skipped (anti-join on the key). Batch ``b``
     writes only ``table_path/_batch_id=b`` and looks only at earlier batches,
-    so a replay of ``b`` rewrites the same rows.
+    so a replay of ``b`` rewrites the same rows. Columns ``by`` become folders
+    below it.
     """
     key, order = list(key), list(order)
 
@@ -119,11 +121,15 @@ def dedupe_sink(
             schema = StructType(list(rows.schema.fields)).add("_batch_id", LongType())
             earlier = read_parquet(spark, table_path, schema).where(F.col("_batch_id") < batch_id).select(*key)
             first = first.join(earlier, key, "left_anti")
-        write_parquet(first, f"{table_path}/_batch_id={batch_id}", mode="overwrite")
+        write_parquet(first, f"{table_path}/_batch_id={batch_id}", mode="overwrite", by=by)
 
     return sink
 
 
-def read_deduped(spark: SparkSession, table_path: str) -> DataFrame:
-    """The table written by ``dedupe_sink``, without its batch column."""
-    return read_parquet(spark, table_path).drop("_batch_id")
+def read_deduped(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
+    """The table written by ``dedupe_sink``, without its batch column.
+
+    A table split into folders has no file at all while it has no rows; only a
+    declared ``schema`` reads it then.
+    """
+    return read_parquet(spark, table_path, schema).drop("_batch_id")

@@ -2,10 +2,11 @@
 
 import os
 import uuid
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from sparkshape.plans import readings, registry
+from sparkshape.plans import payload_streams, readings, registry
 from sparkshape.session import fresh_path
 from sparkshape.streaming.files import dedupe_sink, drain, parquet_stream, read_deduped
 
@@ -45,6 +46,26 @@ def test_replayed_batch_is_not_counted_twice(spark):
     assert rows == [(1, 1, "a"), (2, 1, "b"), (3, 2, "c")]
 
 
+def test_ingest_separates_clean_rows_from_quarantine(spark):
+    table = fresh_path(spark, "ingest")
+    sink = payload_streams.ingest_sink(spark.createDataFrame([("p", "object")], "producer string, root_kind string"), table)
+    at = datetime(2026, 3, 2)
+    # Documents made up for the test.
+    first = [(1, "p", 1, at, '{"a":1}'), (2, "p", 1, at, "{"), (3, "q", 1, at, "{}"), (4, "p", 1, at, "[]")]
+    second = [(1, "p", 2, at, '{"a":1}'), (2, "p", 2, at, "{"), (5, "p", 2, at, None), (6, "p", 2, at, "{}")]
+    sink(spark.createDataFrame([], payload_streams.PAYLOAD_SCHEMA), 0)
+    assert payload_streams.read_ingested_payloads(spark, table).count() == 0
+    for batch_id, rows in ((1, first), (2, second), (2, second)):
+        sink(spark.createDataFrame(rows, payload_streams.PAYLOAD_SCHEMA), batch_id)
+    clean = payload_streams.read_clean(spark, table)
+    refused = payload_streams.read_quarantine(spark, table)
+    assert sorted((r["payload_id"], r["first_batch"]) for r in clean.collect()) == [(1, 1), (6, 2)]
+    assert sorted((r["payload_id"], r["status"]) for r in refused.collect()) == [
+        (2, "malformed"), (3, "unknown_producer"), (4, "root_mismatch"), (5, "null"),
+    ]
+    assert spark.read.parquet(f"{table}/*/_table=clean").count() == 2
+
+
 def test_batch_load_resumes_without_loading_twice(spark, small_dir):
     inserts = spark.read.parquet(os.path.join(small_dir, "registry_inserts.parquet"))
     name = f"registry_{uuid.uuid4().hex[:8]}"
