@@ -11,14 +11,20 @@ Candidates are verified by a banded alignment of their groups. The similarity is
 aligned groups over all groups of both texts; the band is as wide as a pair of
 similarity ``LEAST_SIMILARITY`` can possibly need, so it loses nothing.
 
-Equal texts are one text from the start. Texts that share a sketch are not
-compared all with all: each is compared with two representatives, chosen anew in
-every round, and rounds go on while they link texts of different classes. Every
-step is an aggregate with a partial phase or a join that Spark can split, so a
-group of copies may be any size.
+Equal texts are one text from the start. Texts that share a sketch form a group. In
+each round some of a group lead: they are compared with all others of the group that
+belong to other classes, and then leave it. A group ends when the rest of it is one
+class, so every two of its texts are either compared or already linked. Texts with the
+most neighbours lead first, since edited copies are often closer to their original
+than to each other.
+
+Large groups that stay open, such as texts around one template, are split without
+loss: the word groups of a text are ordered from rare to frequent, and two texts can
+only be near if they share one of their first (see ``first_groups``).
 
 Defined results: a NULL text counts as empty, and all empty texts are copies; a
-text of fewer than five words is one group. Case and white space don't count.
+text of fewer than five words is one group. Case and white space don't count. Keys may
+be NULL or repeated; a class has a NULL ``class_id`` only if all its keys are NULL.
 """
 
 from __future__ import annotations
@@ -28,7 +34,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkshape.session import fresh_path, send_package
@@ -38,6 +44,9 @@ GROUP_WORDS = 5
 SKETCHES = 16
 SKETCH_GROUPS = 3
 LEAST_SIMILARITY = 0.8
+MORE_LEADERS = 8  # times as many leaders in each round as in the one before
+LARGE_GROUP = 64  # texts in a group that is split if it is still open after two rounds
+COUNTER_BITS = 18
 _ODD = np.random.default_rng(11).integers(1, 2**63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -142,8 +151,50 @@ def components(links: DataFrame) -> DataFrame:
         pointers = moved
 
 
-def near_classes(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` of every row and ``class_id``: the smallest key among the row's near copies."""
+def first_groups(groups: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest labelled groups of a text, and which of them count when it is the shorter of two.
+
+    Near texts share at least s / (1 + s) of all groups of both (s: the least similarity).
+    So they share s of the longer text's groups and 2s / (1 + s) of the shorter one's.
+    In any common order, one shared group is then among the first that are left over in each.
+    """
+    ordered = groups[np.lexsort((groups, counts[groups >> np.uint64(64 - COUNTER_BITS)]))]
+    left = [len(groups) - int(np.ceil(len(groups) * share - 1e-6)) + 1 for share in (LEAST_SIMILARITY, 2 * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY))]
+    return ordered[: left[0]].astype(np.int64), np.arange(min(left[0], len(groups))) < left[1]
+
+
+def split_groups(texts: DataFrame) -> DataFrame:
+    """``id``, ``value`` and ``leads`` for the first groups of each text (``id``, ``text``)."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, labelled_groups(word_groups(text)) >> np.uint64(64 - COUNTER_BITS), 1)
+        used = total.nonzero()[0]
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    counted = texts.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[counted["counter"]] = counted["n"]
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            firsts = [first_groups(labelled_groups(word_groups(t)), counts) for t in batch["text"]]
+            if firsts:
+                values, leads = map(np.concatenate, zip(*firsts))
+                yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), [len(v) for v, _ in firsts]), "value": values, "leads": leads})
+
+    return texts.select("id", "text").mapInPandas(split, "id long, value long, leads boolean")
+
+
+def text_id(text: Column) -> Column:
+    """The number by which ``text_classes`` knows a text."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def text_classes(df: DataFrame, text: str = "text") -> DataFrame:
+    """``id`` of every distinct text and ``class``, the same for all near copies."""
     send_package(df.sparkSession)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,44 +207,65 @@ def near_classes(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
             near = [aligned_similarity(word_groups(x), word_groups(y)) > 0 for x, y in zip(batch["x"], batch["y"])]
             yield batch.loc[near, ["a", "b"]]
 
-    kind = df.schema[key].dataType.simpleString()
-    documents = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    facts = stored(documents.mapInPandas(sketch, f"id {kind}, digest long, keys array<long>"), "sketches")
+    documents = df.select(text_id(F.col(text)).alias("id"), F.col(text).alias("text"))
+    facts = stored(documents.mapInPandas(sketch, "id long, digest long, keys array<long>"), "sketches")
     texts = facts.groupBy("digest").agg(F.min(F.struct("id", "keys")).alias("t"))
-    entries = texts.select("t.id", F.posexplode("t.keys").alias("sketch", "value"))
-    shared = entries.groupBy("sketch", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(entries.join(shared, ["sketch", "value"]), "members").withColumn("class", F.col("id"))
-    involved = stored(documents.join(members.select("id").distinct(), "id", "left_semi"), "candidates")
+    entries = texts.select("t.id", F.explode("t.keys").alias("value"))
+    shared = entries.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(entries.join(shared, "value"), "members")
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    involved = documents.join(weights, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
+    involved = stored(involved.join(weights, "id"), "candidates")
+    members = members.drop("n").join(involved.drop("text"), "id").withColumns({"class": F.col("id"), "leads": F.lit(True)})
     classes = None
     turn = 0
     while True:
-        order = F.xxhash64(F.lit(turn), "id") if turn else F.col("id")
-        chosen = members.select("sketch", "value", "id", "class", order.alias("order"))
-        ends = chosen.groupBy("sketch", "value").agg(
-            F.min_by(F.struct("id", "class"), "order").alias("first"), F.max_by(F.struct("id", "class"), "order").alias("last")
+        groups = members.groupBy("value").agg(
+            F.count_if("leads").alias("n"),
+            F.max(F.struct("leads", "weight", "id")).alias("first"),
+            F.min("class").alias("low"),
+            F.max("class").alias("high"),
         )
-        ends = ends.where("first.id <> last.id").select("sketch", "value", F.explode(F.array("first", "last")).alias("end"))
+        groups = groups.where("n > 0 and low <> high").select("value", "n", F.col("first.id").alias("first"))
+        draw = F.pmod(F.xxhash64(F.lit(turn), "id", "value"), F.lit(1 << 20)) / (1 << 20)
+        now = F.col("leads") & ((F.col("id") == F.col("first")) | (draw < MORE_LEADERS**turn / F.col("n")))
+        members = stored(members.join(groups, "value").withColumn("now", now), "members")
+        if members.isEmpty():
+            break
+        if turn == 2:
+            large = members.where(F.col("n") > LARGE_GROUP).select("id", "weight", "class").distinct()
+            if not large.isEmpty():
+                parts = split_groups(involved.join(large, "id", "left_semi")).join(large, "id")
+                small = members.where(F.col("n") <= LARGE_GROUP).select("id", "value", "weight", "class", "leads")
+                members = stored(small.unionByName(parts), "members")
+                turn += 1
+                continue
+        ends = members.where("now").select("value", F.col("id").alias("end"), F.col("class").alias("end_class"))
         pairs = (
-            members.join(ends, ["sketch", "value"])
-            .where("class <> end.class")
-            .select(F.least("id", "end.id").alias("a"), F.greatest("id", "end.id").alias("b"))
+            members.join(ends, "value")
+            .where("class <> end_class")
+            .select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b"))
             .distinct()
         )
-        with_texts = pairs.join(involved.toDF("a", "x"), "a").join(involved.toDF("b", "y"), "b")
-        links = stored(with_texts.mapInPandas(similar, f"a {kind}, b {kind}"), "links")
-        if links.isEmpty():
-            break
-        if classes is not None:
-            links = links.union(classes.toDF("a", "b"))
-        classes = components(links)
-        members = members.drop("class").join(classes.toDF("id", "class"), "id", "left")
-        members = stored(members.withColumn("class", F.coalesce("class", "id")), "members")
+        xs, ys = involved.select("id", "text").toDF("a", "x"), involved.select("id", "text").toDF("b", "y")
+        links = stored(pairs.join(xs, "a").join(ys, "b").mapInPandas(similar, "a long, b long"), "links")
+        members = members.where("not now").select("id", "value", "weight", "class", "leads")
+        if not links.isEmpty():
+            classes = components(links if classes is None else links.union(classes.toDF("a", "b")))
+            members = members.join(classes, "id", "left").withColumn("class", F.coalesce("root", "class")).drop("root")
         turn += 1
-    known = texts.select("digest", F.col("t.id").alias("id"))
+    known = texts.select("digest", F.col("t.id").alias("class"))
     if classes is not None:
-        known = known.join(classes, "id", "left").withColumn("id", F.coalesce("root", "id"))
-    found = facts.select("id", "digest").toDF(key, "digest").join(known.select("digest", F.col("id").alias("class_id")), "digest")
-    return found.drop("digest")
+        known = known.join(classes.toDF("class", "root"), "class", "left").select("digest", F.coalesce("root", "class").alias("class"))
+    return facts.select("id", "digest").distinct().join(known, "digest").select("id", "class")
+
+
+def near_classes(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` of every row and ``class_id``: the smallest key among the row's near copies."""
+    rows = df.select(F.col(key).alias("key"), text_id(F.col(text)).alias("id"))
+    found = stored(rows.join(text_classes(df, text), "id").select("key", "class"), "classes")
+    smallest = found.groupBy("class").agg(F.min("key").alias("class_id"))
+    return found.join(smallest, "class").select(F.col("key").alias(key), "class_id")
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,32 @@ def test_near_copies_form_classes(spark):
     assert near_copies.near_classes(df.where("false")).count() == 0
 
 
+def test_copies_meet_in_their_original(spark):
+    base = words(7, 100)
+    texts = [edited(" ".join(base), [i % 46 + 2, 52 + i * 7 % 46]) for i in range(160)]
+    texts[80] = " ".join(base)
+    template = words(8, 100)
+    texts += [" ".join(template + words(100 + i, 18)) for i in range(90)]
+    texts.append(" ".join(template + words(130, 18)[:-1] + ["changed"]))
+    groups = [near_copies.word_groups(t) for t in texts]
+    near = lambda i, j: near_copies.aligned_similarity(groups[i], groups[j]) > 0
+    assert all(near(80, i) for i in range(160)) and not near(0, 20)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_copies.near_classes(df).collect()}
+    assert found == {i: 0 if i < 160 else 190 if i == 250 else i for i in range(251)}
+
+
+def test_near_texts_share_a_first_group():
+    draw = np.random.default_rng(4)
+    counts = draw.integers(0, 5, 1 << near_copies.COUNTER_BITS)
+    for _ in range(300):
+        long = draw.integers(0, 2**63, draw.integers(1, 60)).astype(np.uint64)
+        short = long[np.sort(draw.permutation(len(long))[: draw.integers(1, len(long) + 1)])]
+        if near_copies.aligned_similarity(long, short):
+            (firsts, _), (others, leads) = (near_copies.first_groups(x, counts) for x in (long, short))
+            assert set(firsts) & set(others[leads])
+
+
 def test_alignment_equals_plain_subsequence():
     draw = np.random.default_rng(3)
     for _ in range(200):
