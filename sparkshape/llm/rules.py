@@ -8,10 +8,11 @@ digits as 0, single spaces) and hashed. A line found in more than
 ``LINE_DOCUMENTS`` distinct documents of a host is furniture, such as a menu or a
 notice, and is removed; a document that keeps less than ``LEAST_SHARE`` of its
 words is depleted and rejected. Copies of one document must not turn its own
-lines into furniture, so documents count as distinct only if they differ in the
-smallest hash among their other lines, which copies with a few edits share.
+lines into furniture, so all near copies of a document count as one.
 
-Texts are read once and not shuffled; the rest works on one small row per line.
+Lines are first counted by document; only those in enough documents are counted again
+by class of near copies. Apart from the search for near copies, texts are read once
+and not shuffled; the rest works on one small row per line.
 Counting is partial before each shuffle and hot lines meet in a plain join, which
 Spark splits where it is skewed.
 
@@ -30,8 +31,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkshape.llm.near_copies import stored, text_classes, text_id
 from sparkshape.llm.tokens import kept_schema
-from sparkshape.session import fresh_path, send_package
+from sparkshape.session import send_package
 from sparkshape.sources.files import read_table
 
 LEAST_WORDS = 50
@@ -116,27 +118,28 @@ def base_failed() -> Column:
     )
 
 
-def frequent_lines(facts: DataFrame, host: str, most: int = LINE_DOCUMENTS) -> DataFrame:
-    """Hosts and line hashes found in more than ``most`` distinct documents of the host."""
-    least, second = F.col("line_keys")[0], F.get("line_keys", F.lit(1))
-    lines = facts.select(host, least.alias("least"), second.alias("second"), F.explode("line_keys").alias("line_key"))
-    other = F.when(F.col("line_key") == F.col("least"), F.col("second")).otherwise(F.col("least"))
-    return (
-        lines.select(host, "line_key", other.alias("document"))
-        .distinct()
-        .groupBy(host, "line_key")
-        .count()
-        .where(F.col("count") > most)
-        .select(host, "line_key")
-    )
+def frequent_lines(facts: DataFrame, host: str, documents: DataFrame, text: str = "text", most: int = LINE_DOCUMENTS) -> DataFrame:
+    """Hosts and line hashes found in more than ``most`` distinct documents of the host.
 
-
-def judge(facts: DataFrame, row: str, host: str) -> DataFrame:
+    ``facts`` has the ``__text_id`` of each row of ``documents``; near copies are one document.
+    """
+    lines = facts.select(host, "__text_id", F.explode("line_keys").alias("line_key"))
+    repeated = stored(lines.groupBy(host, "line_key").count().where(F.col("count") > most).drop("count"), "lines")
+    if repeated.isEmpty():
+        return repeated
+    same = F.col(host).eqNullSafe(F.col("__other")) & (F.col("line_key") == F.col("__key"))
+    found = lines.join(repeated.toDF("__other", "__key"), same, "left_semi").distinct()
+    classes = text_classes(documents, text)
+    counted = found.join(classes, F.col("__text_id") == F.col("id")).select(host, "line_key", "class").distinct()
+    return counted.groupBy(host, "line_key").count().where(F.col("count") > most).select(host, "line_key")
+
+
+def judge(facts: DataFrame, row: str, host: str, documents: DataFrame, text: str = "text") -> DataFrame:
     """For each row of ``facts`` with frequent lines: their hashes, and how many words they hold.
 
-    ``row`` identifies rows. ``facts`` is read twice, so it should be a stored table.
+    ``row`` identifies rows. ``facts`` is read several times, so it should be a stored table.
     """
-    frequent = frequent_lines(facts, host).withColumnRenamed(host, "__host")
+    frequent = frequent_lines(facts, host, documents, text).withColumnRenamed(host, "__host")
     lines = facts.select(row, host, F.explode(F.arrays_zip("line_keys", "line_words")).alias("line"))
     lines = lines.select(row, host, F.col("line.line_keys").alias("key"), F.col("line.line_words").alias("words"))
     found = lines.join(frequent, F.col(host).eqNullSafe(F.col("__host")) & (F.col("key") == F.col("line_key")))
@@ -145,13 +148,10 @@ def judge(facts: DataFrame, row: str, host: str) -> DataFrame:
 
 def apply_rules(df: DataFrame, keep: Sequence[str], host: str = "source", text: str = "text") -> DataFrame:
     """Judge every document: its counts, ``base_failed``, ``removed_lines``, ``removed_words`` and ``kept``."""
-    spark = df.sparkSession
-    numbered = df.withColumn("__host", F.col(host)).withColumn("__row", F.monotonically_increasing_id())
-    path = fresh_path(spark, "facts")
-    document_facts(numbered, [*keep, "__host", "__row"], text).write.parquet(path)
-    facts = spark.read.parquet(path)
-    judged = facts.drop("line_keys", "line_words").join(
-        judge(facts.withColumnRenamed("__host", "host"), "__row", "host"), "__row", "left"
+    numbered = df.withColumns({"__host": F.col(host), "__row": F.monotonically_increasing_id(), "__text_id": text_id(F.col(text))})
+    facts = stored(document_facts(numbered, [*keep, "__host", "__row", "__text_id"], text), "facts")
+    judged = facts.drop("line_keys", "line_words", "__text_id").join(
+        judge(facts.withColumnRenamed("__host", "host"), "__row", "host", df, text), "__row", "left"
     )
     removed = F.coalesce("removed_words", F.lit(0))
     depleted = F.col("n_words") - removed < LEAST_SHARE * F.col("n_words")

@@ -132,6 +132,18 @@ def test_rules_remove_lines_shared_by_a_host(spark):
     assert {r["text"] for r in kept.where("doc_id < 40").collect()} == set(words)
 
 
+def made_up_lines(seed, n, length):
+    draw = random.Random(seed)
+    return [" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(length)) for _ in range(n)]
+
+
+def test_edited_copies_keep_their_lines(spark):
+    lines = made_up_lines(1, 6, 20)
+    texts = ["\n".join(f"{x} edit {'abcdefgh'[i % 8] * (i // 8 + 1)}" if i % 6 == j else x for j, x in enumerate(lines)) for i in range(300)]
+    found = rules.apply_rules(documents(spark, texts), ["doc_id"])
+    assert found.where("kept and removed_words = 0").count() == 300
+
+
 def test_words_in_repeated_windows():
     count = lambda text: rules.words_in_repeated_windows(text.encode().split())
     assert count("a b c d a b c") == 6 and count("a a a a") == 4 and count("a b c d e") == 0 and count("") == 0
