@@ -144,6 +144,13 @@ def test_edited_copies_keep_their_lines(spark):
     assert found.where("kept and removed_words = 0").count() == 300
 
 
+def test_pages_that_are_mostly_menu_fail(spark):
+    menu = made_up_lines(2, 9, 8)
+    texts = ["\n".join([*menu, own]) for own in made_up_lines(3, 100, 20)]
+    found = rules.apply_rules(documents(spark, texts), ["doc_id"])
+    assert found.where("not kept and removed_words = 72").count() == 100
+
+
 def test_words_in_repeated_windows():
     count = lambda text: rules.words_in_repeated_windows(text.encode().split())
     assert count("a b c d a b c") == 6 and count("a a a a") == 4 and count("a b c d e") == 0 and count("") == 0
