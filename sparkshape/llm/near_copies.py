@@ -274,6 +274,9 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """One document of each class of near copies, the one with the smallest ``doc_id``."""
-    first = near_classes(documents).where("doc_id = class_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi").select(documents.columns)
+    """One row of each class of near copies, the one with the smallest ``doc_id``; NULL comes last."""
+    numbered = stored(documents.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "__row")
+    found = near_classes(numbered.select(place.alias("place"), "text"), "place")
+    first = found.where("place.__row = class_id.__row").select("place.__row")
+    return numbered.join(first, "__row", "left_semi").select(documents.columns)

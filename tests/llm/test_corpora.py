@@ -62,6 +62,14 @@ def test_near_texts_share_a_first_group():
             assert set(firsts) & set(others[leads])
 
 
+def test_one_row_stays_of_each_class_without_keys(spark):
+    a, b, c = (" ".join(words(i, 80)) for i in range(3))
+    rows = [(None, a), (5, a), (4, edited(a, [3])), (None, b), (7, c), (7, c), (8, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_copies.keep_one_of_each(df).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(4, rows[2][1]), (None, b), (7, c), (8, None)], key=str)
+
+
 def test_alignment_equals_plain_subsequence():
     draw = np.random.default_rng(3)
     for _ in range(200):
