@@ -1,14 +1,14 @@
 """Find licences by digests of canonical text.
 
 A text is brought into a canonical form: lower case, every run of punctuation and
-white space as one space, no copyright lines, one spelling where several are
+white space as one space, no copyright statements, one spelling where several are
 equivalent. The form of the entire text, and of each of its paragraphs, is
 digested and joined with the digests of known licences and notices, so only exact
 wording counts, never a likeness.
 
 Everything is Spark expressions. The known licences are a short list that comes
 with the job, so their digests are broadcast and no text is shuffled. Defined
-results: a NULL or empty text, or one of copyright lines alone, has no digest and
+results: a NULL or empty text, or one of copyright statements alone, has no digest and
 no licence.
 """
 
@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from sparkshape.llm.license_texts import EQUAL_SPELLINGS, NOTICES, TEXTS
 from sparkshape.sources.files import read_table
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright|\(c\)|©)[^\n]*$|^all rights reserved\W*$"
+# A statement names a year or a sign, or begins with a name; "copyright notice" at a line start is part of a sentence.
+YEAR = r"(?:19|20)\d\d"
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n©(]*(?:"
+    rf"(?i:copyright)[^\p{{L}}\p{{N}}\n©(]*(?:(?i:\(c\)|©|{YEAR}|[<\[{{(]y)|\p{{Lu}}[^\n]*(?:{YEAR}|(?i:all rights reserved))\W*$)"
+    rf"|©|(?i:\(c\))\s*(?i:copyright|{YEAR}|[^\n]*{YEAR}\W*$)"
+    r")[^\n]*$|^(?i:all rights reserved)\W*$"
+)
 PARAGRAPH_MARK = "\u2029"
 
 
@@ -31,7 +38,7 @@ def canonical_paragraphs(text: Column) -> Column:
 
     A paragraph ends at an empty line, or at a line end after a full stop.
     """
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "\n")
+    plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "\n"))
     plain = F.regexp_replace(plain, r"\.[ \t\r]*\n|\n[ \t\r]*\n", PARAGRAPH_MARK)
     plain = F.regexp_replace(plain, rf"[^\p{{L}}\p{{N}}{PARAGRAPH_MARK}]+", " ")
     plain = F.concat(F.lit(" "), F.replace(plain, F.lit(PARAGRAPH_MARK), F.lit(f" {PARAGRAPH_MARK} ")), F.lit(" "))

@@ -2,13 +2,14 @@
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from sparkshape.llm import languages, licenses, packing, quality, rules, tokens
-from sparkshape.llm.license_texts import MIT_GRANT, WARRANTY
+from sparkshape.llm.license_texts import MIT_GRANT, TEXTS, WARRANTY
 
 ODD_TEXTS = [
     None, "", " ", "  x", "\n\n", "it's 's 'll''s \n's", "<|endoftext|> a<|endoftext|>", "日本語 ½ ١٢　é\x85z", "a" * 5000,
@@ -162,3 +163,11 @@ def test_licences_by_canonical_text(spark):
     found = {r["doc_id"]: r for r in licenses.find_licenses(documents(spark, texts), "doc_id").collect()}
     assert [found[i]["license_id"] for i in range(6)] == ["MIT", None, None, None, None, None]
     assert found[1]["notices"] == ["MIT"] and found[2]["text_digest"] is None and found[4]["notices"] == []
+
+
+def test_licences_at_any_line_width(spark):
+    known = [(i, "\n\n".join(textwrap.fill(p, width) for p in t.split("\n\n"))) for i, t in TEXTS for width in (40, 57, 72, 78, 79, 80, 100)]
+    statements = ["Copyright (c) 2020 A. Person", "Copyright 2019-2021 A. Person", "Copyright A. Person 2020", "(c) 2020 A. Person", "© A. Person"]
+    texts = [f"{statements[i % 5]}\n\n{t}" for i, (_, t) in enumerate(known)]
+    found = {r["doc_id"]: r["license_id"] for r in licenses.find_licenses(documents(spark, texts), "doc_id").collect()}
+    assert [found[i] for i in range(len(known))] == [i for i, _ in known]
