@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkshape.llm.license_texts import EQUAL_SPELLINGS, NOTICES, TEXTS
+from sparkshape.llm.license_texts import EQUAL_SPELLINGS, known_licenses
 from sparkshape.sources.files import read_table
 
 # A statement names a year or a sign, or begins with a name; "copyright notice" at a line start is part of a sentence.
@@ -36,10 +36,10 @@ PARAGRAPH_MARK = "\u2029"
 def canonical_paragraphs(text: Column) -> Column:
     """The paragraphs of a text in canonical form, without empty ones.
 
-    A paragraph ends at an empty line, or at a line end after a full stop.
+    A paragraph ends at a line without letters and digits, or at a line end after a full stop.
     """
     plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "\n"))
-    plain = F.regexp_replace(plain, r"\.[ \t\r]*\n|\n[ \t\r]*\n", PARAGRAPH_MARK)
+    plain = F.regexp_replace(plain, r"\.[ \t\r]*\n|\n[^\p{L}\p{N}\n]*\n", PARAGRAPH_MARK)
     plain = F.regexp_replace(plain, rf"[^\p{{L}}\p{{N}}{PARAGRAPH_MARK}]+", " ")
     plain = F.concat(F.lit(" "), F.replace(plain, F.lit(PARAGRAPH_MARK), F.lit(f" {PARAGRAPH_MARK} ")), F.lit(" "))
     for other, usual in EQUAL_SPELLINGS:
@@ -56,12 +56,13 @@ def known_digests(spark: SparkSession, licenses: Sequence[tuple[str, str]]) -> D
 
 
 def find_licenses(
-    df: DataFrame, key: str, text: str = "text", licenses: Sequence[tuple[str, str]] = (*TEXTS, *NOTICES)
+    df: DataFrame, key: str, text: str = "text", licenses: Sequence[tuple[str, str]] | None = None
 ) -> DataFrame:
     """For every row: ``key``, ``text_digest``, ``license_id`` and ``notices``.
 
     ``license_id`` is the licence whose words are the entire text; ``notices``
     lists those that entire paragraphs state. Repeated keys share their notices.
+    ``licenses``: identifiers and texts to look for instead of ``known_licenses``.
     """
     paragraphs = df.select(F.col(key), canonical_paragraphs(F.col(text)).alias("paragraphs"))
     whole = F.when(F.size("paragraphs") > 0, F.sha2(F.array_join("paragraphs", " "), 256))
@@ -70,7 +71,7 @@ def find_licenses(
         whole.alias("text_digest"),
         F.array_distinct(F.transform("paragraphs", lambda p: F.sha2(p, 256))).alias("digests"),
     )
-    known = F.broadcast(known_digests(df.sparkSession, licenses))
+    known = F.broadcast(known_digests(df.sparkSession, known_licenses() if licenses is None else licenses))
     parts = digests.select(key, "text_digest", F.explode_outer("digests").alias("digest")).join(known, "digest", "left")
     named = parts.groupBy(key, "text_digest").agg(F.sort_array(F.collect_set("license_id")).alias("notices"))
     entire = known.toDF("text_digest", "license_id")

@@ -171,3 +171,19 @@ def test_licences_at_any_line_width(spark):
     texts = [f"{statements[i % 5]}\n\n{t}" for i, (_, t) in enumerate(known)]
     found = {r["doc_id"]: r["license_id"] for r in licenses.find_licenses(documents(spark, texts), "doc_id").collect()}
     assert [found[i] for i in range(len(known))] == [i for i, _ in known]
+
+
+def test_long_licences_and_their_notices(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "known_licenses")
+    names = sorted(os.listdir(folder))
+    texts = [open(os.path.join(folder, n), encoding="utf-8").read() for n in names]
+    apache, gpl = texts[names.index("Apache-2.0.txt")], texts[names.index("GPL-3.0-only.txt")]
+    texts.append(apache[: apache.index("APPENDIX")])
+    notices = [apache[apache.index("   Licensed under the Apache") :], gpl[gpl.index("    This program is free software") :][:900]]
+    for width in (50, 76):
+        for notice in notices:
+            lines = [x for p in notice.split("\n\n") for x in [*textwrap.wrap(p, width), ""]]
+            texts.append("# Copyright 2020 A. Person\n#\n" + "\n".join(f"# {x}".rstrip() for x in lines) + "\nimport this")
+    found = {r["doc_id"]: r for r in licenses.find_licenses(documents(spark, texts), "doc_id").collect()}
+    assert [found[i]["license_id"] for i in range(len(names) + 1)] == [*[n.removesuffix(".txt") for n in names], "Apache-2.0"]
+    assert [found[len(names) + 1 + i]["notices"] for i in range(4)] == [["Apache-2.0"], ["GPL-3.0-or-later"]] * 2
