@@ -1,9 +1,9 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches.
 
 A text is the set of its paragraphs, each known by a 64-bit digest that carries its
-own check bits. A long paragraph is cut at the first sentence end after 250
-characters, or after 500. A sketch has three tables of
-cells; every digest is added (by exclusive or) to one cell of each. Subtracting
+own check bits. A paragraph is cut at the first sentence end after 30 characters, or
+after 90, so that a short text has several pieces too and an edit changes only some.
+A sketch has three tables of cells; every digest is added (by exclusive or) to one cell of each. Subtracting
 the sketches of two versions cancels what they share. A cell that then holds a
 single digest shows it by the check bits; taking that digest out of its other
 cells uncovers more, until all cells are empty and the differing digests are
@@ -32,7 +32,7 @@ CELLS = 8  # in each of the three tables; a power of two
 LARGER = (8, 32, 128, 512, 2048)
 PEELING_ROUNDS = 12
 LOAD = 8  # digests for each small sketch of a larger one
-PARAGRAPH = r"[^\n]{1,250}[^.!?\n]{0,250}[.!?]*"
+PARAGRAPH = r"[^\n]{1,30}[^.!?\n]{0,60}[.!?]*"
 CHECK_BITS = 20  # the lowest bits of a digest; three times 14 bits above them name its cells
 CHECK = (1 << CHECK_BITS) - 1
 

@@ -44,8 +44,8 @@ def test_copies_meet_in_their_original(spark):
     texts += [" ".join(template + words(100 + i, 18)) for i in range(90)]
     texts.append(" ".join(template + words(130, 18)[:-1] + ["changed"]))
     groups = [near_copies.word_groups(t) for t in texts]
-    near = lambda i, j: near_copies.aligned_similarity(groups[i], groups[j]) > 0
-    assert all(near(80, i) for i in range(160)) and not near(0, 20)
+    assert all(near_copies.aligned_similarity(groups[80], g) for g in groups[:160])
+    assert not near_copies.aligned_similarity(groups[0], groups[20])
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["class_id"] for r in near_copies.near_classes(df).collect()}
     assert found == {i: 0 if i < 160 else 190 if i == 250 else i for i in range(251)}
@@ -107,6 +107,14 @@ def test_fingerprints_recover_differing_paragraphs(spark):
         assert (r["old_fingerprint"] == r["new_fingerprint"]) == (a == b)
 
 
+def test_half_of_a_short_text_is_found_again(spark):
+    whole = " ".join(words(1, 60))
+    sentences = ". ".join(" ".join(words(i, 8)) for i in range(6))
+    rows = [(i, t, t[: len(t) // 2] + "other words " * 12) for i, t in enumerate([whole, sentences])]
+    found = fingerprints.compare_versions(spark.createDataFrame(rows, "i int, old string, new string"), "old", "new")
+    assert all(0 < r["likeness"] < 1 for r in found.collect())
+
+
 def test_bytes_after_any_context_have_total_probability_one():
     data = [b"abracadabra", b"abba", b""]
     groups, counts, _ = context_trees.part_counts(data, [True, True, True])
