@@ -4,7 +4,7 @@ Texts become long sequences of word numbers, one for each task and group (a lang
 cut into shards. Three passes over the shards lead to the exact counts:
 
 1. words are counted, and only frequent ones can be part of a frequent phrase;
-2. pairs of frequent words are counted;
+2. pairs of frequent words are counted, in buckets that each fit into a task;
 3. each shard is cut wherever a pair is rare. An FM-index over what is left then lists its
    phrases: an interval of rows is extended by one word to the right, to the left, and so on
    in turn, up to ``MOST_WORDS``. The size of an interval is the phrase's count.
@@ -44,6 +44,7 @@ LEAST_COUNT = 100
 MOST_WORDS = 5
 BEST = 2000
 SHARD_WORDS = 1 << 21  # words that a task holds before it ends a shard
+BUCKET_WORDS = 1 << 22  # words of the corpus for each bucket of pairs
 SORTED_WORDS = 4  # an interval is extended from phrases of at most this many words
 PIECE_ENDS = re.compile(rb"[.,;:!?\n-\r]+")
 BREAK = 0  # the number that stands between pieces
@@ -87,22 +88,48 @@ def make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard.row(group)
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbouring frequent words of each shard, from ``shard, ids, known``.
+def word_numbers(data: pa.Scalar, known: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's text, and for each of its word numbers the corpus-wide one, or -1 for a rare word.
 
-    ``known`` holds the place and the corpus-wide number of every frequent word. A pair is
-    returned as ``pair``, both word numbers of the shard in one, and as corpus-wide numbers.
+    ``known`` holds the place and the corpus-wide number of every frequent word.
+    """
+    ids = np.frombuffer(data.as_buffer(), np.int32).astype(np.int64)
+    numbers = np.full(ids.max() + 1, -1)
+    numbers[known.values.field(0).to_numpy() + 1] = known.values.field(1).to_numpy()
+    return ids, numbers
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring frequent words of each shard and their counts, from ``shard, ids, known``.
+
+    Returned as one value for each bucket: first words, second words and counts.
     """
     for batch in batches:
-        for shard, data, known in zip(batch.column(0), batch.column(1), batch.column(2)):
-            ids = np.frombuffer(data.as_buffer(), np.int32).astype(np.int64)
-            places, numbers = (known.values.field(i).to_numpy() for i in (0, 1))
-            number = np.full(ids.max() + 1, -1)
-            number[places + 1] = numbers
-            both = (number[ids[:-1]] >= 0) & (number[ids[1:]] >= 0)
+        for shard, data, known in zip(*batch.columns):
+            ids, numbers = word_numbers(data, known)
+            both = (numbers[ids[:-1]] >= 0) & (numbers[ids[1:]] >= 0)
             pairs, n = np.unique((ids[:-1] << 32 | ids[1:])[both], return_counts=True)
-            columns = [np.full(len(pairs), shard.as_py()), pairs, number[pairs >> 32], number[pairs & 0xFFFFFFFF], n]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "pair", "a", "b", "n"])
+            found = np.stack([numbers[pairs >> 32], numbers[pairs & 0xFFFFFFFF], n])
+            bucket = (found[0] * 0x9E3779B1 + found[1] * 0x85EBCA77 >> 20) % buckets
+            found = found[:, np.argsort(bucket, kind="stable")]
+            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+            parts = [found[:, a:b].tobytes() for a, b in zip([0, *ends.tolist()], ends.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(range(buckets)), pa.repeat(shard, buckets), pa.array(parts)], ["bucket", "shard", "pairs"])
+
+
+def common_pairs(table: pa.Table, least: int) -> pa.Table:
+    """The pairs of one bucket with a total of at least ``least``, for each shard that has them."""
+    parts = [np.frombuffer(x.as_buffer(), np.int64).reshape(3, -1) for x in table["pairs"]]
+    first, second, n = np.concatenate(parts, axis=1)
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))[: len(order)]
+    total = np.add.reduceat(n[order], starts) if len(starts) else n
+    common = np.empty(len(order), bool)
+    common[order] = np.repeat(total >= least, np.diff(np.append(starts, len(order))))
+    ends = np.cumsum([p.shape[1] for p in parts])
+    kept = [p[:2, c].tobytes() for p, c in zip(parts, np.split(common, ends[:-1]))]
+    return pa.table({"shard": table["shard"], "pairs": pa.array(kept, pa.binary())})
 
 
 def cut_text(ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -186,12 +213,15 @@ def text_phrases(text: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarra
 
 
 def list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All phrases of frequent pairs in each shard, from ``grp, words, ids, pairs``."""
+    """All phrases of frequent pairs in each shard, from ``grp, words, ids, known, pairs``."""
     for batch in batches:
-        for group, words, data, pairs in zip(*batch.columns):
-            ids = np.frombuffer(data.as_buffer(), np.int32).astype(np.int64)
+        for group, words, data, known, parts in zip(*batch.columns):
+            ids, numbers = word_numbers(data, known)
+            pairs = np.concatenate([np.frombuffer(x.as_buffer(), np.int64).reshape(2, -1) for x in parts.values], axis=1)
+            order = np.argsort(numbers)
+            first, second = order[np.searchsorted(numbers, pairs, sorter=order)]
             names = pa.concat_arrays([pa.array([None], pa.string()), words.values])  # a break has no name
-            for phrase, n, before, after in text_phrases(cut_text(ids, pairs.values.to_numpy())):
+            for phrase, n, before, after in text_phrases(cut_text(ids, first << 32 | second)):
                 joined = pc.binary_join_element_wise(*[names.take(pa.array(p)) for p in phrase], " ")
                 columns = [pa.repeat(group, len(n)), joined, pa.array(np.full(len(n), len(phrase), np.int32)), pa.array(n)]
                 columns += [names.take(pa.array(before)), names.take(pa.array(after))]
@@ -233,12 +263,15 @@ def collocations(df: DataFrame, group: str, text: str = "text", least: int = LEA
     frequent = stored(frequent.withColumn("number", F.monotonically_increasing_id()), "words")
     known = words.drop("n").join(frequent, ["grp", "word"]).groupBy("shard").agg(F.collect_list(F.struct("place", "number")).alias("known"))
 
+    known = stored(known, "known")
+
+    buckets = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS
     pairs = shards.select("shard", "ids").join(known, "shard").select("shard", "ids", "known")
-    pairs = stored(pairs.mapInArrow(count_pairs, "shard long, pair long, a long, b long, n long"), "pairs")
-    common = pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("a", "b")
-    common = pairs.join(common, ["a", "b"], "left_semi").groupBy("shard").agg(F.collect_list("pair").alias("pairs"))
+    pairs = pairs.mapInArrow(lambda rows: count_pairs(rows, buckets), "bucket long, shard long, pairs binary")
+    common = pairs.groupBy("bucket").applyInArrow(lambda rows: common_pairs(rows, least), "shard long, pairs binary")
+    common = common.where(F.octet_length("pairs") > 0).groupBy("shard").agg(F.collect_list("pairs").alias("pairs"))
 
-    listed = shards.drop("counts").join(common, "shard").select("grp", "words", "ids", "pairs")
+    listed = shards.join(known, "shard").join(common, "shard").select("grp", "words", "ids", "known", "pairs")
     listed = listed.mapInArrow(list_phrases, "grp string, phrase string, size int, n long, before string, after string")
 
     def always_same(word: str) -> Column:

@@ -35,13 +35,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkshape.llm.near_copies import stored
-from sparkshape.llm.words import list_array, offsets_of, runs, words_of
+from sparkshape.llm.words import list_array, offsets_of, packed, runs, unpacked, words_of
 from sparkshape.session import send_package
 from sparkshape.sources.files import read_table
 
 BEST = 50
 PART_DOCUMENTS = 512
-SLICE_POSTINGS = 1_000_000  # postings sorted at once
+SLICE_POSTINGS = 500_000  # postings sorted at once
 BLOCK_QUERIES = 500
 BLOCK_TERMS = 50_000
 NO_KEY = 2**63 - 1  # stands for a NULL key while ranking, so that it comes last
@@ -58,16 +58,16 @@ def term_counts(text: bytes | None) -> Counter:
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``key, n, terms, counts`` of documents (``key``, ``text``) that have a term."""
+    """``key, n, terms, counts`` of documents (``key``, ``text``) that have a term.
+
+    Terms are joined by spaces, which none of them holds.
+    """
 
     def table() -> pa.RecordBatch:
-        sizes = np.array([len(c) for c in found], np.int64)
-        terms = pa.array([t for c in found for t in c], pa.binary()).cast(pa.string())
-        counts = np.fromiter((n for c in found for n in c.values()), np.int32)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), pa.array([c.total() for c in found], pa.int64()), list_array(sizes, terms), list_array(sizes, counts)],
-            ["key", "n", "terms", "counts"],
-        )
+        terms = pa.array([b" ".join(c) for c in found], pa.binary()).cast(pa.string())
+        counts = packed(np.array([len(c) for c in found]), np.fromiter((n for c in found for n in c.values()), np.int32))
+        columns = [pa.array(keys, pa.int64()), pa.array([c.total() for c in found], pa.int64()), terms, counts]
+        return pa.RecordBatch.from_arrays(columns, ["key", "n", "terms", "counts"])
 
     for batch in batches:
         found, keys, size = [], [], 0
@@ -83,19 +83,20 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield table()
 
 
-def slices(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
-    """Neighbouring rows of a batch with about ``most`` entries in a list column, or one row with more."""
-    sizes = pc.list_value_length(batch.column(column)).to_numpy(zero_copy_only=False).astype(np.int64)
-    turns = (np.cumsum(sizes) - sizes) // most
+def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows with about ``SLICE_POSTINGS`` numbers in a packed column, or one row with more."""
+    sizes = unpacked(batch.column(column), np.int32)[0]
+    turns = (np.cumsum(sizes) - sizes) // SLICE_POSTINGS
     cuts = [0, *(np.flatnonzero(np.diff(turns)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
 
 
-def lists(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The sizes of the lists in a column, and all their values."""
-    return pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64), column.flatten()
+def split_terms(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """How many terms each value joins, and all terms."""
+    terms = pc.split_pattern(column, " ")
+    return pc.list_value_length(terms).to_numpy(zero_copy_only=False).astype(np.int64), terms.flatten()
 
 
 def build_strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,30 +105,30 @@ def build_strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Each row holds documents of one stratum: their keys, its terms, how many postings each
     term has, and for every posting its ``tf`` and the document's place among the keys.
     """
-    for batch in (part for whole in batches for part in slices(whole, 2, SLICE_POSTINGS)):
+    for batch in (part for whole in batches for part in slices(whole, 3)):
         m = batch.column(0).to_numpy()
         row = np.arange(len(m))
         first = np.maximum.accumulate(np.where(np.append(True, m[1:] != m[:-1]), row, 0))
         opens = (row - first) % PART_DOCUMENTS == 0
         part = np.cumsum(opens) - 1
-        sizes, terms = lists(batch.column(2))
-        coded = terms.dictionary_encode()
-        tf = batch.column(3).flatten().to_numpy()
+        coded = split_terms(batch.column(2))[1].dictionary_encode()
+        sizes, tf = unpacked(batch.column(3), np.int32)
         document = np.repeat(row, sizes)
         entry = part[document] * np.int64(len(coded.dictionary)) + coded.indices.to_numpy()
         order = np.lexsort((-tf, entry))
         entry, document = entry[order], document[order]
         starts = np.flatnonzero(np.append(True, entry[1:] != entry[:-1]))
-        holder = entry[starts] // len(coded.dictionary)
-        n_parts = int(part[-1]) + 1
+        terms = np.bincount(entry[starts] // len(coded.dictionary))
+        names = coded.dictionary.take(pa.array(entry[starts] % len(coded.dictionary)))
+        postings = np.bincount(part[document])
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(m[opens]),
-                list_array(np.bincount(part), batch.column(1)),
-                list_array(np.bincount(holder, minlength=n_parts), coded.dictionary.take(pa.array(entry[starts] % len(coded.dictionary)))),
-                list_array(np.bincount(holder, minlength=n_parts), np.diff(np.append(starts, len(entry))).astype(np.int32)),
-                list_array(np.bincount(part[document], minlength=n_parts), tf[order]),
-                list_array(np.bincount(part[document], minlength=n_parts), (document - np.flatnonzero(opens)[part[document]]).astype(np.int32)),
+                packed(np.bincount(part), batch.column(1).fill_null(NO_KEY).to_numpy()),
+                pc.binary_join(list_array(terms, names), " "),
+                packed(terms, np.diff(np.append(starts, len(entry))).astype(np.int32)),
+                packed(postings, tf[order]),
+                packed(postings, (document - np.flatnonzero(opens)[part[document]]).astype(np.int32)),
             ],
             ["m", "keys", "terms", "sizes", "tfs", "places"],
         )
@@ -146,13 +147,13 @@ def build_index(df: DataFrame, key: str = "doc_id", text: str = "text") -> Searc
     """Index every row of ``df`` by an integer ``key``."""
     send_package(df.sparkSession)
     source = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    counted = stored(source.mapInArrow(count_terms, "key long, n long, terms array<string>, counts array<int>"), "terms")
+    counted = stored(source.mapInArrow(count_terms, "key long, n long, terms string, counts binary"), "terms")
     documents, terms = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     # Decimals, as the product can pass 64 bits.
     m = F.expr(f"50 + (CAST(50 AS DECIMAL(38,0)) * n * {documents}) div {max(terms, 1)}")
     placed = counted.select(m.alias("m"), "key", "terms", "counts")
     strata = placed.repartitionByRange("m", F.xxhash64("key")).sortWithinPartitions("m")
-    schema = "m long, keys array<long>, terms array<string>, sizes array<int>, tfs array<int>, places array<int>"
+    schema = "m long, keys binary, terms string, sizes binary, tfs binary, places binary"
     return SearchIndex(stored(strata.mapInArrow(build_strata, schema), "strata"), documents, terms)
 
 
@@ -179,8 +180,8 @@ class Block:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(terms), np.int64)
             for batch in batches:
-                found = pc.index_in(batch.column(0).flatten(), value_set=terms).fill_null(-1).to_numpy()
-                sizes = batch.column(1).flatten().to_numpy()
+                found = pc.index_in(split_terms(batch.column(0))[1], value_set=terms).fill_null(-1).to_numpy()
+                sizes = unpacked(batch.column(1), np.int32)[1]
                 total += np.bincount(found[found >= 0], sizes[found >= 0], len(terms)).astype(np.int64)
             used = total.nonzero()[0]
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["term", "n"])
@@ -224,11 +225,10 @@ class Ranking:
 def visit(batch: pa.RecordBatch, block: Block, ranking: Ranking) -> None:
     """Rank the documents in some rows of the index, those with the highest bounds first."""
     m = batch.column(0).to_numpy()
-    key_sizes, keys = lists(batch.column(1))
-    keys, key_starts = keys.fill_null(NO_KEY).to_numpy(), offsets_of(key_sizes)
-    entry_sizes, terms = lists(batch.column(2))
-    sizes = batch.column(3).flatten().to_numpy().astype(np.int64)
-    tfs, places = (batch.column(i).flatten().to_numpy().astype(np.int64) for i in (4, 5))
+    key_sizes, keys = unpacked(batch.column(1), np.int64)
+    key_starts = offsets_of(key_sizes)
+    entry_sizes, terms = split_terms(batch.column(2))
+    sizes, tfs, places = (unpacked(batch.column(i), np.int32)[1].astype(np.int64) for i in (3, 4, 5))
     term = pc.index_in(terms, value_set=block.terms).fill_null(-1).to_numpy()
     wanted = np.flatnonzero((term >= 0) & (block.weights[term] > 0))
     term, starts, sizes = term[wanted], offsets_of(sizes)[:-1][wanted], sizes[wanted]
@@ -291,7 +291,7 @@ def search(index: SearchIndex, queries: DataFrame, key: str, text: str = "text",
         def rank(batches: Iterator[pa.RecordBatch], block: Block = block) -> Iterator[pa.RecordBatch]:
             ranking = Ranking(block.size, best)
             for batch in batches:
-                for part in slices(batch, 4, SLICE_POSTINGS):
+                for part in slices(batch, 4):
                     visit(part, block, ranking)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in ranking.settle()], ["query", "score", "key"])
 

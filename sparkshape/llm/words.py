@@ -1,4 +1,4 @@
-"""Helpers to read words out of whole texts and to work with runs in numpy arrays."""
+"""Helpers to read words out of whole texts, and to keep many small arrays in one numpy array."""
 
 from __future__ import annotations
 
@@ -38,3 +38,19 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 def list_array(sizes: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """An Arrow array of lists of these sizes."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
+
+
+def packed(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Lists of numbers of these sizes as binary values, which Spark passes on without looking into them."""
+    offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of packed lists, and all their numbers."""
+    if not len(column):
+        return np.zeros(0, np.int64), np.zeros(0, dtype)
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return np.diff(offsets) // values.itemsize, values

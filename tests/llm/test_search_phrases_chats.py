@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparkshape.llm import phrases, ranked_search, reply_trees, words
@@ -57,14 +58,19 @@ def test_search_ranks_like_a_plain_scan(spark, monkeypatch):
 
 def test_strata_hold_every_posting(monkeypatch):
     monkeypatch.setattr(ranked_search, "PART_DOCUMENTS", 3)
-    import pyarrow as pa
-
-    rows = [(50, 1, ["a", "b"], [2, 1]), (50, 2, ["a"], [5]), (50, 3, ["a"], [1]), (50, 4, ["b"], [1]), (90, 5, ["a"], [9])]
-    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["m", "key", "terms", "counts"])
+    rows = [(50, 1, "a b", [2, 1]), (50, 2, "a", [5]), (50, 3, "a", [1]), (50, 4, "b", [1]), (90, 5, "a", [9])]
+    m, key, terms, counts = zip(*rows)
+    counts = words.packed(np.array([len(c) for c in counts]), np.concatenate(counts).astype(np.int32))
+    batch = pa.RecordBatch.from_arrays([pa.array(m), pa.array(key), pa.array(terms), counts], ["m", "key", "terms", "counts"])
     (out,) = ranked_search.build_strata(iter([batch]))
-    found = out.to_pylist()
-    assert [r["keys"] for r in found] == [[1, 2, 3], [4], [5]]
-    assert found[0] == {"m": 50, "keys": [1, 2, 3], "terms": ["a", "b"], "sizes": [3, 1], "tfs": [5, 2, 1, 1], "places": [1, 0, 2, 0]}
+    assert out.column(0).to_pylist() == [50, 50, 90] and out.column(2).to_pylist() == ["a b", "b", "a"]
+    found = [[x.tolist() for x in words.unpacked(out.column(i), t)] for i, t in ((1, np.int64), (3, np.int32), (4, np.int32), (5, np.int32))]
+    assert found == [
+        [[3, 1, 1], [1, 2, 3, 4, 5]],
+        [[2, 1, 1], [3, 1, 1, 1]],
+        [[4, 1, 1], [5, 2, 1, 1, 1, 9]],
+        [[4, 1, 1], [1, 0, 2, 0, 0, 0]],
+    ]
 
 
 def plain_collocations(rows, least, best):
@@ -88,7 +94,8 @@ def plain_collocations(rows, least, best):
     return found
 
 
-def test_collocations_equal_counting_all_phrases(spark):
+def test_collocations_equal_counting_all_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BUCKET_WORDS", 500)
     texts = some_texts(3, 150, 12) + ["Green Tea, green tea\tgreen tea"] * 9 + ["one two three four five six"] * 6 + ["no no no no no"] * 3
     rows = [(["en", "fr", None][i % 3], t) for i, t in enumerate(texts)] + [("en", None), (None, ""), ("fr", "word " * 2000), ("de", "few words")]
     df = spark.createDataFrame([(*r, "x") for r in rows], "lang string, text string, phrase string").repartition(6)
@@ -116,8 +123,6 @@ def test_intervals_count_every_phrase():
 
 
 def test_shards_are_bounded_and_keep_all_words(monkeypatch):
-    import pyarrow as pa
-
     monkeypatch.setattr(phrases, "SHARD_WORDS", 40)
     texts = ["a b, c " * 5] * 9 + [None, ""]
     batch = pa.RecordBatch.from_arrays([pa.array([f"g{i % 2}" for i in range(11)]), pa.array(texts)], ["grp", "text"])
