@@ -29,6 +29,7 @@ be NULL or repeated; a class has a NULL ``class_id`` only if all its keys are NU
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -47,6 +48,7 @@ LEAST_SIMILARITY = 0.8
 MORE_LEADERS = 8  # times as many leaders in each round as in the one before
 LARGE_GROUP = 64  # texts in a group that is split if it is still open after two rounds
 COUNTER_BITS = 18
+COUNTED_TEXTS = 2000  # texts whose word groups are counted before large groups are split
 _ODD = np.random.default_rng(11).integers(1, 2**63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -97,8 +99,9 @@ def sketches(text: str | None) -> tuple[int, np.ndarray]:
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILARITY) -> float:
     """Groups in the best alignment of two texts over all their groups; 0 where it is below ``least``.
 
-    The longest common subsequence is found with one bit per group of ``a``,
-    within the band of offsets that a pair of that similarity can have.
+    The longest common subsequence is found with one bit per group of ``a`` within
+    the band of offsets that a pair of that similarity can have, so a long text costs
+    its length times the band.
     """
     total = len(a) + len(b)
     needed = least * total / (1 + least)
@@ -111,17 +114,21 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILA
     tail = short - head if same.all() else int(same.argmin())
     left, right = a[head : len(a) - tail].tolist(), b[head : len(b) - tail].tolist()
     band = int(total - 2 * needed) + 1
-    places: dict[int, int] = {}
+    places: dict[int, list[int]] = {}
     for i, group in enumerate(left):
-        places[group] = places.get(group, 0) | 1 << i
-    window = (1 << 2 * band + 1) - 1
-    free = every = (1 << len(left)) - 1
+        places.setdefault(group, []).append(i)
+    free = every = (1 << 2 * band + 1) - 1  # one bit for each place of the band
+    aligned = head + tail
     for j, group in enumerate(right):
-        if found := places.get(group):
-            found &= window << j - band if j >= band else window >> band - j
-            found &= free
+        low = j - band
+        if low > 0:  # the band moves on by one place
+            aligned += ~free & 1
+            free = free >> 1 | 1 << 2 * band
+        if near := places.get(group):
+            low = max(low, 0)
+            found = sum(1 << i - low for i in near[bisect_left(near, low) : bisect_right(near, j + band)]) & free
             free = (free + found | free - found) & every
-    aligned = head + tail + len(left) - free.bit_count()
+    aligned += 2 * band + 1 - free.bit_count()
     similarity = aligned / (total - aligned)
     return similarity if similarity >= least else 0.0
 
@@ -171,10 +178,13 @@ def split_groups(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(total, labelled_groups(word_groups(text)) >> np.uint64(64 - COUNTER_BITS), 1)
-        used = total.nonzero()[0]
+        used = np.flatnonzero(total > 1)
         yield pd.DataFrame({"counter": used, "n": total[used]})
 
-    counted = texts.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    # Any common order will do, so a sample tells enough about which groups are rare.
+    share = COUNTED_TEXTS / max(1, texts.count())
+    sample = texts.where(F.pmod(F.xxhash64(F.lit("counted"), "id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    counted = sample.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
     counts[counted["counter"]] = counted["n"]
 
@@ -218,7 +228,7 @@ def text_classes(df: DataFrame, text: str = "text") -> DataFrame:
     involved = stored(involved.join(weights, "id"), "candidates")
     members = members.drop("n").join(involved.drop("text"), "id").withColumns({"class": F.col("id"), "leads": F.lit(True)})
     classes = None
-    turn = 0
+    turn, split = 0, False
     while True:
         groups = members.groupBy("value").agg(
             F.count_if("leads").alias("n"),
@@ -228,17 +238,18 @@ def text_classes(df: DataFrame, text: str = "text") -> DataFrame:
         )
         groups = groups.where("n > 0 and low <> high").select("value", "n", F.col("first.id").alias("first"))
         draw = F.pmod(F.xxhash64(F.lit(turn), "id", "value"), F.lit(1 << 20)) / (1 << 20)
-        now = F.col("leads") & ((F.col("id") == F.col("first")) | (draw < MORE_LEADERS**turn / F.col("n")))
+        now = F.col("leads") & ((F.col("id") == F.col("first")) | (draw < (MORE_LEADERS**turn - 1) / F.col("n")))
         members = stored(members.join(groups, "value").withColumn("now", now), "members")
         if members.isEmpty():
             break
-        if turn == 2:
+        if turn == 2 and not split:
+            split = True
             large = members.where(F.col("n") > LARGE_GROUP).select("id", "weight", "class").distinct()
             if not large.isEmpty():
                 parts = split_groups(involved.join(large, "id", "left_semi")).join(large, "id")
                 small = members.where(F.col("n") <= LARGE_GROUP).select("id", "value", "weight", "class", "leads")
                 members = stored(small.unionByName(parts), "members")
-                turn += 1
+                turn = 0  # the new groups begin with one leader each
                 continue
         ends = members.where("now").select("value", F.col("id").alias("end"), F.col("class").alias("end_class"))
         pairs = (

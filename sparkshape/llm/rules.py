@@ -180,9 +180,9 @@ def keep_by_rules(documents: DataFrame) -> DataFrame:
     def clean(texts: pd.Series, keys: pd.Series) -> pd.Series:
         return pd.Series([t if k is None else without_lines(t, k) for t, k in zip(texts, keys)])
 
-    verdicts = apply_rules(documents, ["doc_id"]).where("kept").select(F.col("doc_id").alias("__id"), "removed_lines")
-    verdicts = verdicts.dropDuplicates(["__id"])
-    kept = documents.join(verdicts, F.col("doc_id").eqNullSafe(F.col("__id")))
+    numbered = stored(documents.withColumn("__number", F.monotonically_increasing_id()), "numbered")
+    verdicts = apply_rules(numbered, ["__number"]).where("kept").select("__number", "removed_lines")
+    kept = numbered.join(verdicts, "__number")
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(clean("text", "removed_lines"))
     changed = kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return changed.select(documents.columns)

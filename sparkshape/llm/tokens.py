@@ -12,8 +12,8 @@ space) is read once per Python worker. Each word is then encoded by itself:
 * a word beyond ``SHORT_WORD`` bytes would be scanned too often, so its pairs
   wait in a heap instead.
 
-Encoded words are remembered (up to ``KNOWN_WORDS`` of them), so that frequent
-words cost one dictionary lookup. No shuffle takes place: documents are encoded
+Encoded words are remembered (up to ``KNOWN_WORDS`` of them, and ``KNOWN_LETTERS`` letters
+of long ones), so that frequent words cost one dictionary lookup. No shuffle takes place: documents are encoded
 where they are read.
 
 Defined results: a NULL text counts as empty; an empty text has no ids; text
@@ -28,6 +28,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,7 @@ from sparkshape.sources.files import read_table
 
 SHORT_WORD = 48  # bytes; longer words are merged through a heap
 KNOWN_WORDS = 400_000  # encoded words a worker remembers before it starts afresh
+KNOWN_LETTERS = 4_000_000
 CHUNK_CHARS = 1_000_000  # characters encoded together
 NO_PAIR = np.int32(2**31 - 1)
 OTHER, LETTER, NUMBER, WHITE = range(4)
@@ -115,6 +117,8 @@ class BytePairs:
         self.pair_ranks = np.append(order, NO_PAIR).astype(np.int32)
         self.merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         self.known: dict[str, bytes] = {}
+        self.long_letters = 0
+        self.pair_of = dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
         self.split_special = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -160,10 +164,9 @@ class BytePairs:
         heap = [(r, i, i + 1) for i, r in enumerate(ranks.tolist()) if r != NO_PAIR]
         heapq.heapify(heap)
         parts, after, before = ids.tolist(), list(range(1, end + 1)), list(range(-1, end - 1))
-        pair_of = dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
 
         def rank(i: int, j: int) -> int:
-            return pair_of.get(parts[i] << 32 | parts[j], NO_PAIR)
+            return self.pair_of.get(parts[i] << 32 | parts[j], NO_PAIR)
 
         while heap:
             r, i, j = heapq.heappop(heap)
@@ -186,6 +189,7 @@ class BytePairs:
             data = word.encode("utf-8", "replace")
             if len(data) > SHORT_WORD:
                 self.known[word] = self.merge_long(data)
+                self.long_letters += len(word)
             else:
                 names, datas = by_length.setdefault(len(data), ([], []))
                 names.append(word)
@@ -198,8 +202,8 @@ class BytePairs:
         words = [
             [w for i, piece in enumerate(ps) for w in ([piece] if i % 2 else split_words(piece))] for ps in pieces
         ]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+        if len(self.known) > KNOWN_WORDS or self.long_letters > KNOWN_LETTERS:
+            self.known, self.long_letters = {}, 0
         new = set().union(*words).difference(self.known)
         for token in new & self.special.keys():
             self.known[token] = np.array([self.special[token]], "<u4").tobytes()
@@ -270,19 +274,30 @@ def kept_schema(df: DataFrame, keep: Sequence[str]) -> str:
     return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep)
 
 
-def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Encode every document and decode it again: ids and text by their digests.
+def digest_tokens(df: DataFrame, tokenizer_json: str, keep: Sequence[str], text: str = "text") -> DataFrame:
+    """Encode every whole text and decode it again: columns ``keep``, and ids and text by their digests.
 
-    One row per document: ``n_tokens``, ``ids_sha256`` of the decimal ids joined
-    by commas, ``decoded_sha256`` of the text that the ids decode to.
+    ``n_tokens``, ``ids_sha256`` of the decimal ids joined by commas, ``decoded_sha256`` of the
+    text that the ids decode to. Ids leave no task, so one worker does it all.
     """
-    tokenizer = read_tokenizer()
-    encoded = encode_documents(read_table(spark, tables_dir, "documents"), tokenizer, ["doc_id"])
-    counted = encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        "token_ids",
-    )
-    decoded = decode_documents(counted, tokenizer, ["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("text", F.sha2("text", 256)).withColumnRenamed("text", "decoded_sha256")
+    send_package(df.sparkSession)
+    source = df.select(*keep, F.col(text).alias("__text"))
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = byte_pairs(tokenizer_json)
+        decimals = [b"%d" % i for i in range(len(pairs.token_bytes))]
+        for batch in batches:
+            found = []
+            for data in pairs.encode(batch.pop("__text")):
+                ids = np.frombuffer(data, "<u4").tolist()
+                listed, decoded = b",".join(map(decimals.__getitem__, ids)), pairs.decode(ids).encode()
+                found.append((len(ids), sha256(listed).hexdigest(), sha256(decoded).hexdigest()))
+            yield batch.join(pd.DataFrame(found, columns=names, index=batch.index))
+
+    return source.mapInPandas(digest, f"{kept_schema(df, keep)}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tokens of every document, by their number and digests."""
+    return digest_tokens(read_table(spark, tables_dir, "documents"), read_tokenizer(), ["doc_id"])

@@ -187,3 +187,29 @@ def test_long_licences_and_their_notices(spark):
     found = {r["doc_id"]: r for r in licenses.find_licenses(documents(spark, texts), "doc_id").collect()}
     assert [found[i]["license_id"] for i in range(len(names) + 1)] == [*[n.removesuffix(".txt") for n in names], "Apache-2.0"]
     assert [found[len(names) + 1 + i]["notices"] for i in range(4)] == [["Apache-2.0"], ["GPL-3.0-or-later"]] * 2
+
+
+def test_rejected_rows_stay_out_whatever_their_id(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, good), (None, "short"), (7, good + " end"), (7, "too short"), (8, None)]
+    df = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = rules.keep_by_rules(df).collect()
+    assert sorted(r["text"] for r in kept) == sorted([good, good + " end"])
+    assert all(r["n_chars"] == len(r["text"]) for r in kept)
+
+
+def test_digests_equal_those_of_the_ids_and_long_words_are_quick(spark):
+    import time
+    from hashlib import sha256
+
+    spec = tokens.read_tokenizer()
+    pairs = tokens.byte_pairs(spec)
+    texts = ["Some text, with 12 words.", None, "", "深度学习" * 50, "naïve 😀"]
+    df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
+    found = {r[0]: tuple(r)[1:] for r in tokens.digest_tokens(df, spec, ["doc_id"]).collect()}
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(next(pairs.encode([text])), "<u4").tolist()
+        assert found[i] == (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256((text or "").encode()).hexdigest())
+    start = time.perf_counter()
+    list(pairs.encode(["深度学习" * 100 + str(i) for i in range(300)]))
+    assert time.perf_counter() - start < 5  # 1,200 bytes a word
