@@ -184,18 +184,83 @@ def schema_of_nodes(nodes: Iterable[Node]) -> str:
     return ddl
 
 
+def document_summary(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """``by..., path, type, n_docs``: all values of the documents by place and kind, containers included.
+
+    Summaries can be stored and merged later, so that each document is read once. A group
+    without any document has one row with NULL as its path.
+    """
+    return count_in_documents(df, column, by, lambda nodes: nodes or {(None, None)})
+
+
+def merge_summaries(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``by..., n_docs, nodes``: summaries of any number of batches as one, for each group."""
+    return summary.groupBy(*by).agg(
+        F.coalesce(F.sum(F.when(F.col("path") == "$", F.col("n_docs"))), F.lit(0)).alias("n_docs"),
+        F.collect_set(F.when(F.col("path").isNotNull(), F.struct("path", "type"))).alias("nodes"),
+    )
+
+
+def schema_ddl(nodes: Column | str) -> Column:
+    """The Spark DDL type that covers merged nodes."""
+    return F.udf(lambda nodes: schema_of_nodes(nodes), "string")(nodes)
+
+
 def json_schema_agg(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """``by..., n_docs, schema``: for each group, one Spark DDL type that covers all its documents.
 
     ``n_docs`` counts the documents; a group without any has the schema STRING.
     """
-    seen = count_in_documents(df, column, by, lambda nodes: nodes or {(None, None)})
-    groups = seen.groupBy(*by).agg(
-        F.coalesce(F.sum(F.when(F.col("path") == "$", F.col("n_docs"))), F.lit(0)).alias("n_docs"),
-        F.collect_list(F.when(F.col("path").isNotNull(), F.struct("path", "type"))).alias("_nodes"),
-    )
-    schema = F.udf(lambda nodes: schema_of_nodes(nodes), "string")
-    return groups.select(*by, "n_docs", schema("_nodes").alias("schema"))
+    return merge_summaries(document_summary(df, column, by), by).select(*by, "n_docs", schema_ddl("nodes").alias("schema"))
+
+
+def type_of_kinds(kinds: Iterable[str]) -> str | None:
+    """The type at a place where values of these kinds were seen; None if they don't tell one.
+
+    Containers are OBJECT and ARRAY here; their contents have places of their own.
+    """
+    known = set(kinds) - {NULL, EMPTY_ARRAY}
+    if not known:
+        return None
+    if known <= {OBJECT, EMPTY_OBJECT}:
+        return OBJECT
+    if known <= {"BIGINT", "DOUBLE"}:
+        return max(known)
+    return known.pop() if len(known) == 1 else "STRING"
+
+
+def parent_path(path: str) -> str | None:
+    """The place that holds a place; None for the root."""
+    steps = list(_STEP.finditer(path))
+    return path[: steps[-1].start()] if steps else None
+
+
+def losing_places(nodes: Iterable[Node]) -> list[str]:
+    """Places where an empty array is lost, because other documents gave them a type that can't hold it."""
+    kinds = defaultdict(set)
+    for path, kind in nodes:
+        kinds[path].add(kind)
+    lost, typed = [], {None}  # typed: the containers that stay containers; texts hold anything
+    for path in sorted(kinds, key=len):
+        if parent_path(path) in typed:
+            found = type_of_kinds(kinds[path])
+            if found in (OBJECT, ARRAY):
+                typed.add(path)
+            if EMPTY_ARRAY in kinds[path] and found not in (None, ARRAY, "STRING"):
+                lost.append(path)
+    return lost
+
+
+def field_schemas(nodes: Iterable[Node]) -> dict[str, str]:
+    """The Spark DDL type of each top-level field, for documents that are objects."""
+    fields = defaultdict(set)
+    for path, kind in nodes:
+        steps = list(_STEP.finditer(path))
+        if steps and steps[0].group() != "[]":
+            name = steps[0].group()[1:]
+            name = name[1:-1].replace("``", "`") if name.startswith("`") else name
+            fields[name].add(("$" + path[steps[0].end() :], kind))
+    return {name: schema_of_nodes(inside) for name, inside in fields.items()}
 
 
 def parse_with(column: Column | str, schema: str) -> Column:

@@ -21,6 +21,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 @dataclasses.dataclass(frozen=True)
@@ -64,62 +66,66 @@ def _steps(spec: AggregateSpec):
     return spec.zero, spec.add, spec.merge, spec.finish, spec.add_batch
 
 
-def _partial_fn(spec: AggregateSpec, keys: list[str], value: str):
+def _partial_fn(spec: AggregateSpec, keys: list[str], out_schema):
     zero, add, _merge, _finish, add_batch = _steps(spec)
 
     def run(batches):
-        import pandas as pd
+        import numpy as np
         import pyarrow as pa
 
         buffers: dict = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            frame = batch.to_pandas()
-            grouped = frame.groupby(keys, dropna=False, sort=False) if keys else [((), frame)]
-            for key, part in grouped:
-                key = key if isinstance(key, tuple) else (key,)
-                key = tuple(None if (k is None or k != k) else k for k in key)
+            values = batch.column(len(keys)).to_pandas()
+            group = np.zeros(batch.num_rows, np.int64)
+            for k in range(len(keys)):  # numbered in Arrow, where integers beside NULLs stay exact
+                coded = batch.column(k).dictionary_encode(null_encoding="encode")
+                group = np.unique(group * len(coded.dictionary) + coded.indices.to_numpy(), return_inverse=True)[1]
+            order = np.argsort(group, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                key = tuple(batch.column(k)[int(rows[0])].as_py() for k in range(len(keys)))
+                part = values.iloc[rows]
                 buf = buffers.get(key)
                 if buf is None:
                     buf = zero()
                 if add_batch is not None:
-                    buf = add_batch(buf, part[value])
+                    buf = add_batch(buf, part)
                 else:
-                    for v in part[value]:
+                    for v in part:
                         buf = add(buf, None if v is None or v != v else v)
                 buffers[key] = buf
         if buffers:
-            out = pd.DataFrame([list(k) + [b] for k, b in buffers.items()], columns=keys + ["_buf"])
-            yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+            rows = [dict(zip(keys, k)) | {"_buf": b} for k, b in buffers.items()]
+            yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
 
     return run
 
 
-def _merge_fn(spec: AggregateSpec, keys: list[str], out: str):
+def _merge_fn(spec: AggregateSpec, keys: list[str], out: str, out_schema):
     zero, _add, merge, finish, _add_batch = _steps(spec)
 
-    def run(frame):
-        import pandas as pd
+    def run(table):
+        import pyarrow as pa
 
         buf = zero()
-        for b in frame["_buf"]:
+        for b in table["_buf"].to_pylist():
             buf = merge(buf, b)
-        row = {k: frame[k].iloc[0] for k in keys}
-        row[out] = finish(buf)
-        return pd.DataFrame([row], columns=keys + [out])
+        row = {k: table[k][0].as_py() for k in keys}
+        return pa.Table.from_pylist([row | {out: finish(buf)}], schema=out_schema)
 
     return run
 
 
+def _with_field(fields: Sequence[StructField], name: str, ddl: str) -> StructType:
+    return StructType([*fields, *StructType.fromDDL(f"`{name}` {ddl}").fields])
+
+
 def partial_buffers(df: DataFrame, value: str, spec: AggregateSpec, by: Sequence[str] = ()) -> DataFrame:
     """One buffer per input partition and group key: ``by..., _buf``."""
     keys = list(by)
-    schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields]
-        + [f"`_buf` {spec.buffer_type}"]
-    )
-    return df.select(*keys, value).mapInArrow(_partial_fn(spec, keys, value), schema)
+    schema = _with_field(df.select(*keys).schema.fields, "_buf", spec.buffer_type)
+    return df.select(*keys, value).mapInArrow(_partial_fn(spec, keys, to_arrow_schema(schema)), schema)
 
 
 def aggregate(df: DataFrame, value: str, spec: AggregateSpec, by: Sequence[str] = (), out: str = "value") -> DataFrame:
@@ -132,12 +138,9 @@ def aggregate(df: DataFrame, value: str, spec: AggregateSpec, by: Sequence[str]
     if not keys:
         seed = df.sparkSession.range(1).select(F.lit(spec.zero()).cast(spec.buffer_type).alias("_buf"))
         partial = partial.unionByName(seed)
-    out_schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields]
-        + [f"`{out}` {spec.output_type}"]
-    )
+    out_schema = _with_field(df.select(*keys).schema.fields, out, spec.output_type)
     grouped = partial.groupBy(*keys) if keys else partial.groupBy(F.lit(0).alias("_all"))
-    merged = grouped.applyInPandas(_merge_fn(spec, keys, out), out_schema)
+    merged = grouped.applyInArrow(_merge_fn(spec, keys, out, to_arrow_schema(out_schema)), out_schema)
     return merged if spec.deterministic else merged.select(*keys, _nondeterministic(F.col(out)).alias(out))
 
 
@@ -179,17 +182,17 @@ def _fold_in_order_fn(spec: AggregateSpec, partition_by: list[str], order_by: li
     return run
 
 
-def _fold_tasks_fn(spec: AggregateSpec):
+def _fold_tasks_fn(spec: AggregateSpec, out_schema):
     """Per partition: what the tasks before each one add up to."""
     zero, _add, merge, _finish, _add_batch = _steps(spec)
 
-    def run(frame):
-        frame = frame.sort_values("_pid", kind="stable")
-        before, buf = [], zero()
-        for b in frame["_buf"]:
-            before.append(buf)
-            buf = merge(buf, b)
-        return frame.drop(columns="_buf").assign(_before=before)
+    def run(table):
+        import pyarrow as pa
+
+        rows, buf = sorted(table.to_pylist(), key=lambda row: row["_pid"]), zero()
+        for row in rows:
+            row["_before"], buf = buf, merge(buf, row.pop("_buf"))
+        return pa.Table.from_pylist(rows, schema=out_schema)
 
     return run
 
@@ -225,9 +228,6 @@ def window_aggregate(
     key and merged in order by each task; what earlier tasks add up to is merged in
     afterwards, so no partition has to fit into one task.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import IntegerType, StructType
-
     from sparkshape.operators.windows import _materialize, _null_safe_join
 
     partition_by, order_by = list(partition_by), list(order_by)
@@ -244,13 +244,11 @@ def window_aggregate(
     totals = folded.groupBy("_pid", *partition_by).agg(
         F.max_by("_buf", F.struct(*[c for k in order_by for c in (F.col(k).isNotNull(), F.col(k))])).alias("_buf")
     )
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in totals.drop("_buf").schema.fields)
+    schema = _with_field(totals.drop("_buf").schema.fields, "_before", spec.buffer_type)
     grouped = totals.groupBy(*partition_by) if partition_by else totals.groupBy(F.lit(0).alias("_all"))
-    before = grouped.applyInPandas(_fold_tasks_fn(spec), f"{fields}, `_before` {spec.buffer_type}")
+    before = grouped.applyInArrow(_fold_tasks_fn(spec, to_arrow_schema(schema)), schema)
     joined = _null_safe_join(folded, before, ["_pid", *partition_by]).select(*keys, "_before", "_buf")
-    out_schema = StructType(
-        [*df.select(*keys).schema.fields, *StructType.fromDDL(f"`{out}` {spec.output_type}").fields]
-    )
+    out_schema = _with_field(df.select(*keys).schema.fields, out, spec.output_type)
     finished = joined.mapInArrow(_finish_fn(spec, out, to_arrow_schema(out_schema)), out_schema)
     if not spec.deterministic:
         finished = finished.select(*keys, _nondeterministic(F.col(out)).alias(out))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkshape.operators.dedupe import keep_earliest
+from sparkshape.sources.compaction import compact, read_current
 from sparkshape.sources.files import read_parquet, read_table, write_parquet
 from sparkshape.streaming.files import (
     Sink,
@@ -151,6 +152,22 @@ def outputs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_batch_outputs(spark, path, schema)
 
 
+def files_by_batch(rows: DataFrame, name: str) -> DataFrame:
+    """``batch_no`` and how many files hold its rows."""
+    return rows.select("batch_no", F.col("_metadata.file_path").alias("f")).groupBy("batch_no").agg(F.count_distinct("f").alias(name))
+
+
+def compact_landed(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+    """Merge each batch's landed files into fewer; report files before and after, and the rows read back."""
+    before = files_by_batch(read_landed(spark, landing_dir, SCHEMA_V2), "files_before")
+    compact(spark, landing_dir, store_dir, SCHEMA_V2, "batch_no")
+    rows = read_current(spark, landing_dir, store_dir, SCHEMA_V2)
+    facts = rows.groupBy("batch_no").agg(
+        F.count("*").alias("n_rows"), F.sum("value").alias("value_sum"), F.count("column2").alias("n_column2")
+    )
+    return before.join(files_by_batch(rows, "files_after"), "batch_no").join(facts, "batch_no")
+
+
 def drops_relanded_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each landed record once, from the earliest batch it arrived in."""
     return relanded_dedupe(read_table(spark, sf_dir, "drops"))

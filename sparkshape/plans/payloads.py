@@ -6,26 +6,33 @@ Paths, types and schemas are counted in the task that reads the documents
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkshape.functions.json import STRING_LITERAL, document_status, document_text, parse_document, root_kind
 from sparkshape.functions.json_paths import (
     ARRAY,
+    EMPTY_ARRAY,
     OBJECT,
     SCALARS,
     count_in_documents,
+    document_nodes,
+    document_summary,
     json_path_types,
     json_schema_agg,
+    losing_places,
+    merge_summaries,
     merged_type,
-    parse_with,
+    schema_ddl,
     shown,
 )
 from sparkshape.functions.json_walk import concrete_leaves, repeated_key_count
 from sparkshape.operators.dedupe import drop_copies
 from sparkshape.operators.windows import running_count
-from sparkshape.session import allow_repeated_json_keys, fresh_path, keep_case_distinct_fields, run_jobs
-from sparkshape.sources.files import read_parquet, read_split, read_table, write_parquet, write_split
+from sparkshape.session import allow_repeated_json_keys, fresh_path, send_package
+from sparkshape.sources.files import read_parquet, read_split, read_table, stored, write_parquet, write_split
+from sparkshape.sources.typed import write_typed
 
 # First day of landing week 1; batches are numbered by 7-day weeks from it.
 LANDING_CALENDAR_START = "2026-03-02"
@@ -124,6 +131,59 @@ def schema_by_producer(spark: SparkSession, sf_dir: str) -> DataFrame:
     return schemas_of(_payloads(spark, sf_dir))
 
 
+def schemas_by_batch_window(payloads: DataFrame, summary_path: str, batches: int = 3) -> DataFrame:
+    """``producer, first_batch, last_batch, n_docs, schema`` over every ``batches`` neighbouring landing batches.
+
+    Documents are read once: each batch is summed up by itself, the summaries are stored at
+    ``summary_path``, and those of a window are merged.
+    """
+    write_parquet(document_summary(payloads, "doc", ["producer", "batch_no"]), summary_path, mode="overwrite")
+    summary = read_parquet(payloads.sparkSession, summary_path)
+    # One row for each landing batch: few enough to be ordered in one task.
+    order = Window.orderBy("batch_no").rowsBetween(1 - batches, 0)
+    inside = summary.select("batch_no").distinct().select(F.collect_list("batch_no").over(order).alias("inside"))
+    windows = inside.where(F.size("inside") == batches).select(
+        F.array_min("inside").alias("first_batch"), F.array_max("inside").alias("last_batch"), F.explode("inside").alias("batch_no")
+    )
+    merged = merge_summaries(summary.join(windows, "batch_no"), ["producer", "first_batch", "last_batch"])
+    return merged.where("n_docs > 0").select("producer", "first_batch", "last_batch", "n_docs", schema_ddl("nodes").alias("schema"))
+
+
+def schema_by_batch_window(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per producer, the schema over each three neighbouring landing batches."""
+    return schemas_by_batch_window(_payloads(spark, sf_dir), fresh_path(spark, "batch-summaries"))
+
+
+def parse_coverage_of(payloads: DataFrame) -> DataFrame:
+    """``producer, n_valid, n_covered, coverage``: documents that lose no value under their producer's schema.
+
+    Only an empty array can be lost, where other documents have a number, a boolean or an
+    object. So only documents with an empty array in a producer with such places are looked at again.
+    """
+    merged = merge_summaries(document_summary(payloads, "doc", ["producer"]), ["producer"]).where("n_docs > 0")
+    send_package(payloads.sparkSession)
+    places = F.udf(lambda nodes: losing_places(nodes), "array<string>")
+    merged = merged.select("producer", F.col("n_docs").alias("n_valid"), places("nodes").alias("places"))
+    merged = stored(merged, "losing-places")
+
+    @F.pandas_udf("boolean")
+    def loses(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([any((p, EMPTY_ARRAY) in nodes for p in ps) for ps, nodes in zip(places, map(document_nodes, texts))], dtype=bool)
+
+    suspects = payloads.where(F.col("doc").rlike(r"\[\s*\]") & parse_document("doc").isNotNull())
+    suspects = suspects.select("producer", document_text("doc").alias("doc")).join(merged.where(F.size("places") > 0), "producer")
+    lost = suspects.where(loses("doc", "places")).groupBy("producer").agg(F.count("*").alias("n_lost"))
+    covered = F.col("n_valid") - F.coalesce("n_lost", F.lit(0))
+    return merged.join(lost, "producer", "left").select(
+        "producer", "n_valid", covered.alias("n_covered"), (covered / F.col("n_valid")).alias("coverage")
+    )
+
+
+def parse_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per producer, the share of valid documents that its schema holds without loss."""
+    return parse_coverage_of(_payloads(spark, sf_dir))
+
+
 def _with_root_kind(payloads: DataFrame) -> DataFrame:
     """``producer, doc, root_kind`` of the valid documents."""
     kind = root_kind(F.col("doc"), parse_document("doc"))
@@ -299,36 +359,19 @@ def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def infer_and_parse_to(payloads: DataFrame, out_dir: str) -> DataFrame:
-    """Infer each producer's schema, parse its documents with it and write one Parquet table per producer.
+    """Infer each producer's schema, parse its documents with it and write one typed table per producer.
 
-    Valid documents are first written once, partitioned by producer; each
-    producer's table then reads only its own partition. Returns one row per
-    producer: ``producer, n_docs, schema, path``.
+    Valid documents are written once and read twice; the number of jobs doesn't grow with the
+    producers. Returns one row per producer: ``producer, n_docs, schema, path``.
     """
     spark = payloads.sparkSession
-    keep_case_distinct_fields(spark)
-    docs = payloads.select(
-        "payload_id", "producer", "batch_no", "received_at", document_text("doc").alias("doc"),
-        parse_document("doc").alias("_v"),
-    ).where(F.col("_v").isNotNull())
     staged = f"{out_dir}/_valid"
-    docs.drop("_v").write.mode("overwrite").partitionBy("producer").parquet(staged)
-    staged_df = read_parquet(spark, staged)
-    schemas = schemas_of(staged_df).collect()
-
-    def parse_one(r):
-        def job():
-            path = f"{out_dir}/producer={r['producer']}"
-            part = staged_df.where(F.col("producer") == r["producer"])
-            value = parse_with("doc", r["schema"])
-            part.select("payload_id", "batch_no", "received_at", value.alias("value")).write.mode(
-                "overwrite"
-            ).parquet(path)
-            return (r["producer"], r["n_docs"], r["schema"], path)
-
-        return job
-
-    rows = run_jobs([parse_one(r) for r in schemas])
+    docs = payloads.where(parse_document("doc").isNotNull())
+    write_parquet(docs.select("payload_id", "producer", "batch_no", "received_at", "doc"), staged, mode="overwrite")
+    docs = read_parquet(spark, staged)
+    schemas = schemas_of(docs).collect()
+    paths = write_typed(docs, "producer", "doc", {r["producer"]: r["schema"] for r in schemas}, f"{out_dir}/typed")
+    rows = [(r["producer"], r["n_docs"], r["schema"], paths[r["producer"]]) for r in schemas]
     return spark.createDataFrame(rows, "producer string, n_docs bigint, schema string, path string")
 
 

@@ -9,6 +9,8 @@ yields NULLs or a quarantine status, never a failed job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,13 @@ from sparkshape.functions.forms import (
     md5_hex,
     url_decode,
 )
+from sparkshape.functions.json import document_text, parse_document
+from sparkshape.functions.json_paths import document_summary, field_schemas, merge_summaries, schema_ddl
 from sparkshape.operators.dedupe import drop_copies
 from sparkshape.operators.windows import running_count
-from sparkshape.session import fresh_path
-from sparkshape.sources.files import read_split, read_table, write_split
+from sparkshape.session import allow_repeated_json_keys, fresh_path, send_package
+from sparkshape.sources.files import read_split, read_table, stored, write_split
+from sparkshape.sources.typed import read_typed, write_typed
 
 MESSAGE_BODY = "MessageBody"
 SEND_MESSAGE = "SendMessage"
@@ -179,6 +184,47 @@ def fifo_group_sequence(requests: DataFrame) -> DataFrame:
 # --- jobs over the queue_requests table ---------------------------------------------------------
 
 
+def parse_json_messages(requests: DataFrame, out_dir: str) -> DataFrame:
+    """Write each queue's JSON messages to a typed table; return ``queue, field, type, n_messages, n_filled``.
+
+    Kept are messages that hold one JSON object. Each queue's schema covers all of its messages.
+    The number of jobs doesn't grow with the queues.
+    """
+    spark = requests.sparkSession
+    allow_repeated_json_keys(spark)
+    send_package(spark)
+    messages = requests.select("request_id", "queue", document_text(field_decoded("body", MESSAGE_BODY)).alias("message"))
+    kept = messages.where(F.col("message").startswith("{") & parse_document("message").isNotNull())
+    kept = stored(drop_copies(kept, ["request_id"]), "json-messages")
+    merged = merge_summaries(document_summary(kept, "message", ["queue"]), ["queue"])
+    fields = F.udf(lambda nodes: field_schemas(nodes), "map<string,string>")
+    rows = merged.select("queue", "n_docs", schema_ddl("nodes").alias("schema"), fields("nodes").alias("fields")).collect()
+    schemas = {r["queue"]: r["schema"] for r in rows}
+    folders = write_typed(kept, "queue", "message", schemas, out_dir)
+    counts = [
+        filled_fields(read_typed(kept, "queue", "message", schemas, r["queue"], folders[r["queue"]]), r["fields"]).select(
+            F.lit(r["queue"]).alias("queue"), "field", "type", F.lit(r["n_docs"]).alias("n_messages"), "n_filled"
+        )
+        for r in rows
+        if r["fields"]
+    ]
+    empty = spark.createDataFrame([], "queue string, field string, type string, n_messages bigint, n_filled bigint")
+    return reduce(DataFrame.unionByName, counts, empty)
+
+
+def filled_fields(typed: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """``field, type, n_filled`` for the fields of the struct ``value``: in how many rows each is not NULL."""
+    names = list(fields)
+    counts = typed.agg(F.array(*[F.count(F.col("value").getField(n)) for n in names]).alias("n"))
+    table = F.arrays_zip(F.array(*map(F.lit, names)).alias("field"), F.array(*[F.lit(fields[n]) for n in names]).alias("type"), F.col("n").alias("n_filled"))
+    return counts.select(F.inline(table).alias("field", "type", "n_filled"))
+
+
+def queue_json_messages_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The typed columns of each queue's JSON messages, and how often they are filled."""
+    return parse_json_messages(_requests(spark, sf_dir), fresh_path(spark, "typed-messages"))
+
+
 def queue_form_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fields starting with Message of each distinct request, values encoded."""
     return message_fields(distinct_requests(_requests(spark, sf_dir)))

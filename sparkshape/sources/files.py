@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkshape.session import fresh_path
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside a folder of tables."""
@@ -66,6 +68,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "append", by: Sequence[s
     df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it from there, which cuts its lineage."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Headerless CSV under a declared schema.
 
