@@ -41,7 +41,8 @@ from sparkshape.sources.files import read_table
 
 BEST = 50
 PART_DOCUMENTS = 512
-SLICE_POSTINGS = 500_000  # postings sorted at once
+SLICE_POSTINGS = 200_000  # postings sorted or searched at once
+BATCH_BYTES = 16 << 20  # what tasks pass to Python at once; rows of the index are large
 BLOCK_QUERIES = 500
 BLOCK_TERMS = 50_000
 NO_KEY = 2**63 - 1  # stands for a NULL key while ranking, so that it comes last
@@ -76,7 +77,7 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found.append(counts)
                 keys.append(key.as_py())
                 size += len(counts)
-            if size > SLICE_POSTINGS // 4:
+            if size > SLICE_POSTINGS:
                 yield table()
                 found, keys, size = [], [], 0
         if found:
@@ -146,6 +147,7 @@ class SearchIndex:
 def build_index(df: DataFrame, key: str = "doc_id", text: str = "text") -> SearchIndex:
     """Index every row of ``df`` by an integer ``key``."""
     send_package(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     source = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     counted = stored(source.mapInArrow(count_terms, "key long, n long, terms string, counts binary"), "terms")
     documents, terms = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
