@@ -112,7 +112,8 @@ def leaf_types(nodes: set[Node]) -> set[Node]:
     }
 
 
-def _known_leaves(nodes: set[Node]) -> set[Node]:
+def known_leaves(nodes: set[Node]) -> set[Node]:
+    """The leaves of a document with their types; nulls and empty arrays have None as their type."""
     return {
         (shown(path) + "[]", None) if kind == EMPTY_ARRAY else (shown(path), None if kind == NULL else kind)
         for path, kind in nodes
@@ -126,7 +127,7 @@ def json_path_types(df: DataFrame, column: str, by: Sequence[str] = (), known_on
     Nulls have the type VOID, and an empty array gives its path with ``[]`` and STRING.
     With ``known_only`` both have the type NULL, so that they can't pass for a real type.
     """
-    return count_in_documents(df, column, by, _known_leaves if known_only else leaf_types)
+    return count_in_documents(df, column, by, known_leaves if known_only else leaf_types)
 
 
 def merged_type(types: Column) -> Column:

@@ -52,14 +52,15 @@ def _make_leaf_walker():
             strict=False,
         )
         out = []
-        stack = [("", doc)]
+        stack = [(None, doc)]  # None: the root, which is not the same place as the key ""
         while stack:
-            path, v = stack.pop()
+            at, v = stack.pop()
+            path = at or ""
             if isinstance(v, dict):
                 if not v:
                     out.append((path, "STRUCT", "{}"))
                 for k in reversed(list(v)):
-                    stack.append((quote(k) if path == "" else path + "." + quote(k), v[k]))
+                    stack.append((quote(k) if at is None else path + "." + quote(k), v[k]))
             elif isinstance(v, list):
                 if not v:
                     out.append((path, "ARRAY", "[]"))

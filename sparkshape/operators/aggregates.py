@@ -253,3 +253,84 @@ def window_aggregate(
     if not spec.deterministic:
         finished = finished.select(*keys, _nondeterministic(F.col(out)).alias(out))
     return _null_safe_join(df, finished, keys)
+
+
+def sorted_median() -> AggregateSpec:
+    """The median of the non-NULL values, the mean of the middle two if their number is even; NULL without any."""
+
+    def finish(values):
+        middle = len(values) // 2
+        if not values:
+            return None
+        return float(values[middle]) if len(values) % 2 else (values[middle - 1] + values[middle]) / 2
+
+    return AggregateSpec(
+        zero=list,
+        add=lambda values, value: values if value is None else sorted([*values, value]),
+        merge=lambda a, b: sorted(a + b),
+        finish=finish,
+        buffer_type="array<double>",
+        output_type="double",
+    )
+
+
+def _moving_fn(spec: AggregateSpec, value: str, rows: int, out: str, out_schema):
+    """Per stretch of rows: the aggregate of every frame, in two merges a row however wide the frame is.
+
+    The stretch is cut into blocks as long as a frame. A frame then is the end of one
+    block and the beginning of the next; both are folded once, from the cut outwards.
+    """
+    zero, add, merge, finish, _add_batch = _steps(spec)
+
+    def run(table):
+        table = table.sort_by("_at")
+        values = table[value].to_pylist()
+        own = table["_own"].to_pylist()
+        results, ends = [], []
+        for start in range(0, len(values), rows):
+            block, begun = values[start : start + rows], zero()
+            for i, v in enumerate(block):
+                begun = add(begun, v)
+                if own[start + i]:
+                    results.append(finish(merge(ends[i + 1], begun) if i + 1 < len(ends) else begun))
+            ends = [zero()]
+            for v in reversed(block):
+                ends.append(merge(add(zero(), v), ends[-1]))
+            ends = ends[:0:-1]
+        kept = table.filter(table["_own"]).select([n for n in out_schema.names if n != out])
+        import pyarrow as pa
+
+        return kept.append_column(out, pa.array(results, out_schema.field(out).type)).cast(out_schema)
+
+    return run
+
+
+def moving_aggregate(
+    df: DataFrame,
+    value: str,
+    spec: AggregateSpec,
+    order_by: Sequence[str],
+    rows: int,
+    partition_by: Sequence[str] = (),
+    out: str = "value",
+    stretch: int = 50_000,
+) -> DataFrame:
+    """Add ``out``: ``spec`` over each row and the ``rows - 1`` rows before it.
+
+    Rows are ordered by ``order_by`` (ascending, NULL first), which should identify each
+    row of its partition; there are no peers. The aggregate needs no way to take a value
+    out again, but its steps must return new buffers. Rows are numbered first; each
+    task then gets up to ``stretch`` neighbouring rows and copies of the ``rows - 1``
+    before them, so neither a hot partition nor the whole table has to fit into one task.
+    """
+    from sparkshape.operators.windows import running_count
+
+    partition_by, stretch = list(partition_by), max(stretch, rows)
+    numbered = running_count(df, order_by, partition_by, ties="distinct", out="_at")
+    home = F.floor((F.col("_at") - 1) / stretch)
+    last = F.floor((F.col("_at") + (rows - 2)) / stretch)  # the stretch of the last frame that holds the row
+    dealt = numbered.withColumn("_stretch", F.explode(F.sequence(home, last))).withColumn("_own", F.col("_stretch") == home)
+    schema = _with_field(df.schema.fields, out, spec.output_type)
+    run = _moving_fn(spec, value, rows, out, to_arrow_schema(schema))
+    moved = dealt.groupBy(*partition_by, "_stretch").applyInArrow(run, schema)
+    return moved if spec.deterministic else moved.withColumn(out, _nondeterministic(F.col(out)))

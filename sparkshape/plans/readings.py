@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from sparkshape.session import fresh_path
 from sparkshape.sources.files import (
+    INTEGER_TEXT,
+    csv_field_text,
     read_csv,
     read_parquet,
     read_split,
@@ -169,20 +171,6 @@ def value_quantiles_approx(readings: DataFrame, accuracy: int = 10_000) -> DataF
 
 # --- raw CSV lines -----------------------------------------------------------------------------
 
-# A base-10 integer, optionally signed.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-
-def _field_text(field: Column) -> Column:
-    """A CSV field as its reader sees it: surrounding spaces ignored, one pair of double quotes removed."""
-    trimmed = F.trim(field)
-    unquoted = F.when(
-        trimmed.rlike(r'^".*"$') & (F.length(trimmed) >= 2),
-        F.substring(trimmed, F.lit(2), F.length(trimmed) - 2),
-    ).otherwise(trimmed)
-    return F.trim(unquoted)
-
-
 def _is_int32(text: Column) -> Column:
     """True when ``text`` is a base-10 integer within signed 32 bits."""
     within = F.coalesce(text.try_cast("decimal(38,0)").between(INT_MIN, INT_MAX), F.lit(False))
@@ -199,7 +187,7 @@ def line_fault(line: Column, min_fields: int = WIDTH + 1, max_fields: int = WIDT
     """
     fields = F.split(line, ",", -1)
     n = F.size(fields)
-    texts = F.transform(fields, _field_text)
+    texts = F.transform(fields, csv_field_text)
     values = F.slice(texts, 2, WIDTH)
     bad_value = F.exists(values, lambda t: (t != "") & ~_is_int32(t))
     return (

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from sparkshape.session import fresh_path
 
@@ -75,18 +75,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# A base-10 integer, optionally signed.
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+
+
+def csv_field_text(field: Column) -> Column:
+    """The text of a CSV field: surrounding spaces ignored, one pair of double quotes removed."""
+    trimmed = F.trim(field)
+    quoted = trimmed.startswith('"') & trimmed.endswith('"') & (F.length(trimmed) >= 2)
+    return F.trim(F.when(quoted, F.substring(trimmed, F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Headerless CSV under a declared schema.
 
-    Fields are split at commas, double quotes are removed, spaces around a
-    field are ignored, empty fields and fields that do not convert are NULL
-    without affecting the rest of the line, surplus fields are ignored and
+    Fields are split at every comma, a field in double quotes is its inner text,
+    spaces around a field or inside its quotes are ignored, empty fields and fields
+    that do not convert are NULL without affecting the rest of the line (a quote that
+    is never closed spoils its own field only), surplus fields are ignored and
     missing ones are NULL. Empty lines give no row.
     """
-    ddl = schema if isinstance(schema, str) else schema.toDDL()
-    options = {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
-    lines = spark.read.text(path).where("value <> ''")
-    return lines.select(F.from_csv("value", ddl, options).alias("r")).select("r.*")
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    lines = spark.read.text(path).where("value <> ''").select(F.split("value", ",", -1).alias("fields"))
+
+    def value(i: int) -> Column:
+        text, kind = csv_field_text(F.get("fields", F.lit(i))), declared[i].dataType
+        fits = text.rlike(INTEGER_TEXT) if isinstance(kind, IntegralType) else text != ""
+        return F.when(fits, text.try_cast(kind)).alias(declared[i].name)
+
+    return lines.select(*[value(i) for i in range(len(declared))])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -13,16 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkshape.sources.files import path_exists
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def ensure_table(spark: SparkSession, name: str, ddl: str, path: str, partitioned_by: Sequence[str] = ()) -> None:
     """Create table ``name`` with columns ``ddl`` at ``path`` if it does not exist.
 
-    Running it again neither fails nor touches the rows already in the table.
+    Running it again neither fails nor touches the rows already in the table. A
+    partitioned table also finds the partitions that lie at ``path`` already, so a
+    session with a new catalog sees the rows of earlier ones.
     """
     partition = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{partition} LOCATION '{path}'")
+    if partitioned_by and path_exists(spark, path):
+        spark.catalog.recoverPartitions(name)
 
 
 def int_key_fault(col: Column) -> Column:

@@ -36,6 +36,7 @@ CASES = [
     (drops.drops_relanded_files, drops.RELANDED_FILES_SQL),
     (registry.registry_latest_value, registry.LATEST_VALUE_SQL),
     (journal.running_amount_by_day, journal.RUNNING_AMOUNT_BY_DAY_SQL),
+    (journal.moving_median, journal.MOVING_MEDIAN_SQL),
 ]
 
 
