@@ -9,8 +9,11 @@ linear layer commute, a trained model is one table with a score per bucket and
 language, and a text costs one lookup per letter group.
 
 A part of the sample that the training never sees calibrates the model: a
-temperature makes the probabilities honest, and texts are rejected whose best
-probability is lower than nearly all (``KEPT_SHARE``) of those documents reach.
+temperature makes the probabilities honest. A text is rejected if no language
+reaches half of the probability that nearly all (``KEPT_SHARE``) of those documents
+reach, or if too many of its letter groups are rare in the language found, more than
+in nearly all of those documents. The second rule finds texts in languages that were
+not learned: the softmax alone gives them to the most similar one, often without a doubt.
 
 Defined results: a text that is NULL or has no letter is ``und`` with score 0
 and is rejected. Without any labelled row every text is ``und``.
@@ -37,6 +40,9 @@ SAMPLE_PER_LANGUAGE = 400
 EPOCHS = 8
 STEP = 0.5
 KEPT_SHARE = 0.998
+FAMILIAR_SHARE = 0.08  # a letter group is rare in a language if fewer of its texts hold it
+FAMILIAR_START = 50  # familiar groups added to every text, so that one odd word doesn't decide a short one
+STRANGE_ROOM = 2  # how far a text may pass the share of rare groups that 99 in 100 documents keep to
 UNKNOWN = "und"
 
 
@@ -69,10 +75,16 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float = 1.0
     least: float = 0.0
+    familiar: np.ndarray | None = None
+    most_strange: float = 1.0
 
     def logits(self, buckets: np.ndarray) -> np.ndarray:
         return self.scores[buckets].mean(axis=0) + self.bias
 
+    def strangeness(self, buckets: np.ndarray, language: int) -> float:
+        """The share of a text's letter groups that are rare in a language."""
+        return float((~self.familiar[language, buckets]).sum() / (len(buckets) + FAMILIAR_START))
+
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether the model stands by it."""
         buckets = subwords(text)
@@ -80,7 +92,8 @@ class LanguageModel:
             return UNKNOWN, 0.0, False
         chances = softmax(self.logits(buckets) / self.temperature)
         best = int(chances.argmax())
-        return self.languages[best], float(chances[best]), bool(chances[best] >= self.least)
+        accepted = chances[best] >= self.least and self.strangeness(buckets, best) <= self.most_strange
+        return self.languages[best], float(chances[best]), bool(accepted)
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -109,7 +122,12 @@ def train(texts: list[str | None], labels: list[str]) -> LanguageModel:
             weights -= rate * np.outer(mean, error)
             bias -= rate * 0.1 * error
             vectors[buckets] -= rate * np.outer(share * len(share) ** 0.5, back)
-    model = LanguageModel(languages, (vectors @ weights).astype(np.float32), bias)
+    texts_with, texts = np.zeros((len(languages), BUCKETS), np.int64), np.zeros((len(languages), 1))
+    for buckets, _, y in fitted:
+        texts_with[y, buckets] += 1
+        texts[y] += 1
+    familiar = texts_with >= np.maximum(1, FAMILIAR_SHARE * texts)
+    model = LanguageModel(languages, (vectors @ weights).astype(np.float32), bias, familiar=familiar)
     if held:
         logits, ys = np.array([model.logits(b) for b, _ in held]), np.array([y for _, y in held])
         row = np.arange(len(ys))
@@ -119,6 +137,7 @@ def train(texts: list[str | None], labels: list[str]) -> LanguageModel:
         right = chances.max(axis=1)[chances.argmax(axis=1) == ys]
         # Half of the level that nearly all right answers reach, so that clean texts stay clear of it.
         model.least = float(np.quantile(right, 1 - KEPT_SHARE) / 2) if len(right) else 0.0
+        model.most_strange = float(STRANGE_ROOM * np.quantile([model.strangeness(b, y) for b, y in held], 0.99))
     return model
 
 

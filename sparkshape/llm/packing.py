@@ -161,7 +161,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     def packed(rows: DataFrame, turn: int, count: int) -> tuple[DataFrame, int, int, int]:
         """The rows in new groups; how many sequences there are, and how many sequences and rows are loose."""
         groups = max(1, -(-count // group_pieces))
-        dealt = F.floor(F.pmod(F.col("__deal") * (turn * 997 + 1), F.lit(1.0)) * groups) + (turn << 24)
+        group = F.floor(F.pmod(F.col("__deal") * (turn * 997 + 1), F.lit(1.0)) * groups)
+        dealt = group * (ROUNDS + 1) + turn  # no two rounds share a number, however many groups they have
         out = stored(
             rows.select(*columns, "__deal", dealt.cast("long").alias("__group"))
             .groupBy("__group")

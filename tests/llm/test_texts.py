@@ -92,6 +92,20 @@ def test_languages_on_held_out_texts(spark):
     assert languages.train([], []).predict("text") == ("und", 0.0, False)
 
 
+def test_texts_in_a_language_not_learned_are_rejected():
+    words = {
+        "en": "the of and water house through with which should brother thing",
+        "de": "der und nicht haus durch wasser schön zwischen straße auch",
+        "fi": "yksi kaksi talo vesi hyvää päivää kiitos mutta myös joka",
+    }
+    texts = {language: sentences(w, 80, i) for i, (language, w) in enumerate(words.items())}
+    for left_out in words:
+        learned = [x for x in words if x != left_out]
+        model = languages.train([t for x in learned for t in texts[x][:60]], [x for x in learned for _ in range(60)])
+        assert not any(model.predict(t)[2] for t in texts[left_out])
+        assert all(model.predict(t)[2] for x in learned for t in texts[x][60:])
+
+
 def test_quality_tells_shouted_and_repeated_lines(spark):
     good = [". ".join(sentences("some plain words that make a line of text", 3, i)) + "." for i in range(60)]
     bad = [t.upper().replace(" ", "!! ") if i % 2 else "spam " * 40 for i, t in enumerate(good)]
