@@ -43,6 +43,7 @@ KEPT_SHARE = 0.998
 FAMILIAR_SHARE = 0.08  # a letter group is rare in a language if fewer of its texts hold it
 FAMILIAR_START = 50  # familiar groups added to every text, so that one odd word doesn't decide a short one
 STRANGE_ROOM = 2  # how far a text may pass the share of rare groups that 99 in 100 documents keep to
+ALWAYS_ALLOWED = 0.15  # share of rare groups that never counts against a text: small samples show too little of it
 UNKNOWN = "und"
 
 
@@ -137,7 +138,8 @@ def train(texts: list[str | None], labels: list[str]) -> LanguageModel:
         right = chances.max(axis=1)[chances.argmax(axis=1) == ys]
         # Half of the level that nearly all right answers reach, so that clean texts stay clear of it.
         model.least = float(np.quantile(right, 1 - KEPT_SHARE) / 2) if len(right) else 0.0
-        model.most_strange = float(STRANGE_ROOM * np.quantile([model.strangeness(b, y) for b, y in held], 0.99))
+        usual = np.quantile([model.strangeness(b, y) for b, y in held], 0.99)
+        model.most_strange = max(ALWAYS_ALLOWED, float(STRANGE_ROOM * usual))
     return model
 
 
