@@ -11,16 +11,12 @@ Candidates are verified by a banded alignment of their groups. The similarity is
 aligned groups over all groups of both texts; the band is as wide as a pair of
 similarity ``LEAST_SIMILARITY`` can possibly need, so it loses nothing.
 
-Equal texts are one text from the start. Texts that share a sketch form a group. In
-each round some of a group lead: they are compared with all others of the group that
-belong to other classes, and then leave it. A group ends when the rest of it is one
-class, so every two of its texts are either compared or already linked. Texts with the
-most neighbours lead first, since edited copies are often closer to their original
-than to each other.
-
-Large groups that stay open, such as texts around one template, are split without
-loss: the word groups of a text are ordered from rare to frequent, and two texts can
-only be near if they share one of their first (see ``first_groups``).
+Equal texts are one text from the start. Texts that share a sketch form a group, and every
+two texts of a group are either compared or already linked. First the text with the most
+neighbours is compared with the rest of its group, since edited copies are often closer to
+their original than to each other. What is still open then is narrowed down by counts of
+word groups, which can't rule out a near pair: see ``first_groups`` and ``close_pairs``.
+Only the pairs that are left are aligned, those of the most connected texts first.
 
 Defined results: a NULL text counts as empty, and all empty texts are copies; a
 text of fewer than five words is one group. Case and white space don't count. Keys may
@@ -35,7 +31,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkshape.session import fresh_path, send_package
@@ -45,10 +41,12 @@ GROUP_WORDS = 5
 SKETCHES = 16
 SKETCH_GROUPS = 3
 LEAST_SIMILARITY = 0.8
-MORE_LEADERS = 8  # times as many leaders in each round as in the one before
-LARGE_GROUP = 64  # texts in a group that is split if it is still open after two rounds
+LARGE_GROUP = 64  # texts in an open group whose first groups are looked at
 COUNTER_BITS = 18
-COUNTED_TEXTS = 2000  # texts whose word groups are counted before large groups are split
+PROFILE_COUNTS = 256  # counts that describe the word groups of a text
+BLOCK_TEXTS = 2048  # texts of a group that one task compares with as many others
+SMALL_BLOCKS = 256  # blocks that all small groups are dealt to
+MORE_PAIRS = 8  # times as many pairs of a text are aligned in each round as in the one before
 _ODD = np.random.default_rng(11).integers(1, 2**63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -170,32 +168,102 @@ def first_groups(groups: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
     return ordered[: left[0]].astype(np.int64), np.arange(min(left[0], len(groups))) < left[1]
 
 
-def split_groups(texts: DataFrame) -> DataFrame:
-    """``id``, ``value`` and ``leads`` for the first groups of each text (``id``, ``text``)."""
+def with_partners(texts: DataFrame) -> DataFrame:
+    """The ``id`` of each text (``id``, ``text``) that shares one of its first groups with another."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(total, labelled_groups(word_groups(text)) >> np.uint64(64 - COUNTER_BITS), 1)
-        used = np.flatnonzero(total > 1)
+        used = np.flatnonzero(total)
         yield pd.DataFrame({"counter": used, "n": total[used]})
 
-    # Any common order will do, so a sample tells enough about which groups are rare.
-    share = COUNTED_TEXTS / max(1, texts.count())
-    sample = texts.where(F.pmod(F.xxhash64(F.lit("counted"), "id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    counted = sample.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
     counts[counted["counter"]] = counted["n"]
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            firsts = [first_groups(labelled_groups(word_groups(t)), counts) for t in batch["text"]]
-            if firsts:
-                values, leads = map(np.concatenate, zip(*firsts))
-                yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), [len(v) for v, _ in firsts]), "value": values, "leads": leads})
+            found = [first_groups(labelled_groups(word_groups(t)), counts) for t in batch["text"]]
+            if found:
+                values, leads = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), [len(v) for v, _ in found]), "value": values, "leads": leads})
+
+    entries = stored(texts.select("id", "text").mapInPandas(firsts, "id long, value long, leads boolean"), "first-groups")
+    shared = entries.groupBy("value").agg(F.count("*").alias("n"), F.max("leads").alias("leads")).where("n > 1 and leads")
+    return entries.join(shared, "value", "left_semi").select("id").distinct()
+
+
+def profile(text: str | None) -> tuple[int, bytes]:
+    """The number of groups in a text, and how many of them fall into each of ``PROFILE_COUNTS`` parts (255: or more)."""
+    groups = labelled_groups(word_groups(text))
+    counts = np.bincount((groups >> np.uint64(32)).astype(np.int64) % PROFILE_COUNTS, minlength=PROFILE_COUNTS)
+    return len(groups), np.minimum(counts, 255).astype(np.uint8).tobytes()
+
 
-    return texts.select("id", "text").mapInPandas(split, "id long, value long, leads boolean")
+def close_pairs(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of a group but of different classes whose profiles allow them to be near.
+
+    ``block`` has whole groups, or the texts of two parts of a large one (``part``, ``low``,
+    ``high``). Whatever one text has more of in its profile is missing in the other, so the
+    rest is the most that the two can share.
+    """
+    block = block.sort_values(["value", "class"])
+    block["kind"] = block.groupby(["value", "class"]).ngroup()
+    block["group"] = block.groupby("value").ngroup()
+    whole = block["low"].iat[0] == block["high"].iat[0]
+    xs, ys = block[block["part"] == block["low"]], block[block["part"] == block["high"]]
+    profiles, others = (np.frombuffer(b"".join(t["profile"]), np.uint8).reshape(-1, PROFILE_COUNTS) for t in (xs, ys))
+    others = np.ascontiguousarray(others.T)
+    sizes, ids = ys["size"].to_numpy(), ys["id"].to_numpy()
+    begin, start, end, stop = (
+        np.searchsorted(ys[c].to_numpy(), xs[c].to_numpy(), side)
+        for c, side in [("group", "left"), ("kind", "left"), ("kind", "right"), ("group", "right")]
+    )
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i, (x, size) in enumerate(zip(xs["id"].to_numpy(), xs["size"].to_numpy())):
+        for part in [slice(end[i], stop[i])] if whole else [slice(begin[i], start[i]), slice(end[i], stop[i])]:
+            if part.start < part.stop:
+                theirs, mine = others[:, part], profiles[i][:, None]
+                missing = (np.maximum(theirs, mine) - theirs).sum(0, dtype=np.uint16).astype(np.int64)
+                near = ids[part][size - missing >= LEAST_SIMILARITY * (size + sizes[part]) / (1 + LEAST_SIMILARITY) - 1e-6]
+                a.append(np.minimum(near, x))
+                b.append(np.maximum(near, x))
+    return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+
+def open_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a ``value`` in ``members``, are in different classes and may be near.
+
+    Large groups are dealt into parts, and every two parts meet by themselves; small groups come together.
+    """
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = pd.DataFrame([profile(t) for t in batch["text"]], columns=["size", "profile"])
+            yield pd.concat([batch[["id"]].reset_index(drop=True), found], axis=1)
+
+    def still_open(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy("value").agg(F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most"))
+        return rows.select("value", "id", "class").join(groups.where("least <> most").select("value", "n"), "value")
+
+    members = stored(still_open(members), "open")
+    large = members.where(F.col("n") > LARGE_GROUP).select("id").distinct()
+    if not large.isEmpty():
+        partners = with_partners(texts.join(large, "id", "left_semi")).withColumn("partner", F.lit(True))
+        members = members.join(partners, "id", "left").where((F.col("n") <= LARGE_GROUP) | F.col("partner"))
+        members = stored(still_open(members), "open")
+    profiles = texts.join(members.select("id").distinct(), "id", "left_semi").select("id", "text")
+    profiles = profiles.mapInPandas(describe, "id long, size long, profile binary")
+    parts = F.ceil(F.col("n") / BLOCK_TEXTS)
+    dealt = members.withColumns({"parts": parts, "part": F.pmod(F.xxhash64("id"), parts)}).join(profiles, "id")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    dealt = dealt.withColumn("block", F.when(F.col("n") > LARGE_GROUP, F.col("value")).otherwise(F.pmod("value", F.lit(SMALL_BLOCKS))))
+    keys = ["block", "low", "high"]
+    spread = dealt.repartition(int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)  # little data, much work
+    return spread.groupBy(*keys).applyInPandas(close_pairs, "a long, b long").distinct()
 
 
 def text_id(text: Column) -> Column:
@@ -226,44 +294,36 @@ def text_classes(df: DataFrame, text: str = "text") -> DataFrame:
     weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
     involved = documents.join(weights, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
     involved = stored(involved.join(weights, "id"), "candidates")
-    members = members.drop("n").join(involved.drop("text"), "id").withColumns({"class": F.col("id"), "leads": F.lit(True)})
-    classes = None
-    turn, split = 0, False
-    while True:
-        groups = members.groupBy("value").agg(
-            F.count_if("leads").alias("n"),
-            F.max(F.struct("leads", "weight", "id")).alias("first"),
-            F.min("class").alias("low"),
-            F.max("class").alias("high"),
-        )
-        groups = groups.where("n > 0 and low <> high").select("value", "n", F.col("first.id").alias("first"))
-        draw = F.pmod(F.xxhash64(F.lit(turn), "id", "value"), F.lit(1 << 20)) / (1 << 20)
-        now = F.col("leads") & ((F.col("id") == F.col("first")) | (draw < (MORE_LEADERS**turn - 1) / F.col("n")))
-        members = stored(members.join(groups, "value").withColumn("now", now), "members")
-        if members.isEmpty():
-            break
-        if turn == 2 and not split:
-            split = True
-            large = members.where(F.col("n") > LARGE_GROUP).select("id", "weight", "class").distinct()
-            if not large.isEmpty():
-                parts = split_groups(involved.join(large, "id", "left_semi")).join(large, "id")
-                small = members.where(F.col("n") <= LARGE_GROUP).select("id", "value", "weight", "class", "leads")
-                members = stored(small.unionByName(parts), "members")
-                turn = 0  # the new groups begin with one leader each
-                continue
-        ends = members.where("now").select("value", F.col("id").alias("end"), F.col("class").alias("end_class"))
-        pairs = (
-            members.join(ends, "value")
-            .where("class <> end_class")
-            .select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b"))
-            .distinct()
-        )
+    first = members.join(weights, "id").groupBy("value").agg(F.max(F.struct("weight", "id")).alias("first"))
+    members = stored(members.join(first, "value").select("value", "id", F.col("first.id").alias("first")).where("id <> first"), "members")
+
+    def linked(pairs: DataFrame) -> DataFrame:
         xs, ys = involved.select("id", "text").toDF("a", "x"), involved.select("id", "text").toDF("b", "y")
-        links = stored(pairs.join(xs, "a").join(ys, "b").mapInPandas(similar, "a long, b long"), "links")
-        members = members.where("not now").select("id", "value", "weight", "class", "leads")
+        return stored(pairs.join(xs, "a").join(ys, "b").mapInPandas(similar, "a long, b long"), "links")
+
+    def with_class(rows: DataFrame, name: str, of: str) -> DataFrame:
+        if classes is None:
+            return rows.withColumn(name, F.col(of))
+        return rows.join(classes.toDF(of, "root"), of, "left").withColumn(name, F.coalesce("root", of)).drop("root")
+
+    links = linked(members.select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")).distinct())
+    classes = None if links.isEmpty() else components(links)
+    pairs = stored(open_pairs(with_class(members, "class", "id"), involved), "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
+    ordered = pairs.join(ends.toDF("a", "a_pairs"), "a").join(ends.toDF("b", "b_pairs"), "b")
+    x, y = F.struct(F.col("a_pairs").alias("n"), F.col("a").alias("id")), F.struct(F.col("b_pairs").alias("n"), F.col("b").alias("id"))
+    ordered = ordered.select("a", "b", F.least(x, y).alias("x"), F.greatest(x, y).alias("y"))
+    place = F.row_number().over(Window.partitionBy("x.id").orderBy(F.desc("y")))
+    pairs = stored(ordered.select("a", "b", place.alias("place")), "pairs")
+    turn = 1
+    while not pairs.isEmpty():
+        now = F.col("place") <= MORE_PAIRS**turn
+        links = linked(pairs.where(now).select("a", "b"))
+        pairs = pairs.where(~now)
         if not links.isEmpty():
             classes = components(links if classes is None else links.union(classes.toDF("a", "b")))
-            members = members.join(classes, "id", "left").withColumn("class", F.coalesce("root", "class")).drop("root")
+            pairs = with_class(with_class(pairs, "x", "a"), "y", "b").where("x <> y").select("a", "b", "place")
+        pairs = stored(pairs, "pairs")
         turn += 1
     known = texts.select("digest", F.col("t.id").alias("class"))
     if classes is not None:
