@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -62,6 +63,27 @@ def test_near_texts_share_a_first_group():
             assert set(firsts) & set(others[leads])
 
 
+def test_profiles_rule_out_no_near_pair():
+    texts = [" ".join(words(i, 60 + i)) for i in range(40)]
+    texts += [edited(t, [i % 50]) for i, t in enumerate(texts)] + ["same " * 90_000, "same " * 80_000]
+    groups = [near_copies.word_groups(t) for t in texts]
+    near = {(i, j) for j in range(len(texts)) for i in range(j) if near_copies.aligned_similarity(groups[i], groups[j])}
+    rows = [(7, i, i, *near_copies.profile(t), i % 3) for i, t in enumerate(texts)]
+    table = pd.DataFrame(rows, columns=["value", "id", "class", "size", "profile", "part"])
+    blocks = [table[table["part"].isin([x, y])].assign(low=x, high=y) for x in range(3) for y in range(x, 3)]
+    found = [tuple(p) for b in blocks for p in near_copies.close_pairs(b).itertuples(index=False)]
+    assert len(near) == 41 and near <= set(found)
+    assert len(found) == len(set(found)) < 60
+
+
+def test_texts_that_share_a_passage_leave_no_pairs(spark):
+    passage = words(9, 40)
+    texts = spark.createDataFrame([(i, " ".join(passage + words(200 + i, 60))) for i in range(200)], "id long, text string")
+    members = texts.selectExpr("id", "1L AS value", "id AS class")
+    assert near_copies.with_partners(texts).isEmpty()
+    assert near_copies.open_pairs(members, texts).isEmpty()
+
+
 def test_one_row_stays_of_each_class_without_keys(spark):
     a, b, c = (" ".join(words(i, 80)) for i in range(3))
     rows = [(None, a), (5, a), (4, edited(a, [3])), (None, b), (7, c), (7, c), (8, None)]
