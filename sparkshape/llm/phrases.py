@@ -45,6 +45,7 @@ MOST_WORDS = 5
 BEST = 2000
 SHARD_WORDS = 1 << 21  # words that a task holds before it ends a shard
 BUCKET_WORDS = 1 << 22  # words of the corpus for each bucket of pairs
+LISTED_PHRASES = 1 << 16  # phrases that become text at a time
 SORTED_WORDS = 4  # an interval is extended from phrases of at most this many words
 PIECE_ENDS = re.compile(rb"[.,;:!?\n-\r]+")
 BREAK = 0  # the number that stands between pieces
@@ -152,16 +153,20 @@ class Transform:
     """
 
     def __init__(self, text: np.ndarray):
-        ahead = [text]
-        for i in range(1, SORTED_WORDS):
-            ahead.append(np.where(ahead[-1] == BREAK, BREAK, np.roll(text, -i)))
-        keys = [a << 32 | b for a, b in zip(ahead[::2], ahead[1::2])]
-        order = np.lexsort(keys[::-1])
-        row = np.empty(len(text), np.int64)
-        row[order] = np.arange(len(text))
+        # Word numbers and rows fit into 32 bits, and a worker holds two transforms of a shard.
+        text = text.astype(np.int32)
+        keys, ahead = [], text
+        for i in range(1, SORTED_WORDS, 2):
+            after = np.where(ahead == BREAK, np.int32(BREAK), np.roll(text, -i))
+            keys.append(ahead.astype(np.int64) << 32 | after)
+            ahead = np.where(after == BREAK, np.int32(BREAK), np.roll(text, -i - 1))
+        order = np.lexsort(keys[::-1]).astype(np.int32)
+        del keys, ahead, after
+        row = np.empty(len(text), np.int32)
+        row[order] = np.arange(len(text), dtype=np.int32)
         self.before = np.roll(text, 1)[order]
         self.earlier = np.roll(row, 1)[order]
-        self.run = np.cumsum(np.append(0, self.before[1:] != self.before[:-1]))
+        self.run = np.cumsum(np.append(False, self.before[1:] != self.before[:-1]), dtype=np.int32)
 
     def only_word(self, low: np.ndarray, size: np.ndarray) -> np.ndarray:
         """The one word that stands before all rows of each interval, or a break if there are several."""
@@ -176,10 +181,11 @@ class Transform:
         rows = runs(low, size)
         owner = np.repeat(np.arange(len(low)), size)
         keys = owner << 32 | self.before[rows]
+        del owner
         order = np.argsort(keys)
         keys = keys[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        first = np.minimum.reduceat(self.earlier[rows[order]], starts)
+        first = np.minimum.reduceat(self.earlier[rows[order]], starts).astype(np.int64)
         old, word = keys[starts] >> 32, keys[starts] & 0xFFFFFFFF
         smaller = starts - (np.cumsum(size) - size)[old]
         real = word != BREAK
@@ -221,11 +227,15 @@ def list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.argsort(numbers)
             first, second = order[np.searchsorted(numbers, pairs, sorter=order)]
             names = pa.concat_arrays([pa.array([None], pa.string()), words.values])  # a break has no name
-            for phrase, n, before, after in text_phrases(cut_text(ids, first << 32 | second)):
-                joined = pc.binary_join_element_wise(*[names.take(pa.array(p)) for p in phrase], " ")
-                columns = [pa.repeat(group, len(n)), joined, pa.array(np.full(len(n), len(phrase), np.int32)), pa.array(n)]
-                columns += [names.take(pa.array(before)), names.take(pa.array(after))]
-                yield pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "size", "n", "before", "after"])
+            text = cut_text(ids, first << 32 | second)
+            del ids, numbers, pairs, order, first, second
+            for phrase, *facts in text_phrases(text):
+                for start in range(0, len(facts[0]), LISTED_PHRASES):
+                    n, before, after = (x[start : start + LISTED_PHRASES] for x in facts)
+                    joined = pc.binary_join_element_wise(*[names.take(pa.array(p[start : start + LISTED_PHRASES])) for p in phrase], " ")
+                    columns = [pa.repeat(group, len(n)), joined, pa.array(np.full(len(n), len(phrase), np.int32)), pa.array(n)]
+                    columns += [names.take(pa.array(before)), names.take(pa.array(after))]
+                    yield pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "size", "n", "before", "after"])
 
 
 def scored(phrases: DataFrame, parts: DataFrame, totals: DataFrame) -> DataFrame:
