@@ -42,7 +42,9 @@ SKETCHES = 16
 SKETCH_GROUPS = 3
 LEAST_SIMILARITY = 0.8
 LARGE_GROUP = 64  # texts in an open group whose first groups are looked at
-COUNTER_BITS = 18
+COUNTER_BITS = 22  # of a group's hash, which choose its counter
+COUNTER_PARTS = 16  # tasks that the counters are dealt to
+MOST_COUNTED = 255
 PROFILE_COUNTS = 256  # counts that describe the word groups of a text
 BLOCK_TEXTS = 2048  # texts of a group that one task compares with as many others
 SMALL_BLOCKS = 256  # blocks that all small groups are dealt to
@@ -171,24 +173,41 @@ def first_groups(groups: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
 def with_partners(texts: DataFrame) -> DataFrame:
     """The ``id`` of each text (``id``, ``text``) that shares one of its first groups with another."""
 
+    shift, size = np.uint64(64 - COUNTER_BITS), (1 << COUNTER_BITS) // COUNTER_PARTS
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        total = np.zeros(1 << COUNTER_BITS, np.uint8)
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(total, labelled_groups(word_groups(text)) >> np.uint64(64 - COUNTER_BITS), 1)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"counter": used, "n": total[used]})
-
-    counted = texts.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    counts[counted["counter"]] = counted["n"]
+                places, n = np.unique(labelled_groups(word_groups(text)) >> shift, return_counts=True)
+                total[places] = np.minimum(total[places] + n, MOST_COUNTED)
+        for part, counts in enumerate(total.reshape(COUNTER_PARTS, size)):
+            if len(used := np.flatnonzero(counts)):
+                yield pd.DataFrame({"part": [part], "places": [used.astype(np.uint32).tobytes()], "n": [counts[used].tobytes()]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size, np.uint8)
+        for batch in batches:
+            part = batch["part"].iat[0]
+            for places, n in zip(batch["places"], batch["n"]):
+                places = np.frombuffer(places, np.uint32)
+                total[places] = np.minimum(total[places].astype(np.int64) + np.frombuffer(n, np.uint8), MOST_COUNTED)
+        yield pd.DataFrame({"part": [part], "counts": [total.tobytes()]})
+
+    counted = texts.select("text").mapInPandas(count, "part int, places binary, n binary")
+    counts = np.zeros((COUNTER_PARTS, size), np.uint8)
+    for part, total in counted.groupBy("part").applyInPandas(add, "part int, counts binary").collect():
+        counts[part] = np.frombuffer(total, np.uint8)
+    counts = counts.reshape(-1)
 
     def firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [first_groups(labelled_groups(word_groups(t)), counts) for t in batch["text"]]
             if found:
                 values, leads = map(np.concatenate, zip(*found))
-                yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), [len(v) for v, _ in found]), "value": values, "leads": leads})
+                ids = np.repeat(batch["id"].to_numpy(), [len(v) for v, _ in found])
+                shared = counts[values.view(np.uint64) >> shift] > 1  # what is counted once has no partner
+                yield pd.DataFrame({"id": ids[shared], "value": values[shared], "leads": leads[shared]})
 
     entries = stored(texts.select("id", "text").mapInPandas(firsts, "id long, value long, leads boolean"), "first-groups")
     shared = entries.groupBy("value").agg(F.count("*").alias("n"), F.max("leads").alias("leads")).where("n > 1 and leads")

@@ -84,6 +84,18 @@ def test_texts_that_share_a_passage_leave_no_pairs(spark):
     assert near_copies.open_pairs(members, texts).isEmpty()
 
 
+def test_groups_found_in_one_text_are_not_compared(spark, monkeypatch):
+    passage = words(9, 40)
+    texts = [" ".join(passage + words(200 + i, 60)) for i in range(200)]
+    texts.append(edited(texts[7], [95]))
+    tables = []
+    stored = near_copies.stored
+    monkeypatch.setattr(near_copies, "stored", lambda df, name: tables.append(stored(df, name)) or tables[-1])
+    found = near_copies.with_partners(spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3))
+    assert {r["id"] for r in found.collect()} == {7, 200}
+    assert 2 <= tables[0].count() < 100
+
+
 def test_one_row_stays_of_each_class_without_keys(spark):
     a, b, c = (" ".join(words(i, 80)) for i in range(3))
     rows = [(None, a), (5, a), (4, edited(a, [3])), (None, b), (7, c), (7, c), (8, None)]
