@@ -16,8 +16,9 @@ from sparkshape.functions.json import parse_document
 from sparkshape.functions.json_paths import count_in_documents, leaf_types, parse_with
 from sparkshape.plans.payloads import validation_status
 from sparkshape.plans.queue import with_message
-from sparkshape.session import allow_repeated_json_keys, keep_case_distinct_fields, run_jobs
+from sparkshape.session import allow_repeated_json_keys
 from sparkshape.sources.files import path_exists, read_parquet, write_parquet
+from sparkshape.sources.typed import typed_folders, write_typed
 from sparkshape.streaming.files import Sink, dedupe_sink, drain, parquet_stream, read_deduped
 
 # Declared schemas of landed payload and queue-request files.
@@ -106,61 +107,30 @@ def read_checksums(spark: SparkSession, table_path: str) -> DataFrame:
 def typed_parse_sink(schemas: dict[str, str], out_dir: str) -> Sink:
     """Parse each micro-batch's valid documents with their producer's schema, inferred beforehand.
 
-    Writes ``out_dir/producer=<name>/_batch_id=<id>``. Producers without a
-    known schema go as they are to ``out_dir/_without_schema``; texts that are no
-    documents are left out. The micro-batch
-    is written once as a staging table first, so each producer's parse reads
-    only its own partition instead of recomputing the whole batch.
+    Every producer has a typed table below ``out_dir/typed``, with a folder for each micro-batch;
+    one job writes them all. Producers without a known schema go as they are to
+    ``out_dir/_without_schema``; texts that are no documents are left out.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        allow_repeated_json_keys(spark)
-        keep_case_distinct_fields(spark)
-        staged = f"{out_dir}/_staging/_batch_id={batch_id}"
-        valid = batch.select(
-            "payload_id", "producer", "batch_no", "received_at", "doc", parse_document("doc").alias("_v")
-        ).where(F.col("_v").isNotNull())
+        allow_repeated_json_keys(batch.sparkSession)
+        rows = batch.select("payload_id", "producer", "batch_no", "received_at", "doc")
+        valid = rows.where(parse_document("doc").isNotNull())
         known = F.coalesce(F.col("producer").isin(list(schemas)), F.lit(False))
-        write_parquet(valid.where(~known).drop("_v"), f"{out_dir}/_without_schema/_batch_id={batch_id}", mode="overwrite")
-        valid = valid.where(known)
-        valid.drop("_v").write.mode("overwrite").partitionBy("producer").parquet(staged)
-        if not path_exists(spark, staged):
-            return
-        present = [r["producer"] for r in read_parquet(spark, staged).select("producer").distinct().collect()]
-
-        def parse_one(producer: str):
-            def job() -> None:
-                part = read_parquet(spark, staged).where(F.col("producer") == producer)
-                value = parse_with("doc", schemas[producer])
-                write_parquet(
-                    part.select("payload_id", "batch_no", "received_at", value.alias("value")),
-                    f"{out_dir}/producer={producer}/_batch_id={batch_id}",
-                    mode="overwrite",
-                )
-
-            return job
-
-        run_jobs([parse_one(p) for p in present])
+        write_parquet(valid.where(~known), f"{out_dir}/_without_schema/_batch_id={batch_id}", mode="overwrite")
+        write_typed(valid, "producer", "doc", schemas, f"{out_dir}/typed", batch_id)
 
     return sink
 
 
 def typed_summary(spark: SparkSession, schemas: dict[str, str], out_dir: str) -> DataFrame:
     """``producer, schema, n_rows, path`` of each producer's typed table written so far."""
-    parts = []
-    for producer in sorted(schemas):
-        path = f"{out_dir}/producer={producer}"
+    folders = typed_folders(schemas, f"{out_dir}/typed")
+    written = sorted({folder.rpartition("/")[0] for folder in folders.values()})
+    rows = []
+    for path in written:
         if path_exists(spark, path):
-            parts.append(
-                read_parquet(spark, path).agg(F.count(F.lit(1)).alias("n_rows")).select(
-                    F.lit(producer).alias("producer"), F.lit(schemas[producer]).alias("schema"), "n_rows",
-                    F.lit(path).alias("path"),
-                )
-            )
-    if not parts:
-        return spark.createDataFrame([], "producer string, schema string, n_rows bigint, path string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            counts = read_parquet(spark, path, "payload_id bigint, kind int").groupBy("kind").count().collect()
+            found = {f"{path}/kind={r['kind']}": r["count"] for r in counts}
+            rows += [(p, schemas[p], found[folder], folder) for p, folder in folders.items() if folder in found]
+    return spark.createDataFrame(sorted(rows), "producer string, schema string, n_rows bigint, path string")

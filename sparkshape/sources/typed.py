@@ -18,24 +18,36 @@ def typed_values(kind: str, document: str, schemas: dict[str, str]) -> list[Colu
     return [F.when(F.col(kind) == name, parse_with(document, ddl)).alias(f"value_{i}") for i, (name, ddl) in enumerate(schemas.items())]
 
 
-def write_typed(df: DataFrame, kind: str, document: str, schemas: dict[str, str], path: str) -> dict[str, str]:
+def typed_folders(schemas: dict[str, str], path: str) -> dict[str, str]:
+    """The folder below ``path`` that holds the table of each kind."""
+    return {n: f"{path}/from={i - i % SCHEMAS_PER_JOB}/kind={i % SCHEMAS_PER_JOB}" for i, n in enumerate(schemas)}
+
+
+def write_typed(
+    df: DataFrame, kind: str, document: str, schemas: dict[str, str], path: str, batch_id: int | None = None
+) -> dict[str, str]:
     """Parse each document with the schema of its kind and write a table for every kind.
 
     A file format has one schema for all rows of a job, so every kind has a column of its own.
     In the folder of a kind all others are NULL and take no room. Returns the folder of each
     kind; ``read_typed`` reads it as a table. Rows of unknown kinds and NULL are left out.
+
+    With a ``batch_id`` the rows are added to tables that grow batch by batch; the same batch
+    written again replaces itself.
     """
     keep_case_distinct_fields(df.sparkSession)
     names = list(schemas)
-    folders = {}
     rest = [c for c in df.columns if c not in (kind, document)]
     for start in range(0, len(names), SCHEMAS_PER_JOB):
         some = {n: schemas[n] for n in names[start : start + SCHEMAS_PER_JOB]}
         number = F.coalesce(*[F.when(F.col(kind) == n, F.lit(i)) for i, n in enumerate(some)])
         typed = df.where(F.col(kind).isin(list(some))).select(number.alias("kind"), *rest, *typed_values(kind, document, some))
-        write_parquet(typed, f"{path}/from={start}", mode="overwrite", by=["kind"])
-        folders |= {n: f"{path}/from={start}/kind={i}" for i, n in enumerate(some)}
-    return folders
+        if batch_id is None:
+            write_parquet(typed, f"{path}/from={start}", mode="overwrite", by=["kind"])
+        else:
+            batch = typed.withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            batch.partitionBy("kind", "_batch_id").parquet(f"{path}/from={start}")
+    return typed_folders(schemas, path)
 
 
 def read_typed(df: DataFrame, kind: str, document: str, schemas: dict[str, str], name: str, folder: str) -> DataFrame:

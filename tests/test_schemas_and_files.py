@@ -98,6 +98,23 @@ def test_typed_tables_of_all_kinds_come_from_one_job(spark, tmp_path):
     assert [r["value"] for r in found["n"].collect()] == [[1, 2]] and [r["value"] for r in found["t"].collect()] == [5]
 
 
+def test_stream_writes_the_tables_of_all_producers_together(spark, tmp_path):
+    producers = [f"p {i}" for i in range(12)]
+    schemas = dict.fromkeys(producers, "STRUCT<k: BIGINT>")
+    rows = documents(spark, [(p, 1, f'{{"k": {i}}}') for i, p in enumerate(producers)] + [("new", 1, "{}"), ("p 0", 1, "{"), (None, 1, "1")])
+    sink = payload_streams.typed_parse_sink(schemas, str(tmp_path))
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    sink(rows, 0)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup()) - jobs < len(producers)
+    for _ in range(2):  # the second time is a replay
+        sink(rows.where("producer = 'p 3'"), 1)
+    found = {r["producer"]: r for r in payload_streams.typed_summary(spark, schemas, str(tmp_path)).collect()}
+    assert {p: r["n_rows"] for p, r in found.items()} == dict.fromkeys(producers, 1) | {"p 3": 2}
+    table = read_typed(rows, "producer", "doc", schemas, "p 3", found["p 3"]["path"])
+    assert [(r["value"]["k"], r["_batch_id"]) for r in table.orderBy("_batch_id").collect()] == [(3, 0), (3, 1)]
+    assert spark.read.parquet(f"{tmp_path}/_without_schema").count() == 2
+
+
 def test_json_messages_fill_typed_columns(spark, tmp_path):
     from urllib.parse import quote_plus
 
