@@ -19,6 +19,7 @@ from sparkshape.streaming.files import (
     batch_output_sink,
     dedupe_sink,
     drain,
+    drain_each,
     parquet_stream,
     read_batch_outputs,
     read_deduped,
@@ -65,6 +66,10 @@ def file_stats_sink(landing_dir: str, out_path: str) -> Sink:
     """Per micro-batch: ``file_name, n_rows, value_sum`` of each file it brought."""
 
     def stats(batch: DataFrame, _batch_id: int) -> DataFrame:
+        # Tasks pass on one row for each file, so one task can add them up, and there is nothing to adapt.
+        # The session is this stream's own.
+        batch.sparkSession.conf.set("spark.sql.shuffle.partitions", "1")
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
         return batch.groupBy(source_file(landing_dir).alias("file_name")).agg(
             F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("value"), F.lit(0)).cast("long").alias("value_sum")
         )
@@ -147,6 +152,21 @@ def drain_landing(
     drain(stream, checkpoint, sink=sink, sink_path=sink_path)
 
 
+def drain_landing_stats(
+    spark: SparkSession, landing_dir: str, checkpoint: str, out_path: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Write ``file_name, n_rows, value_sum`` of every file that is new since ``checkpoint``.
+
+    Each folder of the landing directory is a stream of its own, and several run at a time.
+    """
+
+    def drain_folder(folder: str, key: str) -> None:
+        sink = file_stats_sink(landing_dir, f"{out_path}/stream={key}")
+        drain_landing(spark, folder, f"{checkpoint}/{key}", sink=sink, max_files_per_trigger=max_files_per_trigger)
+
+    drain_each(spark, landing_dir, drain_folder)
+
+
 def outputs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What the batch sinks wrote, summed over micro-batches (none written gives no rows)."""
     return read_batch_outputs(spark, path, schema)

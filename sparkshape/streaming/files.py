@@ -14,16 +14,20 @@ the driver.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from sparkshape.operators.dedupe import keep_earliest
-from sparkshape.sources.files import path_exists, read_parquet, write_parquet
+from sparkshape.sources.files import entries, path_exists, read_parquet, write_parquet
 
 Sink = Callable[[DataFrame, int], None]
+STREAMS = 16  # streams that drain the folders of a directory at a time
 
 
 def parquet_stream(
@@ -49,8 +53,6 @@ def parquet_stream(
 
 def source_file(landing_dir: str) -> Column:
     """The path of the row's source file relative to ``landing_dir`` (from the file metadata column)."""
-    import re
-
     folder = re.escape(landing_dir.rstrip("/").split("/")[-1])
     return F.regexp_extract(F.col("_metadata.file_path"), f"/{folder}/(.*)$", 1)
 
@@ -76,6 +78,22 @@ def drain(stream: DataFrame, checkpoint: str, sink: Sink | None = None, sink_pat
         raise query.exception()
 
 
+def drain_each(spark: SparkSession, path: str, drain_one: Callable[[str, str], None], streams: int = STREAMS) -> None:
+    """Drain everything directly in ``path``, each folder (or file) by a stream of its own; block until all end.
+
+    Micro-batches of one stream wait for each other, those of different streams
+    don't, so small micro-batches take less time in all. ``drain_one(part, key)``
+    drains the path ``part``; ``key`` names it in every run, for its checkpoint and output.
+    """
+    with ThreadPoolExecutor(streams) as pool:
+        runs = []
+        for name in entries(spark, path):
+            part = re.sub(r"([\\*?\[\]{}])", r"\\\1", name)  # Spark takes a path for a pattern
+            runs.append(pool.submit(drain_one, f"{path}/{part}", hashlib.md5(name.encode()).hexdigest()))
+    for run in runs:
+        run.result()
+
+
 def batch_output_sink(path: str, transform: Callable[[DataFrame, int], DataFrame]) -> Sink:
     """A sink writing ``transform(batch, batch_id)`` to ``path/batch_id=<id>``, replacing any earlier
     attempt of the same batch."""

@@ -1,14 +1,16 @@
 """Incremental streams, replayed micro-batches, the batch loader and the wide-row jobs."""
 
+import glob
 import os
+import threading
 import uuid
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from sparkshape.plans import payload_streams, readings, registry
+from sparkshape.plans import drops, payload_streams, readings, registry
 from sparkshape.session import fresh_path
-from sparkshape.streaming.files import dedupe_sink, drain, parquet_stream, read_deduped
+from sparkshape.streaming.files import dedupe_sink, drain, drain_each, parquet_stream, read_deduped
 
 
 def land(spark, landing, name, rows):
@@ -34,6 +36,38 @@ def test_drain_delivers_only_new_files(spark):
     assert got == [1, 2, 3]
 
 
+def test_folders_are_drained_side_by_side_one_file_at_a_time(spark):
+    landing, ck, out = (fresh_path(spark, n) for n in ("landing", "ck", "out"))
+    folder = landing.removeprefix("file:")
+
+    def land_file(name, values):
+        aside = fresh_path(spark, "aside")
+        rows = [(i, 1, v, "x") for i, v in enumerate(values)]
+        spark.createDataFrame(rows, drops.SCHEMA_V1).coalesce(1).write.parquet(aside)
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        os.rename(glob.glob(f"{aside.removeprefix('file:')}/part-*")[0], f"{folder}/{name}")
+
+    def drained():
+        drops.drain_landing_stats(spark, landing, ck, out, max_files_per_trigger=1)
+        rows = drops.outputs(spark, out, "file_name string, n_rows bigint, value_sum bigint")
+        assert len(glob.glob(f"{out.removeprefix('file:')}/*/batch_id=*")) == rows.count()
+        return sorted((r["file_name"], r["n_rows"], r["value_sum"]) for r in rows.collect())
+
+    assert drained() == []
+    land_file("batch=01/a.parquet", [1, 2])
+    land_file("batch=01/b.parquet", [None])
+    land_file("extra{1}/c.parquet", [3])
+    land_file("loose.parquet", [4])
+    first = [("batch=01/a.parquet", 2, 3), ("batch=01/b.parquet", 1, 0), ("loose.parquet", 1, 4)]
+    assert [r for r in drained() if "c.parquet" not in r[0]] == first and len(drained()) == 4
+    land_file("batch=01/d.parquet", [5])
+    land_file("batch=02/deep/e.parquet", [6, 6])
+    assert {("batch=01/d.parquet", 1, 5), ("batch=02/deep/e.parquet", 2, 12), *first} < set(drained()) and len(drained()) == 6
+
+    both = threading.Barrier(2, timeout=60)  # breaks if the first folder must end before the second begins
+    drain_each(spark, landing, lambda part, key: "batch" in part and both.wait())
+
+
 def test_replayed_batch_is_not_counted_twice(spark):
     table = fresh_path(spark, "dedupe")
     sink = dedupe_sink(table, ["k"], ["b"])
