@@ -3,12 +3,15 @@
 Texts become long sequences of word numbers, one for each task and group (a language, say),
 cut into shards. Three passes over the shards lead to the exact counts:
 
-1. words are counted, and only frequent ones can be part of a frequent phrase;
-2. pairs of frequent words are counted, in buckets that each fit into a task;
+1. words are counted, and only frequent ones can be part of a frequent phrase; these get numbers;
+2. pairs of frequent words are counted;
 3. each shard is cut wherever a pair is rare. An FM-index over what is left then lists its
    phrases: an interval of rows is extended by one word to the right, to the left, and so on
    in turn, up to ``MOST_WORDS``. The size of an interval is the phrase's count.
 
+Words, pairs and phrases are counted in buckets that each fit into a task. A shard sends each
+bucket one packed array, with 32-bit numbers for words, so little is written between the passes.
+
 For each phrase the shard also says which word always comes before or after it, if there is
 one. When all shards name the same word, a longer phrase is just as frequent, so the shorter
 one is only a part of it and is left out.
@@ -26,13 +29,14 @@ Repeated rows count each time.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkshape.llm.near_copies import stored
@@ -45,7 +49,6 @@ MOST_WORDS = 5
 BEST = 2000
 SHARD_WORDS = 1 << 21  # words that a task holds before it ends a shard
 BUCKET_WORDS = 1 << 22  # words of the corpus for each bucket of pairs
-LISTED_PHRASES = 1 << 16  # phrases that become text at a time
 SORTED_WORDS = 4  # an interval is extended from phrases of at most this many words
 PIECE_ENDS = re.compile(rb"[.,;:!?\n-\r]+")
 BREAK = 0  # the number that stands between pieces
@@ -89,17 +92,78 @@ def make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard.row(group)
 
 
+def dealt(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings the items of each bucket together, and how many each bucket has."""
+    return np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
+
+
+def split_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The words of each shard by bucket, with their places and counts, from ``shard, grp, words, counts``."""
+    for batch in batches:
+        for shard, group, words, counts in zip(*batch.columns):
+            hashes = np.fromiter(map(zlib.crc32, words.values.cast(pa.binary()).to_pylist()), np.int64, len(words))
+            order, sizes = dealt(hashes % buckets, buckets)
+            facts = np.stack([order, counts.values.to_numpy()[order]]).astype(np.int32)
+            parts = [f.tobytes() for f in np.split(facts, np.cumsum(sizes)[:-1], axis=1)]
+            columns = [pa.array(range(buckets)), pa.repeat(shard, buckets), pa.repeat(group, buckets)]
+            columns += [list_array(sizes, words.values.take(pa.array(order))), pa.array(parts)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "shard", "grp", "words", "facts"])
+
+
+def common_words(table: pa.Table, least: int, buckets: int) -> pa.Table:
+    """The words of one bucket with a total of at least ``least`` in their group, which get numbers from 1.
+
+    Gives the places and numbers of these words for each shard, and one row without a shard
+    for each group, with the words, their numbers and totals.
+    """
+    table = table.combine_chunks()
+    groups = pc.unique(table["grp"])
+    sizes = pc.list_value_length(table["words"]).to_numpy()
+    words = pc.list_flatten(table["words"]).combine_chunks().dictionary_encode()
+    keys = np.repeat(pc.index_in(table["grp"], groups).to_numpy(), sizes).astype(np.int64) << 32 | words.indices.to_numpy()
+    place, n = np.concatenate([np.frombuffer(x.as_buffer(), np.int32).reshape(2, -1) for x in table["facts"]], axis=1)
+    keys, which = np.unique(keys, return_inverse=True)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, which, n)
+    common = total >= least
+    numbers = np.where(common, (np.cumsum(common) - 1) * buckets + table["bucket"][0].as_py() + 1, 0)
+    ends = np.cumsum(sizes)[:-1]
+    found = [np.stack([p, m])[:, m > 0] for p, m in zip(np.split(place, ends), np.split(numbers[which], ends))]
+    known = [f.astype(np.int32).tobytes() for f in found]
+    keys, numbers, total = keys[common], numbers[common], total[common]
+    sizes = np.bincount(keys >> 32, minlength=len(groups))
+    columns = {
+        "shard": pa.concat_arrays([table["shard"].combine_chunks(), pa.nulls(len(groups), pa.int64())]),
+        "known": pa.array([*known, *[None] * len(groups)], pa.binary()),
+        "grp": pa.concat_arrays([pa.nulls(len(known), pa.string()), groups.cast(pa.string())]),
+    }
+    sizes = np.append(np.zeros(len(known), np.int64), sizes)
+    columns["words"] = list_array(sizes, words.dictionary.take(pa.array(keys & 0xFFFFFFFF)).cast(pa.string()))
+    return pa.table(columns | {"numbers": list_array(sizes, numbers), "counts": list_array(sizes, total)})
+
+
 def word_numbers(data: pa.Scalar, known: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's text, and for each of its word numbers the corpus-wide one, or -1 for a rare word.
+    """A shard's text, and for each of its word numbers the corpus-wide one, or 0 for a rare word.
 
-    ``known`` holds the place and the corpus-wide number of every frequent word.
+    ``known`` holds the places and the corpus-wide numbers of the frequent words.
     """
     ids = np.frombuffer(data.as_buffer(), np.int32).astype(np.int64)
-    numbers = np.full(ids.max() + 1, -1)
-    numbers[known.values.field(0).to_numpy() + 1] = known.values.field(1).to_numpy()
+    numbers = np.zeros(ids.max() + 1, np.int64)
+    for part in known.values:
+        place, number = np.frombuffer(part.as_buffer(), np.int32).reshape(2, -1)
+        numbers[place + 1] = number
     return ids, numbers
 
 
+def bucket_of(words: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each column of word numbers."""
+    mixed = np.zeros(words.shape[1], np.int64)
+    for row in words:
+        mixed = (mixed ^ row) * 0x9E3779B1 & 0xFFFFFFFFFFF
+        mixed ^= mixed >> 15
+    return mixed % buckets
+
+
 def count_pairs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Neighbouring frequent words of each shard and their counts, from ``shard, ids, known``.
 
@@ -108,24 +172,23 @@ def count_pairs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
     for batch in batches:
         for shard, data, known in zip(*batch.columns):
             ids, numbers = word_numbers(data, known)
-            both = (numbers[ids[:-1]] >= 0) & (numbers[ids[1:]] >= 0)
+            both = (numbers[ids[:-1]] > 0) & (numbers[ids[1:]] > 0)
             pairs, n = np.unique((ids[:-1] << 32 | ids[1:])[both], return_counts=True)
-            found = np.stack([numbers[pairs >> 32], numbers[pairs & 0xFFFFFFFF], n])
-            bucket = (found[0] * 0x9E3779B1 + found[1] * 0x85EBCA77 >> 20) % buckets
-            found = found[:, np.argsort(bucket, kind="stable")]
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            parts = [found[:, a:b].tobytes() for a, b in zip([0, *ends.tolist()], ends.tolist())]
+            found = np.stack([numbers[pairs >> 32], numbers[pairs & 0xFFFFFFFF], n]).astype(np.int32)
+            found = found[:, np.lexsort((found[1], found[0]))]  # numbers in order compress well
+            order, sizes = dealt(bucket_of(found[:2], buckets), buckets)
+            parts = [f.tobytes() for f in np.split(found[:, order], np.cumsum(sizes)[:-1], axis=1)]
             yield pa.RecordBatch.from_arrays([pa.array(range(buckets)), pa.repeat(shard, buckets), pa.array(parts)], ["bucket", "shard", "pairs"])
 
 
 def common_pairs(table: pa.Table, least: int) -> pa.Table:
     """The pairs of one bucket with a total of at least ``least``, for each shard that has them."""
-    parts = [np.frombuffer(x.as_buffer(), np.int64).reshape(3, -1) for x in table["pairs"]]
+    parts = [np.frombuffer(x.as_buffer(), np.int32).reshape(3, -1) for x in table["pairs"]]
     first, second, n = np.concatenate(parts, axis=1)
     order = np.lexsort((second, first))
     first, second = first[order], second[order]
     starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))[: len(order)]
-    total = np.add.reduceat(n[order], starts) if len(starts) else n
+    total = np.add.reduceat(n[order], starts, dtype=np.int64) if len(starts) else n
     common = np.empty(len(order), bool)
     common[order] = np.repeat(total >= least, np.diff(np.append(starts, len(order))))
     ends = np.cumsum([p.shape[1] for p in parts])
@@ -218,24 +281,47 @@ def text_phrases(text: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarra
             yield phrase, size, np.full(len(size), BREAK), np.full(len(size), BREAK)
 
 
-def list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All phrases of frequent pairs in each shard, from ``grp, words, ids, known, pairs``."""
+def list_phrases(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """All phrases of frequent pairs in each shard, from ``ids, known, pairs``.
+
+    Returned by bucket and length, as one array: the words, the count, the word always before and after.
+    """
     for batch in batches:
-        for group, words, data, known, parts in zip(*batch.columns):
+        for data, known, parts in zip(*batch.columns):
             ids, numbers = word_numbers(data, known)
-            pairs = np.concatenate([np.frombuffer(x.as_buffer(), np.int64).reshape(2, -1) for x in parts.values], axis=1)
+            pairs = np.concatenate([np.frombuffer(x.as_buffer(), np.int32).reshape(2, -1) for x in parts.values], axis=1)
             order = np.argsort(numbers)
             first, second = order[np.searchsorted(numbers, pairs, sorter=order)]
-            names = pa.concat_arrays([pa.array([None], pa.string()), words.values])  # a break has no name
             text = cut_text(ids, first << 32 | second)
-            del ids, numbers, pairs, order, first, second
-            for phrase, *facts in text_phrases(text):
-                for start in range(0, len(facts[0]), LISTED_PHRASES):
-                    n, before, after = (x[start : start + LISTED_PHRASES] for x in facts)
-                    joined = pc.binary_join_element_wise(*[names.take(pa.array(p[start : start + LISTED_PHRASES])) for p in phrase], " ")
-                    columns = [pa.repeat(group, len(n)), joined, pa.array(np.full(len(n), len(phrase), np.int32)), pa.array(n)]
-                    columns += [names.take(pa.array(before)), names.take(pa.array(after))]
-                    yield pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "size", "n", "before", "after"])
+            numbers = numbers.astype(np.int32)
+            del ids, pairs, order, first, second
+            for phrase, n, before, after in text_phrases(text):
+                found = np.stack([*[numbers[p] for p in phrase], n.astype(np.int32), numbers[before], numbers[after]])
+                found = found[:, np.lexsort(found[: len(phrase)][::-1])]
+                order, sizes = dealt(bucket_of(found[: len(phrase)], buckets), buckets)
+                ends = np.cumsum(sizes)
+                used = np.flatnonzero(sizes)
+                packed = [found[:, order[ends[b] - sizes[b] : ends[b]]].tobytes() for b in used]
+                columns = [pa.array(used), pa.array(np.full(len(used), len(phrase), np.int32)), pa.array(packed, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "size", "phrases"])
+
+
+def common_phrases(table: pa.Table, least: int) -> pa.Table:
+    """The phrases of one bucket and length with a total of at least ``least``.
+
+    ``inside`` tells whether the same word stands before, or after, wherever the phrase occurs.
+    """
+    size = table["size"][0].as_py()
+    found = np.concatenate([np.frombuffer(x.as_buffer(), np.int32).reshape(size + 3, -1) for x in table["phrases"]], axis=1)
+    found = found[:, np.lexsort(found[:size][::-1])]
+    starts = np.flatnonzero(np.append(True, (found[:size, 1:] != found[:size, :-1]).any(axis=0)))
+    total = np.add.reduceat(found[size], starts, dtype=np.int64)
+    lowest, highest = (f.reduceat(found[size + 1 :], starts, axis=1) for f in (np.minimum, np.maximum))
+    inside = ((lowest == highest) & (lowest != BREAK)).any(axis=0)
+    common = total >= least
+    words = found[:size, starts[common]].T.ravel()
+    numbers = list_array(np.full(int(common.sum()), size), words.astype(np.int64))
+    return pa.table({"numbers": numbers, "a": total[common], "inside": inside[common]})
 
 
 def scored(phrases: DataFrame, parts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -266,31 +352,37 @@ def collocations(df: DataFrame, group: str, text: str = "text", least: int = LEA
     made = source.mapInArrow(make_shards, "grp string, words array<string>, counts array<long>, ids binary")
     shards = stored(made.withColumn("shard", F.monotonically_increasing_id()), "shards")
 
-    words = shards.select("shard", "grp", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
-    words = words.select("shard", "grp", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     totals = shards.select("grp", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y).alias("n")).groupBy("grp").agg(F.sum("n").alias("n"))
-    frequent = words.groupBy("grp", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    frequent = stored(frequent.withColumn("number", F.monotonically_increasing_id()), "words")
-    known = words.drop("n").join(frequent, ["grp", "word"]).groupBy("shard").agg(F.collect_list(F.struct("place", "number")).alias("known"))
-
-    known = stored(known, "known")
-
     buckets = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS
+    words = shards.select("shard", "grp", "words", "counts").mapInArrow(
+        lambda rows: split_words(rows, buckets), "bucket long, shard long, grp string, words array<string>, facts binary"
+    )
+    numbered = words.groupBy("bucket").applyInArrow(
+        lambda rows: common_words(rows, least, buckets),
+        "shard long, known binary, grp string, words array<string>, numbers array<long>, counts array<long>",
+    )
+    numbered = stored(numbered, "words")
+    frequent = numbered.where("shard IS NULL").select("grp", F.explode(F.arrays_zip("words", "numbers", "counts")).alias("w"))
+    frequent = frequent.select("grp", F.col("w.words").alias("word"), F.col("w.numbers").alias("number"), F.col("w.counts").alias("n"))
+    known = numbered.where(F.octet_length("known") > 0).groupBy("shard").agg(F.collect_list("known").alias("known"))
+
     pairs = shards.select("shard", "ids").join(known, "shard").select("shard", "ids", "known")
     pairs = pairs.mapInArrow(lambda rows: count_pairs(rows, buckets), "bucket long, shard long, pairs binary")
     common = pairs.groupBy("bucket").applyInArrow(lambda rows: common_pairs(rows, least), "shard long, pairs binary")
     common = common.where(F.octet_length("pairs") > 0).groupBy("shard").agg(F.collect_list("pairs").alias("pairs"))
+    common = stored(common, "pairs")
 
-    listed = shards.join(known, "shard").join(common, "shard").select("grp", "words", "ids", "known", "pairs")
-    listed = listed.mapInArrow(list_phrases, "grp string, phrase string, size int, n long, before string, after string")
-
-    def always_same(word: str) -> Column:
-        return (F.count(word) == F.count("*")) & (F.min(word) == F.max(word))
-
-    phrases = listed.groupBy("grp", "phrase", "size").agg(
-        F.sum("n").alias("a"), F.coalesce(always_same("before") | always_same("after"), F.lit(False)).alias("inside")
+    listed = shards.select("shard", "ids").join(known, "shard").join(common, "shard").select("ids", "known", "pairs")
+    listed = listed.mapInArrow(lambda rows: list_phrases(rows, buckets), "bucket long, size int, phrases binary")
+    phrases = listed.groupBy("bucket", "size").applyInArrow(
+        lambda rows: common_phrases(rows, least), "numbers array<long>, a long, inside boolean"
     )
-    phrases = stored(phrases.where(F.col("a") >= least), "phrases")
+    phrases = stored(phrases.withColumn("id", F.monotonically_increasing_id()), "phrases")
+
+    spelled = phrases.select("id", F.posexplode("numbers").alias("place", "number")).join(frequent, "number")
+    spelled = spelled.groupBy("id", "grp").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
+    spelled = spelled.select("id", "grp", F.array_join("words.word", " ").alias("phrase"))
+    phrases = stored(phrases.select("id", F.size("numbers").alias("size"), "a", "inside").join(spelled, "id"), "phrases")
     parts = frequent.select("grp", "word", "n").union(phrases.select("grp", "phrase", "a"))
     order = Window.partitionBy("grp").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored(phrases.where("not inside"), parts, totals).withColumn("rank", F.row_number().over(order))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from sparkshape.llm import phrases, ranked_search, reply_trees, words
@@ -131,6 +132,28 @@ def test_shards_are_bounded_and_keep_all_words(monkeypatch):
     assert all(len(r["ids"]) // 4 <= 80 for r in rows)
 
 
+def test_words_are_counted_in_one_packed_row_for_each_shard_and_bucket(monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 60)
+    texts = [f"tea{i % 7} milk tea{i % 3} rare{i} " * 2 for i in range(40)]
+    batch = pa.RecordBatch.from_arrays([pa.array([f"g{i % 2}" for i in range(40)]), pa.array(texts)], ["grp", "text"])
+    shards = pa.Table.from_batches(phrases.make_shards(iter([batch])))
+    shards = shards.append_column("shard", pa.array(range(len(shards)))).select(["shard", "grp", "words", "counts"])
+    split = pa.Table.from_batches(phrases.split_words(iter(shards.to_batches()), 3))
+    assert len(shards) > 3 and len(split) == 3 * len(shards)
+    expected, found, numbers = Counter(), {}, {}
+    for i, text in enumerate(texts):
+        expected.update((f"g{i % 2}", w) for w in text.split())
+    rows = [r for b in range(3) for r in phrases.common_words(split.filter(pc.equal(split["bucket"], b)), 5, 3).to_pylist()]
+    for r in (r for r in rows if r["shard"] is None):
+        found |= {(r["grp"], w): n for w, n in zip(r["words"], r["counts"])}
+        numbers |= {n: (r["grp"], w) for w, n in zip(r["words"], r["numbers"])}
+    assert found == {w: n for w, n in expected.items() if n >= 5} and len(numbers) == len(found) and min(numbers) > 0
+    for r in (r for r in rows if r["shard"] is not None):
+        shard = shards.slice(r["shard"], 1).to_pylist()[0]
+        for place, number in np.frombuffer(r["known"], np.int32).reshape(2, -1).T.tolist():
+            assert numbers[number] == (shard["grp"], shard["words"][place])
+
+
 def test_words_are_read_in_chunks(monkeypatch):
     monkeypatch.setattr(words, "CHUNK_BYTES", 7)
     text = b"one  two three seventeen-letters x " * 3 + b"end"
